@@ -111,11 +111,11 @@ def replace_chars(c: Column | str, chars: str, to: str) -> Column:
 
 
 def char_lower(c: Column | str) -> Column:
-    """Lowercase each character on its own.
+    """Lowercase each character on its own, keeping one character per character.
 
-    ``lower`` on a whole string applies the final-sigma rule; mapping capital sigma first
-    keeps the per-character result."""
-    return F.lower(F.translate(_col(c), "Σ", "σ"))
+    ``lower`` on a whole string applies the final-sigma rule and expands ``İ`` to two code
+    points; mapping those two capitals first keeps the per-character result."""
+    return F.lower(F.translate(_col(c), "İΣ", "iσ"))
 
 
 def word_prefixes(word_array: Column, n: int = 2) -> Column:
