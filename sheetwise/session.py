@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -32,7 +33,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or write intermediate files use this folder, because it is visible
-    to every executor.  It must be set by whoever starts the session.
+    to every executor.  On a cluster it must be set by whoever starts the session; only a
+    local session without one gets a fresh temporary folder.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
@@ -40,6 +42,10 @@ def checkpoint_root(spark: SparkSession) -> str:
         if root:
             spark.sparkContext.setCheckpointDir(root)
             root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A local session has one machine, so its temporary folder is shared by all tasks.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="sheetwise-ckpt-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
