@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from sheetwise.operators import consolidate as cons
 from sheetwise.plans.corpus import load_cells
+from sheetwise.session import local_dir, scratch_path
+from sheetwise.sources import workbooks
 
 
 class Consolidation:
@@ -61,7 +63,7 @@ class Consolidation:
 
     @property
     def unified(self) -> DataFrame:
-        return self._get("unified", lambda: cons.unified_headers(self.included))
+        return self._get("unified", lambda: cons.unified_headers(self.included).persist(StorageLevel.MEMORY_AND_DISK))
 
     @property
     def profiles(self) -> DataFrame:
@@ -71,7 +73,7 @@ class Consolidation:
     def split(self) -> DataFrame:
         return self._get("split", lambda: cons.vacuous_row_split(
             self.included, cons.column_profiles(self.included.drop("group", "sheet_key"))
-        ))
+        ).persist(StorageLevel.MEMORY_AND_DISK))
 
     @property
     def consolidated(self) -> DataFrame:
@@ -125,3 +127,53 @@ def vacuous_row_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def consolidated_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept cells of every group member under the group's unified headers."""
     return _run(spark, data_dir).consolidated.drop("file_ord")
+
+
+MANIFEST_FILE = "grupos"
+
+
+def write_consolidation(run: Consolidation, out_root: str) -> DataFrame:
+    """Write the manifest workbook, one workbook per included group (one sheet per matched
+    sheet, unified headers first, dates as dd/mm/yyyy, error cells empty) and one discards
+    workbook per group listing each filler row's path, sheet and row.  Returns one row per
+    written file: ``(kind, name, part, file, sheets, rows)``."""
+    manifest = run.manifest.withColumn("_file", F.lit(MANIFEST_FILE)).withColumn("_sheet", F.lit(MANIFEST_FILE))
+    m = workbooks.write_table_workbooks(
+        manifest, out_root, "_file", "_sheet", columns=["Grupo", "Estatus", "Nombre", "Ruta"]
+    ).groupBy("_file", "part", "file").agg(F.count(F.lit(1)).alias("sheets"), F.sum("rows").alias("rows"))
+    m = m.select(F.lit("manifest").alias("kind"), F.col("_file").alias("name"), "part", "file",
+                 F.col("sheets").cast("int"), F.col("rows").cast("long"))
+
+    cells = run.consolidated
+    headers = run.unified.select("group", "sheet", "position", "header")
+    g = workbooks.write_positioned_workbooks(
+        cells, headers, out_root, "group", "sheet", order=["file_ord", "path"], row_key=["path", "row_idx"],
+    ).select(F.lit("group").alias("kind"), F.col("group").alias("name"), "part", "file", "sheets", "rows")
+
+    names = cons.display_sheet_names(run.included)
+    keys = run.included.select("path", "sheet_idx", "group", "sheet_key").distinct()
+    disc = (
+        run.split.filter(F.col("discarded"))
+        .join(keys, ["path", "sheet_idx"])
+        .join(names, ["group", "sheet_key"])
+        .select(F.concat(F.col("group"), F.lit(".descartados")).alias("_file"), "sheet",
+                F.col("path").alias("Ruta"), F.col("sheet").alias("Hoja"), F.col("row_idx").alias("Fila"))
+    )
+    d = workbooks.write_table_workbooks(disc, out_root, "_file", "sheet", columns=["Ruta", "Hoja", "Fila"])
+    d = d.groupBy("_file", "part", "file").agg(F.count(F.lit(1)).alias("sheets"), F.sum("rows").alias("rows"))
+    d = d.select(F.lit("discards").alias("kind"), F.col("_file").alias("name"), "part", "file",
+                 F.col("sheets").cast("int"), F.col("rows").cast("long"))
+    return m.unionByName(g).unionByName(d)
+
+
+def consolidate_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole consolidation job: group workbooks by name and layout and write the
+    manifest, the consolidated group workbooks and the discards, into a fresh folder under
+    the shared checkpoint folder.  The cells table is persisted for the many steps that
+    read it; the list of written files is saved as Parquet and returned."""
+    cells = load_cells(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    run = Consolidation(spark, cells)
+    out = scratch_path(spark, "consolidated")
+    written = write_consolidation(run, local_dir(out) + "/workbooks")
+    written.write.parquet(out + "/written")
+    return spark.read.parquet(out + "/written")

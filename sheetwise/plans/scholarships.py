@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sheetwise.operators import summarize
 from sheetwise.session import scratch_path
 from sheetwise.sources import csv as csv_io
+from sheetwise.sources import workbooks
 from sheetwise.sources.tables import read_table
 
 AWARD_KEYS = ["institution", "degree", "student_id"]
@@ -58,6 +59,20 @@ def award_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_io.read_csv(spark, path)
 
 
+def award_workbook_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Award lines exported as one workbook per institution and one sheet per degree.
+
+    The manifest (one row per written sheet part) is saved as Parquet next to the files,
+    so the export runs once however often the result is read."""
+    awards = read_table(spark, data_dir, "beca_awards")
+    out = scratch_path(spark, "award-workbooks")
+    manifest = workbooks.write_table_workbooks(awards, out + "/files", "institution", "degree")
+    manifest.write.parquet(out + "/manifest")
+    return spark.read.parquet(out + "/manifest").select(
+        "institution", "degree", "part", F.col("rows").cast("bigint").alias("rows")
+    )
+
+
 SCHOLARSHIP_QUALIFYING_COUNTS_SQL = """
 WITH t AS (SELECT institution, degree, student_id, coalesce(sum(award_pct), 0) AS total
            FROM beca_awards GROUP BY institution, degree, student_id)
