@@ -39,12 +39,13 @@ class Consolidation:
 
     @property
     def signatures(self) -> DataFrame:
-        return self._get("signatures", lambda: cons.layout_signatures(self.cells, self.families))
+        return self._get("signatures", lambda: cons.layout_signatures(self.cells, self.families).persist(
+            StorageLevel.MEMORY_AND_DISK))
 
     @property
     def edges(self) -> DataFrame:
         return self._get("edges", lambda: cons.similarity_edges(
-            cons.family_signatures(self.families, self.signatures)
+            cons.family_signatures(self.families, self.signatures).persist(StorageLevel.MEMORY_AND_DISK)
         ).persist(StorageLevel.MEMORY_AND_DISK))
 
     @property
