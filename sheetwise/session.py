@@ -8,15 +8,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: int = 8, app_name: str = "sheetwise") -> SparkSession:
+def local_session(cores: int = 8, app_name: str = "sheetwise", memory: str = "16g") -> SparkSession:
     """A local session with settings that suit the jobs of this library.
 
     AQE stays on so that joins whose small side is only known at run time become broadcast
-    joins, skewed partitions are split, and shuffle partitions are coalesced.
+    joins, skewed partitions are split, and shuffle partitions are coalesced.  In local
+    mode the driver's heap is the executors' heap, so ``memory`` sizes both.
     """
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)
+        .config("spark.driver.memory", memory)
         .config("spark.sql.shuffle.partitions", str(cores))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
