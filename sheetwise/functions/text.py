@@ -69,8 +69,17 @@ def words(c: Column | str, extra_separators: str = "") -> Column:
 
 
 def squish(c: Column | str, extra_separators: str = "") -> Column:
-    """Words joined by single spaces; a white-space-only text gives ``""``."""
-    return F.array_join(words(c, extra_separators), " ")
+    """Words joined by single spaces; a white-space-only text gives ``""``.
+
+    Equal to joining :func:`words`, but done with two regular-expression replacements
+    (no arrays): a run of white space (and extra separators) that holds a separator
+    becomes one space, and such runs are removed at both ends.  A white-space run without
+    a separator, such as a no-break space inside a word, is kept."""
+    extra = re.escape(extra_separators)
+    run = f"[{UNICODE_SPACE}{extra}]"
+    sep = "[" + re.escape(WORD_SEPARATORS) + extra + "]"
+    inner = F.regexp_replace(_col(c), f"{run}*{sep}{run}*", " ")
+    return F.regexp_replace(inner, f"^{run}+|{run}+$", "")
 
 
 def unicode_trim(c: Column | str) -> Column:

@@ -262,8 +262,14 @@ def included_cells(cells: DataFrame, groups: DataFrame, manifest: DataFrame) ->
     ``sheet_key``."""
     inc = manifest.filter(F.col("Estatus") == INCLUDED).select(F.col("Ruta").alias("path"))
     g = groups.select("path", "group").join(inc, "path", "left_semi")
-    c = cells.join(g, "path").filter(sheets.output_sheet(F.col("sheet")))
-    return c.withColumn("sheet_key", sheet_key(F.col("sheet")))
+    # Sheet rules and keys are computed once per sheet, not once per cell.
+    sheet_keys = (
+        cells.select("path", "sheet_idx", "sheet").distinct()
+        .join(g, "path")
+        .filter(sheets.output_sheet(F.col("sheet")))
+        .select("path", "sheet_idx", "group", sheet_key(F.col("sheet")).alias("sheet_key"))
+    )
+    return cells.join(sheet_keys, ["path", "sheet_idx"])
 
 
 def unified_headers(inc_cells: DataFrame) -> DataFrame:
