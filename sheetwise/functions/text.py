@@ -53,7 +53,7 @@ def fold_table() -> tuple[str, str]:
 
 
 def fold_python(text: str) -> str:
-    """Python reference of :func:`fold_accents`, used by tests and small helpers."""
+    """Python equivalent of :func:`fold_accents`, used by tests and small helpers."""
     return "".join(unicodedata.normalize("NFD", ch)[0] for ch in text)
 
 
