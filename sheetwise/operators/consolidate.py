@@ -73,8 +73,9 @@ def file_families(cells: DataFrame) -> DataFrame:
 
 def header_token(s: Column) -> Column:
     """Abbreviation of a text header: the first alphabetic character, lowercased, of each of
-    its first three words, with U+0000 for a word without one."""
-    ws = F.slice(text.words(text.unicode_trim(s)), 1, 3)
+    its first three words, with U+0000 for a word without one.  A text cell without a
+    value counts as empty text."""
+    ws = F.slice(text.words(text.unicode_trim(F.coalesce(s, F.lit("")))), 1, 3)
     first_alpha = F.transform(ws, lambda w: F.regexp_extract(w, r"(\p{IsAlphabetic})", 1))
     chars = F.transform(
         first_alpha, lambda c: F.when(c == "", F.lit("\u0000")).otherwise(text.char_lower(c))
