@@ -200,8 +200,9 @@ def vacuous_split(res: dict) -> dict:
             continue
         hcols = {c for (pp, ss, c) in profiles if pp == p and ss == s}
         sc = real[(real["path"] == p) & (real["sheet_idx"] == s) & real["row_idx"].isin(rows)]
+        by_row = {k: g for k, g in sc.groupby("row_idx")}
         for r in rows:
-            rc = sc[sc["row_idx"] == r]
+            rc = by_row[r]
             keep = False
             for _, cell in rc.iterrows():
                 c = cell["col_idx"]
@@ -256,3 +257,36 @@ def unified_headers(res: dict) -> dict:
         ranked = sorted(hs.items(), key=lambda kv: kv[1][0])
         out[(gk[0], display[gk][3])] = [(i, v[1]) for i, (_, v) in enumerate(ranked)]
     return out
+
+
+def consolidated_cells(res: dict, split: dict, unified: dict) -> list[tuple]:
+    """Kept cells under their unified positions: ``(group, sheet, path, row_idx, position,
+    kind)``."""
+    cells, real = res["cells"], res["real"]
+    sheet_of = cells.groupby(["path", "sheet_idx"])["sheet"].min().to_dict()
+    pos = {}
+    for (g, disp), hs in unified.items():
+        key = squish(disp).lower()
+        for i, h in hs:
+            pos[(g, key, squish(h).lower())] = (disp, i)
+    out = []
+    by_row = {k: g for k, g in real.groupby(["path", "sheet_idx", "row_idx"])}
+    heads_of = {}
+    for (p, s, r), discarded in split.items():
+        if discarded:
+            continue
+        g = res["groups"][p]
+        key = squish(sheet_of[(p, s)]).lower()
+        if (p, s) not in heads_of:
+            hr = res["header_row"][(p, s)]
+            heads_of[(p, s)] = {c["col_idx"]: cell_text(c) for _, c in by_row[(p, s, hr)].iterrows()}
+        heads = heads_of[(p, s)]
+        for _, c in by_row[(p, s, r)].iterrows():
+            h = heads.get(c["col_idx"])
+            if h is None:
+                continue
+            hit = pos.get((g, key, squish(h).lower()))
+            if hit is None:
+                continue
+            out.append((g, hit[0], p, r, hit[1], c["kind"]))
+    return out

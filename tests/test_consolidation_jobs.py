@@ -66,3 +66,11 @@ def test_unified_headers(spark, case):
         got.setdefault((r.group, r.sheet), []).append((r.position, r.header))
     got = {k: sorted(v) for k, v in got.items()}
     assert got == ref.unified_headers(res)
+
+
+def test_consolidated_cells(spark, case):
+    d, res = case
+    want = ref.consolidated_cells(res, ref.vacuous_split(res), ref.unified_headers(res))
+    got = [(r.group, r.sheet, r.path, r.row_idx, r.position, r.kind)
+           for r in consolidation.consolidated_cells(spark, d).collect()]
+    assert sorted(got) == sorted(want)
