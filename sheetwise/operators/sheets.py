@@ -337,3 +337,21 @@ def read_flag_table(sheet_cells: DataFrame, true_words: list[str] | None = None)
         .groupBy("key")
         .agg(F.max_by("active", "row_idx").alias("active"))
     )
+
+
+def rows_by_position(cells: DataFrame, positions: list[int], names: list[str]) -> DataFrame:
+    """Data rows as text columns picked by 0-based column position: one row per data row
+    with ``path``, ``file_ord``, ``sheet_idx``, ``row_idx`` and one column per position,
+    named by ``names``.  A missing cell gives ``""``; values are the cells' stored text (no
+    squishing), as a projection of the raw sheet."""
+    dc = data_cells(cells).filter(F.col("col_idx").isin(*positions)).withColumn("_t", cellf.cell_text())
+    wide = dc.groupBy("path", "file_ord", "sheet_idx", "row_idx").agg(*[
+        F.max(F.when(F.col("col_idx") == p, F.col("_t"))).alias(n) for p, n in zip(positions, names)
+    ])
+    return wide.select("path", "file_ord", "sheet_idx", "row_idx",
+                       *[F.coalesce(F.col(n), F.lit("")).alias(n) for n in names])
+
+
+def unique_values(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Distinct tuples of text columns, in byte order (``"10"`` before ``"9"``)."""
+    return df.select(*columns).distinct().orderBy(*columns)

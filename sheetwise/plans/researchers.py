@@ -180,8 +180,38 @@ def fuzzy_link(roster: DataFrame, registry: DataFrame, k: int = 2) -> DataFrame:
     )
 
 
+def presence_flag(c: F.Column, present: str = "No", absent: str = "") -> F.Column:
+    """The roster's document column: ``absent`` for a null or empty level, else
+    ``present``."""
+    return F.when(F.coalesce(c, F.lit("")) == "", F.lit(absent)).otherwise(F.lit(present))
+
+
+def roster(roster_df: DataFrame, registry: DataFrame) -> DataFrame:
+    """Per period, the distinct (professor, CVU, name, registry name, level, end year) of
+    the clean-name match, with the document flag, sorted by period and professor."""
+    j = match_by_clean_name(roster_df, registry)
+    cols = [
+        F.col("period").alias("Periodo"),
+        F.col("prof_id").alias("Id Profesor"),
+        F.col("cvu").alias("CVU"),
+        F.col("prof_name").alias("Nombre"),
+        F.col("researcher_name").alias("Nombre Padron"),
+        F.col("level").alias("Nivel"),
+        F.col("valid_until").alias("Fin de vigencia"),
+    ]
+    d = j.select(*cols).distinct()
+    d = d.withColumn("Documento Vigente", presence_flag(F.col("Nivel")))
+    return d.orderBy(*[F.col(c).asc_nulls_first() for c in ["Periodo", "Id Profesor", "CVU", "Nombre", "Nombre Padron", "Nivel"]])
+
+
 # -- jobs ---------------------------------------------------------------------------------
 
+
+def researcher_roster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-period roster of staff with their registry entries and document flag."""
+    return roster(read_table(spark, data_dir, "staff_roster"), read_table(spark, data_dir, "researcher_registry"))
+
+
 def registry_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The researcher registry conformed for matching."""
     return conform_registry(read_table(spark, data_dir, "researcher_registry"))
