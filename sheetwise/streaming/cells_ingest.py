@@ -48,16 +48,33 @@ def current_catalog(spark: SparkSession, catalog_dir: str) -> DataFrame:
     return spark.read.parquet(f"{catalog_dir}/v={versions[-1]}")
 
 
+# Number of path buckets the corpus table is partitioned by.
+PATH_BUCKETS = 64
+
+
+def path_bucket(path: F.Column, buckets: int = PATH_BUCKETS) -> F.Column:
+    return F.pmod(F.xxhash64(path), F.lit(buckets)).cast("int")
+
+
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, corpus_dir: str, catalog_dir: str) -> None:
-    """Append one micro-batch to the corpus and write the next catalog version."""
-    batch.write.mode("overwrite").parquet(f"{corpus_dir}/batch={batch_id}")
-    touched = spark.read.parquet(f"{corpus_dir}/batch={batch_id}").select(*sheets.SHEET_KEY).distinct()
-    corpus = spark.read.schema(CELLS_SCHEMA).parquet(corpus_dir)
-    affected = corpus.join(touched, sheets.SHEET_KEY, "left_semi")
+    """Append one micro-batch to the corpus and write the next catalog version.
+
+    The corpus is partitioned by batch and by a bucket of the path.  Recomputing the
+    touched sheets joins the corpus with them on the bucket too, so dynamic partition
+    pruning reads only the buckets this batch touched, not the whole corpus."""
+    (batch.withColumn("bucket", path_bucket(F.col("path")))
+     .write.mode("overwrite").partitionBy("bucket").parquet(f"{corpus_dir}/batch={batch_id}"))
+    touched = (
+        spark.read.parquet(f"{corpus_dir}/batch={batch_id}")
+        .select("bucket", *sheets.SHEET_KEY).distinct()
+    )
+    corpus = spark.read.parquet(corpus_dir)
+    affected = corpus.join(touched, ["bucket", *sheets.SHEET_KEY], "left_semi").drop("batch", "bucket")
     fresh = sheets.header_catalog(affected)
     previous = [v for v in _list_versions(spark, catalog_dir) if v < batch_id]
     if previous:
-        old = spark.read.parquet(f"{catalog_dir}/v={previous[-1]}").join(touched, sheets.SHEET_KEY, "left_anti")
+        old = spark.read.parquet(f"{catalog_dir}/v={previous[-1]}").join(
+            touched.select(*sheets.SHEET_KEY), sheets.SHEET_KEY, "left_anti")
         fresh = old.unionByName(fresh.select(*CATALOG_COLUMNS))
     fresh.select(*CATALOG_COLUMNS).write.mode("overwrite").parquet(f"{catalog_dir}/v={batch_id}")
 
