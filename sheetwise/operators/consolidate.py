@@ -258,22 +258,26 @@ def header_key(header: Column) -> Column:
     return F.lower(text.squish(header))
 
 
-def included_cells(cells: DataFrame, groups: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Cells of the output sheets of files in included groups, with ``group`` and
-    ``sheet_key``."""
+def included_sheets(cells: DataFrame, groups: DataFrame, manifest: DataFrame) -> DataFrame:
+    """``(path, sheet_idx, sheet, file_ord, group, sheet_key)``: the output sheets of files
+    in included groups, one row per sheet.  Rules and keys are computed once per sheet,
+    not once per cell, and the grouping keys keep the aggregate a hash aggregate."""
     inc = manifest.filter(F.col("Estatus") == INCLUDED).select(F.col("Ruta").alias("path"))
     g = groups.select("path", "group").join(inc, "path", "left_semi")
-    # Sheet rules and keys are computed once per sheet, not once per cell.
-    sheet_keys = (
-        cells.select("path", "sheet_idx", "sheet").distinct()
+    return (
+        cells.groupBy("path", "sheet_idx", "sheet").agg(F.min("file_ord").alias("file_ord"))
         .join(g, "path")
         .filter(sheets.output_sheet(F.col("sheet")))
-        .select("path", "sheet_idx", "group", sheet_key(F.col("sheet")).alias("sheet_key"))
+        .select("path", "sheet_idx", "sheet", "file_ord", "group", sheet_key(F.col("sheet")).alias("sheet_key"))
     )
-    return cells.join(sheet_keys, ["path", "sheet_idx"])
 
 
-def unified_headers(inc_cells: DataFrame) -> DataFrame:
+def included_cells(cells: DataFrame, inc_sheets: DataFrame) -> DataFrame:
+    """Cells of the included output sheets, with ``group`` and ``sheet_key``."""
+    return cells.join(inc_sheets.select("path", "sheet_idx", "group", "sheet_key"), ["path", "sheet_idx"])
+
+
+def unified_headers(inc_cells: DataFrame, inc_sheets: DataFrame) -> DataFrame:
     """``(group, sheet, position, header)``: the union of header names of each group's
     matched sheets, first spelling and first position (by file, then column) winning.
     Blank headers are dropped."""
@@ -287,7 +291,7 @@ def unified_headers(inc_cells: DataFrame) -> DataFrame:
     w = Window.partitionBy("group", "sheet_key").orderBy(
         F.col("f.file_ord"), F.col("f.col_idx"), F.col("f.path"), F.col("f.sheet_idx")
     )
-    names = display_sheet_names(inc_cells)
+    names = display_sheet_names(inc_sheets)
     return (
         first.withColumn("position", (F.row_number().over(w) - 1).cast("int"))
         .join(names, ["group", "sheet_key"])
@@ -295,10 +299,11 @@ def unified_headers(inc_cells: DataFrame) -> DataFrame:
     )
 
 
-def display_sheet_names(inc_cells: DataFrame) -> DataFrame:
-    """``(group, sheet_key, sheet)``: the spelling with the lowest (file_ord, sheet_idx)."""
+def display_sheet_names(inc_sheets: DataFrame) -> DataFrame:
+    """``(group, sheet_key, sheet)``: the spelling with the lowest (file_ord, sheet_idx),
+    from the one-row-per-sheet table."""
     return (
-        inc_cells.groupBy("group", "sheet_key")
+        inc_sheets.groupBy("group", "sheet_key")
         .agg(F.min(F.struct("file_ord", "sheet_idx", "path", "sheet")).alias("m"))
         .select("group", "sheet_key", F.col("m.sheet").alias("sheet"))
     )
@@ -314,22 +319,25 @@ def column_profiles(cells: DataFrame) -> DataFrame:
     hc = sheets.header_cells(cells).select("path", "sheet_idx", "col_idx")
     dc = sheets.data_cells(cells)
     n_rows = dc.filter(F.col("col_idx") == 0).groupBy(*SHEET_KEY).agg(F.count(F.lit(1)).alias("n_rows"))
-    stats = (
+    # Distinct normal forms per column first: a hash aggregate keyed by the text itself,
+    # which collapses constant template columns map-side; then only fixed-width counts.
+    forms = (
         dc.withColumn("norm", cellf.normal_form())
-        .groupBy("path", "sheet_idx", "col_idx")
-        .agg(
-            F.count(F.lit(1)).alias("filled"),
-            F.min("norm").alias("lo"),
-            F.max("norm").alias("hi"),
-        )
+        .groupBy("path", "sheet_idx", "col_idx", "norm")
+        .agg(F.count(F.lit(1)).alias("cnt"))
+    )
+    stats = forms.groupBy("path", "sheet_idx", "col_idx").agg(
+        F.sum("cnt").alias("filled"),
+        F.count(F.lit(1)).alias("n_forms"),
+        F.max((F.col("norm") == "").cast("int")).alias("has_empty"),
     )
     j = hc.join(stats, ["path", "sheet_idx", "col_idx"], "left").join(n_rows, SHEET_KEY, "left")
     filled = F.coalesce(F.col("filled"), F.lit(0)).cast("long")
     n = F.coalesce(F.col("n_rows"), F.lit(0))
     single = (
         F.when(filled == 0, F.lit(True))
-        .when(filled < n, (F.col("lo") == "") & (F.col("hi") == ""))
-        .otherwise(F.col("lo") == F.col("hi"))
+        .when(filled < n, (F.col("n_forms") == 1) & (F.col("has_empty") == 1))
+        .otherwise(F.col("n_forms") == 1)
     )
     return j.select(
         "path", "sheet_idx", "col_idx",

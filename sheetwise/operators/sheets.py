@@ -29,13 +29,11 @@ def sheet_catalog(cells: DataFrame) -> DataFrame:
     """Every sheet of every workbook, empty ones included, ordered by file then position.
 
     Columns: path, sheet_idx, sheet, n_sheets (plus the order is by file_ord, sheet_idx)."""
+    # The sheet name and count belong to (path, sheet_idx); grouping on them keeps the
+    # aggregate buffers fixed-width (a hash aggregate rather than a sort aggregate).
     return (
-        cells.groupBy(*SHEET_KEY)
-        .agg(
-            F.min("file_ord").alias("file_ord"),
-            F.min("sheet").alias("sheet"),
-            F.min("n_sheets").alias("n_sheets"),
-        )
+        cells.groupBy(*SHEET_KEY, "sheet", "n_sheets")
+        .agg(F.min("file_ord").alias("file_ord"))
         .orderBy("file_ord", "sheet_idx", "path")
         .select("path", "sheet_idx", "sheet", "n_sheets")
     )
@@ -265,9 +263,7 @@ def signature_sheet(sheet: Column, n_sheets: Column) -> Column:
 
 def sheet_filter_rules(cells: DataFrame) -> DataFrame:
     """For each sheet: whether it counts for layout signatures and whether it is written."""
-    sheets = cells.groupBy(*SHEET_KEY).agg(
-        F.min("sheet").alias("sheet"), F.min("n_sheets").alias("n_sheets")
-    )
+    sheets = cells.select(*SHEET_KEY, "sheet", "n_sheets").distinct()
     return sheets.select(
         "path", "sheet_idx", "sheet",
         signature_sheet(F.col("sheet"), F.col("n_sheets")).alias("for_signature"),

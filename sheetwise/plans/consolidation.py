@@ -57,14 +57,20 @@ class Consolidation:
     def manifest(self) -> DataFrame:
         return self._get("manifest", lambda: cons.group_manifest(self.groups))
 
+    @property
+    def included_sheets(self) -> DataFrame:
+        return self._get("included_sheets", lambda: cons.included_sheets(self.cells, self.groups, self.manifest).persist(
+            StorageLevel.MEMORY_AND_DISK))
+
     @property
     def included(self) -> DataFrame:
-        return self._get("included", lambda: cons.included_cells(self.cells, self.groups, self.manifest).persist(
+        return self._get("included", lambda: cons.included_cells(self.cells, self.included_sheets).persist(
             StorageLevel.MEMORY_AND_DISK))
 
     @property
     def unified(self) -> DataFrame:
-        return self._get("unified", lambda: cons.unified_headers(self.included).persist(StorageLevel.MEMORY_AND_DISK))
+        return self._get("unified", lambda: cons.unified_headers(self.included, self.included_sheets).persist(
+            StorageLevel.MEMORY_AND_DISK))
 
     @property
     def profiles(self) -> DataFrame:
@@ -78,7 +84,8 @@ class Consolidation:
 
     @property
     def consolidated(self) -> DataFrame:
-        return self._get("consolidated", lambda: cons.consolidated_cells(self.included, self.unified, self.split))
+        return self._get("consolidated", lambda: cons.consolidated_cells(self.included, self.unified, self.split).persist(
+            StorageLevel.MEMORY_AND_DISK))
 
 
 def _run(spark: SparkSession, data_dir: str) -> Consolidation:
@@ -151,8 +158,8 @@ def write_consolidation(run: Consolidation, out_root: str) -> DataFrame:
         cells, headers, out_root, "group", "sheet", order=["file_ord", "path"], row_key=["path", "row_idx"],
     ).select(F.lit("group").alias("kind"), F.col("group").alias("name"), "part", "file", "sheets", "rows")
 
-    names = cons.display_sheet_names(run.included)
-    keys = run.included.select("path", "sheet_idx", "group", "sheet_key").distinct()
+    names = cons.display_sheet_names(run.included_sheets)
+    keys = run.included_sheets.select("path", "sheet_idx", "group", "sheet_key")
     disc = (
         run.split.filter(F.col("discarded"))
         .join(keys, ["path", "sheet_idx"])

@@ -125,5 +125,6 @@ def test_unified_headers_first_spelling_wins(spark):
     b = cell_rows("b.xlsx", 1, "hoja", 0, 1, [["nombre ", "Ciudad", " "], ["y", "z", None]])
     cells = spark.createDataFrame(a + b, CELLS_SCHEMA)
     inc = cells.withColumn("group", F.lit("g")).withColumn("sheet_key", cons.sheet_key(F.col("sheet")))
-    got = sorted((r.sheet, r.position, r.header) for r in cons.unified_headers(inc).collect())
+    inc_sheets = inc.groupBy("path", "sheet_idx", "sheet", "group", "sheet_key").agg(F.min("file_ord").alias("file_ord"))
+    got = sorted((r.sheet, r.position, r.header) for r in cons.unified_headers(inc, inc_sheets).collect())
     assert got == [("Hoja ", 0, "Nombre"), ("Hoja ", 1, "Edad"), ("Hoja ", 2, "Ciudad")]
