@@ -25,10 +25,13 @@ def non_marker(cells: DataFrame) -> DataFrame:
     return cells.filter(F.col("row_idx").isNotNull() & F.col("col_idx").isNotNull())
 
 
-def sheet_catalog(cells: DataFrame) -> DataFrame:
-    """Every sheet of every workbook, empty ones included, ordered by file then position.
+def sheet_catalog(cells: DataFrame, positions: list[int] | None = None) -> DataFrame:
+    """Every sheet of every workbook, empty ones included, ordered by file then position;
+    with ``positions``, only the sheets at those 0-based positions.
 
     Columns: path, sheet_idx, sheet, n_sheets (plus the order is by file_ord, sheet_idx)."""
+    if positions is not None:
+        cells = cells.filter(F.col("sheet_idx").isin(*positions))
     # The sheet name and count belong to (path, sheet_idx); grouping on them keeps the
     # aggregate buffers fixed-width (a hash aggregate rather than a sort aggregate).
     return (
@@ -341,11 +344,38 @@ def rows_by_position(cells: DataFrame, positions: list[int], names: list[str]) -
     named by ``names``.  A missing cell gives ``""``; values are the cells' stored text (no
     squishing), as a projection of the raw sheet."""
     dc = data_cells(cells).filter(F.col("col_idx").isin(*positions)).withColumn("_t", cellf.cell_text())
-    wide = dc.groupBy("path", "file_ord", "sheet_idx", "row_idx").agg(*[
-        F.max(F.when(F.col("col_idx") == p, F.col("_t"))).alias(n) for p, n in zip(positions, names)
-    ])
+    # A short list per row (an object hash aggregate) instead of one string max per column.
+    wide = dc.groupBy("path", "file_ord", "sheet_idx", "row_idx").agg(
+        F.collect_list(F.struct("col_idx", "_t")).alias("_cells")
+    )
+
+    def pick(p: int) -> Column:
+        hit = F.filter("_cells", lambda x: x["col_idx"] == F.lit(p))
+        return F.coalesce(F.try_element_at(hit, F.lit(1))["_t"], F.lit(""))
+
     return wide.select("path", "file_ord", "sheet_idx", "row_idx",
-                       *[F.coalesce(F.col(n), F.lit("")).alias(n) for n in names])
+                       *[pick(p).alias(n) for p, n in zip(positions, names)])
+
+
+def select_by_header(cells: DataFrame, headers: list[str]) -> DataFrame:
+    """Data rows projected by exact header name, as text: one row per data row with
+    ``path``, ``sheet_idx``, ``row_idx`` and one column per requested header.  Each sheet's
+    own header row decides which column a name picks (the first one when a name repeats);
+    a name the sheet lacks, or a missing cell, gives ``""``."""
+    hc = (
+        header_cells(cells).filter(F.col("header").isin(*headers))
+        .groupBy("path", "sheet_idx", "header").agg(F.min("col_idx").alias("col_idx"))
+    )
+    dc = data_cells(cells).withColumn("_t", cellf.cell_text()).select(*CELL_KEY, "_t")
+    picked = dc.join(hc, ["path", "sheet_idx", "col_idx"])
+    rows = data_rows(cells)
+    wide = picked.groupBy(*ROW_KEY).agg(F.collect_list(F.struct("header", "_t")).alias("_cells"))
+
+    def pick(h: str) -> Column:
+        hit = F.filter("_cells", lambda x: x["header"] == F.lit(h))
+        return F.coalesce(F.try_element_at(hit, F.lit(1))["_t"], F.lit(""))
+
+    return rows.join(wide, ROW_KEY, "left").select(*ROW_KEY, *[pick(h).alias(h) for h in headers])
 
 
 def unique_values(df: DataFrame, columns: list[str]) -> DataFrame:

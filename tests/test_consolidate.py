@@ -128,3 +128,16 @@ def test_unified_headers_first_spelling_wins(spark):
     inc_sheets = inc.groupBy("path", "sheet_idx", "sheet", "group", "sheet_key").agg(F.min("file_ord").alias("file_ord"))
     got = sorted((r.sheet, r.position, r.header) for r in cons.unified_headers(inc, inc_sheets).collect())
     assert got == [("Hoja ", 0, "Nombre"), ("Hoja ", 1, "Edad"), ("Hoja ", 2, "Ciudad")]
+
+
+def test_select_by_header_and_positions(spark):
+    from sheetwise.operators import sheets
+
+    a = cell_rows("a.xlsx", 0, "S", 0, 2, [["Nombre", "Edad", "Nombre"], ["Ana", 30, "x"], [None, 1, None], ["Luis", None, None]])
+    b = cell_rows("a.xlsx", 0, "T", 1, 2, [["Edad"], [7]])
+    cells = spark.createDataFrame(a + b, CELLS_SCHEMA)
+    got = sorted(tuple(r) for r in sheets.select_by_header(cells, ["Nombre", "Edad", "Otra"]).collect())
+    assert got == [("a.xlsx", 0, 1, "Ana", "30", ""), ("a.xlsx", 0, 3, "Luis", "", ""), ("a.xlsx", 1, 1, "", "7", "")]
+    got = sorted(tuple(r) for r in sheets.rows_by_position(cells, [0, 2], ["c0", "c2"]).collect())
+    assert got == [("a.xlsx", 0, 0, 1, "Ana", "x"), ("a.xlsx", 0, 0, 3, "Luis", ""), ("a.xlsx", 0, 1, 1, "7", "")]
+    assert [r.sheet for r in sheets.sheet_catalog(cells, positions=[1]).collect()] == ["T"]
