@@ -381,3 +381,56 @@ def select_by_header(cells: DataFrame, headers: list[str]) -> DataFrame:
 def unique_values(df: DataFrame, columns: list[str]) -> DataFrame:
     """Distinct tuples of text columns, in byte order (``"10"`` before ``"9"``)."""
     return df.select(*columns).distinct().orderBy(*columns)
+
+
+_SPARK_TYPES = {"string": "s", "bigint": "l", "double": "d", "boolean": "b", "date": "d"}
+
+
+def read_sheet(cells: DataFrame, path: str, sheet: str | int | None = None, name_contains: str | None = None) -> DataFrame:
+    """One sheet of one workbook as a wide typed DataFrame.
+
+    The sheet is chosen by exact name, by 0-based position, or as the first whose
+    lowercased name contains ``name_contains`` (the first sheet when nothing is given).
+    Column names are the header texts; with repeated names the last column wins, and names
+    that differ only by case get a numeric suffix so that Spark can tell them apart.
+    Column types are inferred as in :func:`column_types`; cells that do not match their
+    column's type are null, and dates come back as dates.  Only the header row and its
+    types (one short list) are collected to build the schema; the rows stay distributed."""
+    wb = cells.filter(F.col("path") == path)
+    if isinstance(sheet, int):
+        wb = wb.filter(F.col("sheet_idx") == sheet)
+    elif isinstance(sheet, str):
+        wb = wb.filter(F.col("sheet") == sheet)
+    else:
+        if name_contains is not None:
+            wb = wb.filter(F.lower(F.col("sheet")).contains(name_contains.lower()))
+        first = wb.groupBy("path").agg(F.min("sheet_idx").alias("sheet_idx"))
+        wb = wb.join(first, ["path", "sheet_idx"], "left_semi")
+    long = typed_sheet_values(wb)
+    layout = (
+        header_cells(wb).select("col_idx", "header")
+        .join(column_types(wb).select("col_idx", "type"), "col_idx")
+        .orderBy("col_idx")
+        .collect()
+    )
+    # Repeated names: the last column wins.  Case-only differences get a suffix.
+    by_name: dict[str, tuple[int, str]] = {}
+    for r in layout:
+        by_name[r.header] = (r.col_idx, r.type)
+    seen: dict[str, int] = {}
+    columns = []
+    for name, (col_idx, typ) in sorted(by_name.items(), key=lambda kv: kv[1][0]):
+        key = name.lower()
+        seen[key] = seen.get(key, 0) + 1
+        out_name = name if seen[key] == 1 else f"{name}_{seen[key]}"
+        columns.append((out_name, col_idx, typ))
+    rows = long.groupBy("row_idx").agg(
+        F.collect_list(F.struct("col_idx", "s", "l", "d", "b")).alias("_v")
+    )
+
+    def value(col_idx: int, typ: str) -> Column:
+        hit = F.try_element_at(F.filter("_v", lambda x: x["col_idx"] == F.lit(col_idx)), F.lit(1))
+        v = hit[_SPARK_TYPES[typ]]
+        return F.date_add(F.lit("1899-12-30").cast("date"), F.floor(v).cast("int")) if typ == "date" else v
+
+    return rows.orderBy("row_idx").select(*[value(c, t).alias(n) for n, c, t in columns])

@@ -141,3 +141,19 @@ def test_select_by_header_and_positions(spark):
     got = sorted(tuple(r) for r in sheets.rows_by_position(cells, [0, 2], ["c0", "c2"]).collect())
     assert got == [("a.xlsx", 0, 0, 1, "Ana", "x"), ("a.xlsx", 0, 0, 3, "Luis", ""), ("a.xlsx", 0, 1, 1, "7", "")]
     assert [r.sheet for r in sheets.sheet_catalog(cells, positions=[1]).collect()] == ["T"]
+
+
+def test_read_sheet_types_and_values(spark):
+    from sheetwise.operators import sheets
+
+    grid = [["Nombre", "Edad", "Alta", "Nota", "Activo"],
+            ["Ana", 30, ("d", 45292), "x", True],
+            ["Luis", 41.5, ("d", 45293), 3, False]]
+    cells = spark.createDataFrame(cell_rows("a.xlsx", 0, "Datos", 0, 1, grid), CELLS_SCHEMA)
+    df = sheets.read_sheet(cells, "a.xlsx", name_contains="dat")
+    assert [(f.name, f.dataType.simpleString()) for f in df.schema.fields] == [
+        ("Nombre", "string"), ("Edad", "double"), ("Alta", "date"), ("Nota", "string"), ("Activo", "boolean"),
+    ]
+    rows = [tuple(r) for r in df.collect()]
+    assert rows[0][:2] == ("Ana", 30.0) and str(rows[0][2]) == "2024-01-01" and rows[0][3] == "x"
+    assert rows[1][3] is None and rows[1][4] is False
