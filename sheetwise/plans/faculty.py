@@ -168,24 +168,47 @@ def trained_keys(trained: DataFrame) -> DataFrame:
     return s.filter(F.col("name_key").isNotNull()).select("name_key", "language").distinct()
 
 
-def faculty_indicators(enriched: DataFrame, trained: DataFrame, order: str = "_ord") -> DataFrame:
+def faculty_indicators(
+    enriched: DataFrame, trained: DataFrame, order: str = "_ord", corrected: bool = False,
+) -> DataFrame:
     """The eighteen indicators per (campus, academic group), sorted by both, nulls as 0.
 
     The trained-staff list is linked to teaching rows by abbreviated name key; indicator 16
     counts the distinct non-blank languages so linked, per group.
 
+    By default three indicators keep their long-standing definitions: the English-teaching
+    share repeats the full-time share, doctors from Europe or USA are counted whether or not
+    they are full-time, and the trained count counts languages.  With ``corrected`` they
+    follow their labels: full-time professors teaching in English over full-time
+    professors, full-time doctors from Europe or USA, and full-time professors linked to a
+    non-blank trained language.
+
     Ratios are fractions; a division by zero gives null, which the final fill makes 0.
     Hours count each professor once per group: the first row's weekly hours (and the first
     full-time row's for the full-time total), first by ``order``."""
+    ft = full_time(F.col("contract_type"))
     counts = headcounts(enriched)
-    keyed = link.with_abbreviated_key(enriched.select(*GROUP_KEYS, "prof_name"), "prof_name")
-    langs = (
-        keyed.filter(F.col("name_key").isNotNull()).select(*GROUP_KEYS, "name_key").distinct()
+    keyed = link.with_abbreviated_key(enriched.select(*GROUP_KEYS, "prof_id", "prof_name", "contract_type"), "prof_name")
+    linked = (
+        keyed.filter(F.col("name_key").isNotNull()).select(*GROUP_KEYS, "prof_id", "contract_type", "name_key")
         .join(trained_keys(trained), "name_key")
         .filter(F.length(F.trim(F.col("language"))) > 0)
-        .groupBy(*GROUP_KEYS)
-        .agg(F.count_distinct("language").alias("trained_languages"))
     )
+    if corrected:
+        extra = summarize.distinct_counts(enriched, GROUP_KEYS, "prof_id", {
+            "doctors_eu_usa_ft": ft & F.col("degree").contains(DOCTOR) & F.col("place").isin(*EU_USA),
+            "ptc_english": ft & F.col("language").contains(ENGLISH),
+        })
+        extra = extra.select(*[F.col(g).alias(f"_e_{g}") for g in GROUP_KEYS], "doctors_eu_usa_ft", "ptc_english")
+        counts = (
+            counts.join(extra, [F.col(g).eqNullSafe(F.col(f"_e_{g}")) for g in GROUP_KEYS])
+            .drop(*[f"_e_{g}" for g in GROUP_KEYS])
+            .withColumn("doctors_eu_usa", F.col("doctors_eu_usa_ft"))
+        )
+        langs = linked.filter(full_time(F.col("contract_type"))).groupBy(*GROUP_KEYS).agg(
+            F.count_distinct("prof_id").alias("trained_languages"))
+    else:
+        langs = linked.groupBy(*GROUP_KEYS).agg(F.count_distinct("language").alias("trained_languages"))
     hours = summarize.first_then_sum(
         enriched, GROUP_KEYS, "prof_id", "weekly_hours", [order],
         pred=full_time(F.col("contract_type")), alias="hours_total", pred_alias="hours_ptc",
@@ -212,8 +235,8 @@ def faculty_indicators(enriched: DataFrame, trained: DataFrame, order: str = "_o
         ratio("hours_ptc", "hours_total").alias(KPI_COLUMNS[7]),
         ratio("ptc_doctors", "ptc").alias(KPI_COLUMNS[8]),
         ratio("doctors_eu_usa", "ptc_doctors").alias(KPI_COLUMNS[9]),
-        # Kept as the report has always defined it: the full-time share again.
-        ratio("ptc", "total").alias(KPI_COLUMNS[10]),
+        # By default as the report has always defined it: the full-time share again.
+        (ratio("ptc_english", "ptc") if corrected else ratio("ptc", "total")).alias(KPI_COLUMNS[10]),
         ratio("trained_languages", "ptc").alias(KPI_COLUMNS[11]),
         F.col("ptc_doctors").alias(KPI_COLUMNS[12]),
         F.col("doctors_eu_usa").alias(KPI_COLUMNS[13]),
