@@ -185,3 +185,21 @@ def consolidate_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     written = write_consolidation(run, local_dir(out) + "/workbooks")
     written.write.parquet(out + "/written")
     return spark.read.parquet(out + "/written")
+
+
+# SQL statement of the family job (DuckDB dialect), used by tests.  DuckDB's ``left`` and
+# ``substring`` count characters and ``strlen`` counts bytes; they agree on ASCII names.
+FILE_FAMILIES_SQL = r"""
+WITH p AS (SELECT DISTINCT path, regexp_extract(path, '[^/]*$') AS name FROM wb_cells),
+s AS (SELECT path, name,
+             CASE WHEN contains(name, '.') THEN regexp_replace(name, '\.[^.]*$', '') ELSE name END AS stem
+      FROM p),
+c AS (SELECT *, rtrim(left(stem, greatest(strlen(stem) - 5, 0)), '_') AS c1 FROM s),
+d AS (SELECT *, rtrim(left(c1, greatest(strlen(c1) - 3, 0)), '_') AS c2 FROM c)
+SELECT path,
+       CASE WHEN strlen(name) <= 9 THEN name
+            WHEN strlen(stem) > 5 AND substring(stem, strlen(stem) - 2, 1) = '-'
+                 THEN CASE WHEN c2 = '' THEN stem ELSE c2 END
+            ELSE stem END AS family
+FROM d
+"""

@@ -6,11 +6,12 @@ import os
 
 import pytest
 
-from sheetwise.plans import corpus, faculty, indicators, scholarships
+from sheetwise.plans import consolidation, corpus, faculty, indicators, scholarships
 from tests.oracle import assert_same
 
 CASES = [
     (corpus.sheet_catalog, corpus.SHEET_CATALOG_SQL, True),
+    (consolidation.file_families, consolidation.FILE_FAMILIES_SQL, False),
     (corpus.header_catalog, corpus.HEADER_CATALOG_SQL, False),
     (corpus.column_types, corpus.COLUMN_TYPES_SQL, False),
     (corpus.unanchored_rows, corpus.UNANCHORED_ROWS_SQL, False),
