@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -13,8 +14,13 @@ def local_session(cores: int = 8, app_name: str = "sheetwise", memory: str = "16
 
     AQE stays on so that joins whose small side is only known at run time become broadcast
     joins, skewed partitions are split, and shuffle partitions are coalesced.  In local
-    mode the driver's heap is the executors' heap, so ``memory`` sizes both.
+    mode the driver's heap is the executors' heap, so ``memory`` sizes both.  The folder that
+    holds this package is put on the workers' path, so it also runs without being installed.
     """
+    source = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    paths = os.environ.get("PYTHONPATH", "").split(os.pathsep)
+    if source not in paths:
+        os.environ["PYTHONPATH"] = os.pathsep.join([source, *filter(None, paths)])
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)
