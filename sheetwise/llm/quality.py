@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,16 +43,17 @@ def text_measures(docs: DataFrame) -> DataFrame:
     a word that equal an earlier line, and words inside three-word windows that occur more
     than once.  A null text has no words."""
 
-    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["doc_id", "domain", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
         for batch in batches:
-            found = pd.DataFrame([_measure(t) for t in batch.pop("text")], columns=names, index=batch.index, dtype="int64")
-            yield batch.join(found)
+            found = np.array([_measure(t.as_py()) for t in batch.column("text")], np.int64).reshape(-1, 5)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("domain"), *(pa.array(c) for c in found.T.copy())], names)
 
     kept = docs.select("doc_id", "domain", F.col("text").cast("binary").alias("text"))
     types = {f.name: f.dataType.simpleString() for f in kept.schema}
-    return kept.mapInPandas(measure, f"doc_id {types['doc_id']}, domain {types['domain']}, n_words long, word_chars long, "
-                                     "n_symbols long, n_dup_lines long, n_repeat_words long")
+    return kept.mapInArrow(measure, f"doc_id {types['doc_id']}, domain {types['domain']}, n_words long, word_chars long, "
+                                    "n_symbols long, n_dup_lines long, n_repeat_words long")
 
 
 def base_failed() -> Column:
