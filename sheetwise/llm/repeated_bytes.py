@@ -72,7 +72,7 @@ def _anchor_table(texts: DataFrame, length: int) -> DataFrame:
     return texts.mapInArrow(run, f"key long, doc_id {kind}, at int, tag long")
 
 
-def _packed(docs: DataFrame) -> DataFrame:
+def pack_texts(docs: DataFrame) -> DataFrame:
     """``docs(doc_id, text)`` with texts compressed for a shuffle."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,7 +199,7 @@ def repeated_spans(spark: SparkSession, docs: DataFrame, length: int = 100) -> D
     shared = in_text.filter((F.col("low") != F.col("high")) | (F.col("start") != F.col("end"))).select("key")
     marks = table.join(shared, "key").groupBy("doc_id").agg(F.collect_set(F.struct("key", "at")).alias("marks")).join(
         copies, "doc_id", "left_anti")
-    parts = _surroundings(_packed(known).join(marks, "doc_id"), length)
+    parts = _surroundings(pack_texts(known).join(marks, "doc_id"), length)
     found = _sorted_shards(parts, length).unionByName(
         copies.select("doc_id", F.lit(0).cast("long").alias("begin"), F.col("size").cast("long").alias("end")))
 
@@ -211,9 +211,9 @@ def repeated_spans(spark: SparkSession, docs: DataFrame, length: int = 100) -> D
     return islands.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("begin", "end"))).alias("spans"))
 
 
-def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
+def cut_spans(docs: DataFrame, spans: DataFrame, as_text: bool = False) -> DataFrame:
     """``(doc_id, kept)`` for every row of ``docs(doc_id, text)``: its bytes without its spans.
-    What is left may begin or end within a character."""
+    A span may begin or end within a character; ``as_text`` drops what is left of such."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor().decompress
@@ -223,11 +223,14 @@ def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
                 for packed, cuts in zip(some.column("packed"), some.column("spans").to_pylist(), strict=True):
                     text = unpack(packed.as_py())
                     edges = [0, *(e for c in cuts or () for e in (c["begin"], c["end"])), len(text)]
-                    kept.append(b"".join([text[a:b] for a, b in zip(edges[::2], edges[1::2])]))
-                yield pa.RecordBatch.from_arrays([some.column("doc_id"), pa.array(kept, pa.binary())], ["doc_id", "kept"])
+                    left = b"".join([text[a:b] for a, b in zip(edges[::2], edges[1::2])])
+                    kept.append(left.decode("utf-8", "ignore") if as_text else left)
+                yield pa.RecordBatch.from_arrays(
+                    [some.column("doc_id"), pa.array(kept, pa.string() if as_text else pa.binary())], ["doc_id", "kept"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return _packed(docs).join(spans, "doc_id", "left").select("doc_id", "packed", "spans").mapInArrow(run, f"doc_id {kind}, kept binary")
+    return pack_texts(docs).join(spans, "doc_id", "left").select("doc_id", "packed", "spans").mapInArrow(
+        run, f"doc_id {kind}, kept {'string' if as_text else 'binary'}")
 
 
 def document_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
