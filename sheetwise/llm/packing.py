@@ -16,7 +16,7 @@ from sheetwise.sources.tables import read_table
 
 #: Texts encoded at a time, and pieces packed at a time; both bound a task's memory.
 TEXTS_AT_ONCE = 256
-PIECES_AT_ONCE = 20_000
+PIECES_AT_ONCE = 4_000
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: int = 0) -> DataFrame:
