@@ -111,9 +111,12 @@ def _surroundings(marked: DataFrame, length: int) -> DataFrame:
     return marked.select("doc_id", "packed", "marks").mapInArrow(run, f"key long, doc_id {kind}, start long, part binary")
 
 
-def repeated_windows(parts: list[bytes], docs: np.ndarray, starts: np.ndarray, length: int) -> list[tuple[int, int, int]]:
+def repeated_windows(
+    parts: list[bytes], keys: np.ndarray, docs: np.ndarray, starts: np.ndarray, length: int,
+) -> list[tuple[int, int, int]]:
     """``(part, begin, end)``: stretches of each part that are covered by strings of ``length``
-    bytes with an earlier occurrence.  ``docs`` and ``starts`` give the order of places.
+    bytes with an earlier occurrence.  ``keys`` are the parts' anchors; ``docs`` and ``starts``
+    give the order of places.
 
     Equal parts are sorted once: all but the first are repeats as a whole."""
     first: dict[bytes, int] = {}
@@ -121,9 +124,14 @@ def repeated_windows(parts: list[bytes], docs: np.ndarray, starts: np.ndarray, l
         first.setdefault(parts[i], i)
     stretches = [(i, 0, len(p)) for i, p in enumerate(parts)
                  if first[p] != i and (docs[i], starts[i]) != (docs[first[p]], starts[first[p]])]
+    # An anchor whose surroundings are all equal has no other repeats.
     chosen = np.array(list(first.values()))
-    text = np.frombuffer(b"".join(first), np.uint8)
-    sizes = np.array([len(p) for p in first])
+    _, which, counts = np.unique(keys[chosen], return_inverse=True, return_counts=True)
+    chosen = chosen[counts[which] > 1]
+    if not len(chosen):
+        return stretches
+    text = np.frombuffer(b"".join([parts[i] for i in chosen.tolist()]), np.uint8)
+    sizes = np.array([len(parts[i]) for i in chosen.tolist()])
     owner = np.repeat(np.arange(len(chosen)), sizes)
     within = np.arange(len(text)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     order = suffix_array(text, length)
@@ -151,7 +159,7 @@ def _sorted_shards(parts: DataFrame, length: int) -> DataFrame:
         def search(table: pa.Table) -> pa.RecordBatch:
             ranks = np.unique(table.column("doc_id").to_numpy(), return_inverse=True)[1]
             starts = table.column("start").to_numpy()
-            found = repeated_windows(table.column("part").to_pylist(), ranks, starts, length)
+            found = repeated_windows(table.column("part").to_pylist(), table.column("key").to_numpy(), ranks, starts, length)
             rows, begin, end = np.array(found, np.int64).reshape(-1, 3).T
             return pa.RecordBatch.from_arrays(
                 [table.column("doc_id").take(pa.array(rows)).combine_chunks(), pa.array(starts[rows] + begin), pa.array(starts[rows] + end)],
@@ -193,12 +201,12 @@ def repeated_spans(spark: SparkSession, docs: DataFrame, length: int = 100) -> D
     first = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter(F.col("first") != F.col("last"))
     copies = digests.join(first, "digest").filter(F.col("doc_id") > F.col("first")).select("doc_id", "size").distinct().checkpoint()
 
-    table = _anchor_table(known.select("doc_id", F.col("text").cast("binary").alias("text"), F.xxhash64("text").alias("tag")), length)
-    in_text = table.groupBy("key").agg(
-        F.min("tag").alias("low"), F.max("tag").alias("high"), F.min("at").alias("start"), F.max("at").alias("end"))
-    shared = in_text.filter((F.col("low") != F.col("high")) | (F.col("start") != F.col("end"))).select("key")
-    marks = table.join(shared, "key").groupBy("doc_id").agg(F.collect_set(F.struct("key", "at")).alias("marks")).join(
-        copies, "doc_id", "left_anti")
+    # 48 bits tell texts apart; an anchor counts if two texts, or two places in one, share it.
+    tag = F.shiftrightunsigned(F.xxhash64("text"), 16)
+    table = _anchor_table(known.select("doc_id", F.col("text").cast("binary").alias("text"), tag.alias("tag")), length)
+    same, place = Window.partitionBy("key"), F.struct("tag", "at")
+    shared = table.withColumn("low", F.min(place).over(same)).withColumn("high", F.max(place).over(same)).filter(F.col("low") != F.col("high"))
+    marks = shared.groupBy("doc_id").agg(F.collect_set(F.struct("key", "at")).alias("marks")).join(copies, "doc_id", "left_anti")
     parts = _surroundings(pack_texts(known).join(marks, "doc_id"), length)
     found = _sorted_shards(parts, length).unionByName(
         copies.select("doc_id", F.lit(0).cast("long").alias("begin"), F.col("size").cast("long").alias("end")))
