@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from sheetwise.functions import cells as cellf
 from sheetwise.functions import text
 from sheetwise.operators import sheets
+from sheetwise.operators.components import connected_components
 from sheetwise.operators.sheets import ROW_KEY, SHEET_KEY
 
 # Minimum mean header overlap for two layouts to merge.
@@ -51,14 +52,19 @@ def family_name(name: Column) -> Column:
     stem."""
     has_dot = F.instr(name, ".") > 0
     stem = F.when(has_dot, F.regexp_replace(name, r"\.[^.]*$", "")).otherwise(name)
-    sb = F.encode(stem, "UTF-8")
     n = F.octet_length(stem)
-    period = (n > 5) & (F.decode(sb.substr(n - 2, F.lit(1)), "UTF-8") == F.lit("-"))
-    cut1 = F.regexp_replace(F.decode(sb.substr(F.lit(1), F.greatest(n - 5, F.lit(0))), "UTF-8"), "_+$", "")
-    cb = F.encode(cut1, "UTF-8")
-    cut2 = F.regexp_replace(
-        F.decode(cb.substr(F.lit(1), F.greatest(F.octet_length(cut1) - 3, F.lit(0))), "UTF-8"), "_+$", ""
-    )
+    period = (n > 5) & (stem.cast("binary").substr(n - 2, F.lit(1)) == F.lit(bytearray(b"-")))
+
+    def left(name: Column, drop: int) -> Column:
+        """The name without its last bytes, which may cut a character in two."""
+        return name.cast("binary").substr(F.lit(1), F.greatest(F.octet_length(name) - drop, F.lit(0))).cast("string")
+
+    def tidy(name: Column) -> Column:
+        """Valid text without trailing underscores; part of a character becomes U+FFFD."""
+        return F.regexp_replace(F.make_valid_utf8(name), "_+$", "")
+
+    # A name that ends in part of a character has no underscore to drop before the next cut.
+    cut2 = tidy(F.when(F.is_valid_utf8(left(stem, 5)), left(tidy(left(stem, 5)), 3)).otherwise(left(stem, 8)))
     reduced = F.when(cut2 == "", stem).otherwise(cut2)
     return F.when(F.octet_length(name) <= 9, name).when(period, reduced).otherwise(stem)
 
@@ -197,35 +203,13 @@ def similarity_edges(family_sigs: DataFrame, threshold: float = SIMILARITY_THRES
 
 # -- 4. groups ------------------------------------------------------------------------------
 
-def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame, max_iter: int = 100) -> DataFrame:
-    """``(node, label)``: each node labelled with the smallest node of its component.
-
-    Min-label propagation over both edge directions until no label changes; each round is a
-    join and an aggregate, and its result is checkpointed to the shared checkpoint folder to
-    keep the plan short.  Only the number of changed labels comes back to the driver."""
-    from sheetwise.session import checkpoint_root
-
-    checkpoint_root(spark)
-    both = edges.select(F.col("src"), F.col("dst")).unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).distinct().checkpoint()
-    labels = nodes.select(F.col("node"), F.col("node").alias("label")).distinct().checkpoint()
-    for _ in range(max_iter):
-        msgs = both.join(labels, both.src == labels.node).select(F.col("dst").alias("node"), "label")
-        new = labels.unionByName(msgs).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
-        changed = new.alias("n").join(labels.alias("o"), "node").filter(F.col("n.label") != F.col("o.label")).count()
-        labels = new
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"label propagation did not converge in {max_iter} rounds")
-
-
 def layout_groups(spark: SparkSession, families: DataFrame, edges: DataFrame) -> DataFrame:
     """``(path, family, group)``: the group is the longest family name (in bytes) of the
     family's component, ties going to the alphabetically smallest."""
     nodes = families.select(F.col("family").alias("node"))
     e = edges.select(F.col("family_a").alias("src"), F.col("family_b").alias("dst"))
-    labels = connected_components(spark, nodes, e)
+    linked = connected_components(spark, e)
+    labels = nodes.distinct().join(linked, "node", "left").select("node", F.coalesce("component", "node").alias("label"))
     names = labels.groupBy("label").agg(
         F.min(F.struct((-F.octet_length("node")).alias("len"), F.col("node").alias("name"))).alias("g")
     ).select("label", F.col("g.name").alias("group"))

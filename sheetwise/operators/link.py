@@ -16,18 +16,6 @@ from pyspark.sql import functions as F
 
 from sheetwise.functions import text
 
-# Most rows a side may have to be broadcast explicitly.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when it provably has at most ``max_rows`` rows, else ``df``.
-
-    The check runs a limited count, which stops reading once the bound is passed."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def lookup_table(code_lookups: DataFrame, name: str) -> DataFrame:
     """``(key, value)`` of one named lookup; keys and values are whitespace-squished and on
     a repeated key the higher ``row_no`` wins."""
@@ -55,7 +43,7 @@ def lookup_with_default(
 
     A value the lookup lacks gives ``on_miss``; a null gives ``on_null`` (``on_miss`` when
     not given).  The lookup is broadcast after a size check."""
-    lk = bounded_broadcast(lookup.select(F.col("key").alias("_lk_key"), F.col("value").alias("_lk_value")))
+    lk = lookup.select(F.col("key").alias("_lk_key"), F.col("value").alias("_lk_value"))
     j = df.join(lk, df[column] == lk["_lk_key"], "left")
     null_value = on_miss if on_null is None else on_null
     return j.withColumn(

@@ -240,7 +240,7 @@ def serial_dates(cells: DataFrame) -> DataFrame:
 
 
 def _rule_name(sheet: Column) -> Column:
-    return F.lower(F.trim(sheet))
+    return F.lower(text.unicode_trim(sheet))
 
 
 def output_sheet(sheet: Column) -> Column:

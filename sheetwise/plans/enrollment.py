@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sheetwise.functions import cells as cellf
-from sheetwise.operators import link, sheets
+from sheetwise.operators import sheets
 from sheetwise.plans.corpus import CONFIG_WORKBOOK, INSTITUTION_SHEET, LEVEL_SHEET, load_cells
 
 REPORT_PREFIX = "Matricula"
@@ -43,8 +43,8 @@ def recode_closed(c, mapping: dict[str, str]):
     return F.when(c.isNull(), F.lit(None).cast("string")).otherwise(out)
 
 
-def report_rows(cells: DataFrame, header_names: list[str]) -> DataFrame:
-    """One wide row per data row of every report, columns named by position from
+def report_rows(cells: DataFrame, header_names: dict[int, str]) -> DataFrame:
+    """One wide row per data row of every report, columns named by their index in
     ``header_names``, plus ``Ciclo``, ``file_ord`` and ``row_idx``."""
     c = sheets.non_marker(cells).withColumn("t", cellf.cell_text())
     banner = (
@@ -56,15 +56,16 @@ def report_rows(cells: DataFrame, header_names: list[str]) -> DataFrame:
     )
     data = c.filter(F.col("row_idx") > HEADER_ROW)
     wide = data.groupBy("path", "file_ord", "row_idx").agg(*[
-        F.max(F.when(F.col("col_idx") == k, F.col("t"))).alias(name) for k, name in enumerate(header_names)
+        F.max(F.when(F.col("col_idx") == k, F.col("t"))).alias(name) for k, name in header_names.items()
     ])
     return wide.join(banner, "path", "left").withColumn("Ciclo", F.coalesce("Ciclo", F.lit("NONE")))
 
 
 def first_seen_ids(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Adds ``Relacion``: the 0-based position, across files then rows, of the first row
-    with the same key values.  Positions come from per-file row counts and offsets (a
+    with the same key values.  Rows without a first key are left out and not counted.  Positions come from per-file row counts and offsets (a
     small table) plus ranks within each file, so no window spans the whole table."""
+    rows = rows.filter(F.coalesce(F.col(keys[0]), F.lit("")) != "")
     per_file = rows.groupBy("file_ord", "path").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy("file_ord", "path").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_file.withColumn("_off", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n", "file_ord")
@@ -89,16 +90,16 @@ def enrollment_table(cells: DataFrame, aliases: DataFrame, levels: DataFrame, re
         .orderBy("col_idx")
     )
     # Only the header names (one short row) come to the driver, to name the columns.
-    header_names = [r.h for r in header.collect()]
+    header_names = {r.col_idx: r.h for r in header.collect()}
     rows = report_rows(reports, header_names)
     rows = rows.withColumn(LEVEL, recode_closed(F.col(LEVEL), LEVEL_RECODE))
     rows = first_seen_ids(rows, FIELDS + [LEVEL])
-    complete = rows.na.drop("any", subset=header_names)
+    complete = rows.na.drop("any", subset=list(header_names.values()))
     active = levels.filter(F.col("active")).select(F.col("level").alias("_lvl"))
-    kept = complete.join(link.bounded_broadcast(active), F.trim(F.col(LEVEL)) == F.col("_lvl"), "left_semi")
+    kept = complete.join(active, F.trim(F.col(LEVEL)) == F.col("_lvl"), "left_semi")
     al = aliases.filter(F.col("alias") != EXCLUDED_ALIAS).select(F.col("key").alias("_k"), F.col("alias").alias("_a"))
-    mapped = kept.join(link.bounded_broadcast(al), F.trim(F.col(INSTITUTION)) == F.col("_k"))
-    out_cols = ["Ciclo"] + [F.col("_a").alias(h) if h == INSTITUTION else F.col(h) for h in header_names] + ["Relacion"]
+    mapped = kept.join(al, F.trim(F.col(INSTITUTION)) == F.col("_k"))
+    out_cols = ["Ciclo"] + [F.col("_a").alias(h) if h == INSTITUTION else F.col(h) for h in header_names.values()] + ["Relacion"]
     return mapped.orderBy("file_ord", "row_idx").select(*out_cols)
 
 
