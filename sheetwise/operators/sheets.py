@@ -55,6 +55,28 @@ def header_rows(cells: DataFrame) -> DataFrame:
     )
 
 
+#: Rows of a sheet that meet its header row in one task.
+BLOCK_ROWS = 10_000
+
+
+def _after_header(rows: DataFrame, cells: DataFrame) -> DataFrame:
+    """``rows`` below their sheet's header row, with ``header_row``.
+
+    The header row is repeated for every block of the sheet's rows and joined by block, so a
+    large sheet spreads over many tasks even when the header table is too large to
+    broadcast."""
+    blocks = (
+        non_marker(cells).filter(F.col("col_idx") == 0).groupBy(*SHEET_KEY)
+        .agg(F.min("row_idx").alias("header_row"), F.max("row_idx").alias("_last"))
+        .select(*SHEET_KEY, "header_row", F.explode(F.expr(
+            f"sequence(header_row div {BLOCK_ROWS}, _last div {BLOCK_ROWS})")).alias("_block"))
+    )
+    return (
+        rows.withColumn("_block", F.expr(f"row_idx div {BLOCK_ROWS}")).join(blocks, [*SHEET_KEY, "_block"])
+        .filter(F.col("row_idx") > F.col("header_row")).drop("_block")
+    )
+
+
 def header_cells(cells: DataFrame) -> DataFrame:
     """Cells of each sheet's header row, with ``header`` as text.
 
@@ -91,22 +113,14 @@ def with_anchor(cells: DataFrame) -> DataFrame:
 def data_cells(cells: DataFrame) -> DataFrame:
     """Cells of data rows: rows after the header row that have a cell in column 0.
 
-    Adds ``header_row``.  The per-sheet header table is small (one row per sheet), so AQE
-    turns the join into a broadcast when its measured size allows."""
-    hr = header_rows(cells)
-    a = with_anchor(cells)
-    return (
-        a.join(hr, SHEET_KEY)
-        .filter(F.col("anchored") & (F.col("row_idx") > F.col("header_row")))
-        .drop("anchored")
-    )
+    Adds ``header_row``."""
+    return _after_header(with_anchor(cells).filter("anchored").drop("anchored"), cells)
 
 
 def data_rows(cells: DataFrame) -> DataFrame:
     """``(path, sheet_idx, row_idx)`` of every data row: the column-0 cells after the header."""
-    hr = header_rows(cells)
-    c0 = non_marker(cells).filter(F.col("col_idx") == 0).select(*ROW_KEY)
-    return c0.join(hr, SHEET_KEY).filter(F.col("row_idx") > F.col("header_row")).select(*ROW_KEY)
+    anchors = non_marker(cells).filter(F.col("col_idx") == 0).select(*ROW_KEY)
+    return _after_header(anchors, cells).select(*ROW_KEY)
 
 
 def unanchored_rows(cells: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sheetwise.operators import consolidate as cons
 from sheetwise.plans.corpus import load_cells
-from sheetwise.session import local_dir, scratch_path
+from sheetwise.session import scratch_path
 from sheetwise.sources import workbooks
 
 
@@ -33,6 +33,16 @@ class Consolidation:
             self._cache[name] = build()
         return self._cache[name]
 
+    def finish(self, result: DataFrame) -> DataFrame:
+        """Save a result in the shared folder, release what the run has cached, and return the
+        result as saved."""
+        table = scratch_path(self.spark, "consolidation-result")
+        result.write.parquet(table)
+        for frame in self._cache.values():
+            frame.unpersist()
+        self._cache.clear()
+        return self.spark.read.parquet(table)
+
     @property
     def families(self) -> DataFrame:
         return self._get("families", lambda: cons.file_families(self.cells).persist(StorageLevel.MEMORY_AND_DISK))
@@ -42,11 +52,14 @@ class Consolidation:
         return self._get("signatures", lambda: cons.layout_signatures(self.cells, self.families).persist(
             StorageLevel.MEMORY_AND_DISK))
 
+    @property
+    def layouts(self) -> DataFrame:
+        return self._get("layouts", lambda: cons.family_signatures(self.families, self.signatures).persist(
+            StorageLevel.MEMORY_AND_DISK))
+
     @property
     def edges(self) -> DataFrame:
-        return self._get("edges", lambda: cons.similarity_edges(
-            cons.family_signatures(self.families, self.signatures).persist(StorageLevel.MEMORY_AND_DISK)
-        ).persist(StorageLevel.MEMORY_AND_DISK))
+        return self._get("edges", lambda: cons.similarity_edges(self.layouts).persist(StorageLevel.MEMORY_AND_DISK))
 
     @property
     def groups(self) -> DataFrame:
@@ -94,97 +107,123 @@ def _run(spark: SparkSession, data_dir: str) -> Consolidation:
 
 def file_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Family name of every workbook."""
-    return _run(spark, data_dir).families.select("path", "family")
+    return cons.file_families(load_cells(spark, data_dir)).select("path", "family")
 
 
 def layout_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Layout signature of every family: abbreviated headers of its first file's sheets."""
-    return _run(spark, data_dir).signatures
+    run = _run(spark, data_dir)
+    return run.finish(run.signatures)
 
 
 def layout_similarity_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of families whose layouts are equal or similar enough to merge."""
-    return _run(spark, data_dir).edges
+    run = _run(spark, data_dir)
+    return run.finish(run.edges)
 
 
 def layout_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consolidation group of every workbook."""
-    return _run(spark, data_dir).groups.select("path", "family", "group")
+    run = _run(spark, data_dir)
+    return run.finish(run.groups.select("path", "family", "group"))
 
 
 def group_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which workbooks join a group and which are single-file discards."""
-    return _run(spark, data_dir).manifest
+    """Which workbooks join a group and which are single-file discards; also written as a
+    workbook to a fresh folder under the shared checkpoint folder."""
+    run = _run(spark, data_dir)
+    _log(write_manifest(run, scratch_path(spark, "manifest-workbook")))
+    return run.finish(run.manifest)
 
 
 def unified_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Union of header names per group and sheet."""
-    return _run(spark, data_dir).unified.select("group", "sheet", "position", "header")
+    run = _run(spark, data_dir)
+    return run.finish(run.unified.select("group", "sheet", "position", "header"))
 
 
 def column_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file, sheet and column: single-valued, always filled, filled count."""
-    return _run(spark, data_dir).profiles
+    return cons.column_profiles(load_cells(spark, data_dir))
 
 
 def vacuous_row_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Data rows of grouped sheets marked kept or discarded as filler."""
-    return _run(spark, data_dir).split
+    """Data rows of grouped sheets marked kept or discarded as filler.  Discarded rows are also
+    listed in one workbook per group, in a fresh folder under the shared checkpoint folder."""
+    run = _run(spark, data_dir)
+    _log(write_discards(run, scratch_path(spark, "discard-workbooks")))
+    return run.finish(run.split)
 
 
 def consolidated_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Kept cells of every group member under the group's unified headers."""
-    return _run(spark, data_dir).consolidated.drop("file_ord")
+    """Kept cells of every group member under the group's unified headers; also written as one
+    workbook per group to a fresh folder under the shared checkpoint folder."""
+    run = _run(spark, data_dir)
+    _log(write_groups(run, scratch_path(spark, "group-workbooks")))
+    return run.finish(run.consolidated.drop("file_ord"))
 
 
 MANIFEST_FILE = "grupos"
 
 
-def write_consolidation(run: Consolidation, out_root: str) -> DataFrame:
-    """Write the manifest workbook, one workbook per included group (one sheet per matched
-    sheet, unified headers first, dates as dd/mm/yyyy, error cells empty) and one discards
-    workbook per group listing each filler row's path, sheet and row.  Returns one row per
-    written file: ``(kind, name, part, file, sheets, rows)``."""
+def _log(written: DataFrame) -> None:
+    """Write the files; only the few counts of the list of files are computed here."""
+    written.write.format("noop").mode("overwrite").save()
+
+
+def _listed(kind: str, files: DataFrame) -> DataFrame:
+    """One row per written file from one per sheet."""
+    return files.groupBy(F.col("_file").alias("name"), "part", "file").agg(
+        F.count("*").cast("int").alias("sheets"), F.sum("rows").alias("rows")
+    ).select(F.lit(kind).alias("kind"), "name", "part", "file", "sheets", "rows")
+
+
+def write_manifest(run: Consolidation, folder: str) -> DataFrame:
+    """Write the group manifest as one workbook."""
     manifest = run.manifest.withColumn("_file", F.lit(MANIFEST_FILE)).withColumn("_sheet", F.lit(MANIFEST_FILE))
-    m = workbooks.write_table_workbooks(
-        manifest, out_root, "_file", "_sheet", columns=["Grupo", "Estatus", "Nombre", "Ruta"]
-    ).groupBy("_file", "part", "file").agg(F.count(F.lit(1)).alias("sheets"), F.sum("rows").alias("rows"))
-    m = m.select(F.lit("manifest").alias("kind"), F.col("_file").alias("name"), "part", "file",
-                 F.col("sheets").cast("int"), F.col("rows").cast("long"))
-
-    cells = run.consolidated
-    headers = run.unified.select("group", "sheet", "position", "header")
-    g = workbooks.write_positioned_workbooks(
-        cells, headers, out_root, "group", "sheet", order=["file_ord", "path"], row_key=["path", "row_idx"],
+    return _listed("manifest", workbooks.write_table_workbooks(
+        manifest, folder, "_file", "_sheet", columns=["Grupo", "Estatus", "Nombre", "Ruta"]))
+
+
+def write_groups(run: Consolidation, folder: str) -> DataFrame:
+    """Write one workbook per included group: one sheet per matched sheet, unified headers
+    first, dates as dd/mm/yyyy, error cells empty."""
+    return workbooks.write_positioned_workbooks(
+        run.consolidated, run.unified.select("group", "sheet", "position", "header"), folder, "group", "sheet",
+        order=["file_ord", "path"], row_key=["path", "row_idx"],
     ).select(F.lit("group").alias("kind"), F.col("group").alias("name"), "part", "file", "sheets", "rows")
 
+
+def write_discards(run: Consolidation, folder: str) -> DataFrame:
+    """Write one workbook per group that lists each filler row's path, sheet and row."""
     names = cons.display_sheet_names(run.included_sheets)
     keys = run.included_sheets.select("path", "sheet_idx", "group", "sheet_key")
-    disc = (
-        run.split.filter(F.col("discarded"))
-        .join(keys, ["path", "sheet_idx"])
-        .join(names, ["group", "sheet_key"])
-        .select(F.concat(F.col("group"), F.lit(".descartados")).alias("_file"), "sheet",
-                F.col("path").alias("Ruta"), F.col("sheet").alias("Hoja"), F.col("row_idx").alias("Fila"))
+    rows = (
+        run.split.filter(F.col("discarded")).join(keys, ["path", "sheet_idx"]).join(names, ["group", "sheet_key"])
+        .select(F.col("group").alias("_file"), F.col("sheet").alias("_sheet"), F.col("path").alias("Ruta"),
+                F.col("sheet").alias("Hoja"), F.col("row_idx").alias("Fila"))
     )
-    d = workbooks.write_table_workbooks(disc, out_root, "_file", "sheet", columns=["Ruta", "Hoja", "Fila"])
-    d = d.groupBy("_file", "part", "file").agg(F.count(F.lit(1)).alias("sheets"), F.sum("rows").alias("rows"))
-    d = d.select(F.lit("discards").alias("kind"), F.col("_file").alias("name"), "part", "file",
-                 F.col("sheets").cast("int"), F.col("rows").cast("long"))
-    return m.unionByName(g).unionByName(d)
+    return _listed("discards", workbooks.write_table_workbooks(
+        rows, folder, "_file", "_sheet", columns=["Ruta", "Hoja", "Fila"]))
+
+
+def write_consolidation(run: Consolidation, out_root: str) -> DataFrame:
+    """Write the manifest, the group workbooks and the discards, each kind in a folder of its
+    own.  Returns one row per written file: ``(kind, name, part, file, sheets, rows)``."""
+    return write_manifest(run, f"{out_root}/manifest").unionByName(write_groups(run, f"{out_root}/groups")).unionByName(
+        write_discards(run, f"{out_root}/discards"))
 
 
 def consolidate_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole consolidation job: group workbooks by name and layout and write the
     manifest, the consolidated group workbooks and the discards, into a fresh folder under
     the shared checkpoint folder.  The cells table is persisted for the many steps that
-    read it; the list of written files is saved as Parquet and returned."""
+    read it; the list of written files is returned."""
     cells = load_cells(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     run = Consolidation(spark, cells)
-    out = scratch_path(spark, "consolidated")
-    written = write_consolidation(run, local_dir(out) + "/workbooks")
-    written.write.parquet(out + "/written")
-    return spark.read.parquet(out + "/written")
+    written = run.finish(write_consolidation(run, scratch_path(spark, "consolidated")))
+    cells.unpersist()
+    return written
 
 
 # SQL statement of the family job (DuckDB dialect), used by tests.  DuckDB's ``left`` and
