@@ -7,7 +7,8 @@ a manifest workbook, one workbook per group and one discards workbook per group.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,87 +19,62 @@ from sheetwise.sources import workbooks
 
 
 class Consolidation:
-    """The steps of one consolidation run over a cells table, computed lazily and shared.
+    """The steps of one consolidation run over a cells table, shared by all that need them.
 
-    The cells table and the small per-family results are persisted once, so each step's
-    output is built on the same decoded corpus instead of re-reading it."""
+    Each step is computed when first asked for and saved as Parquet in a fresh folder under the
+    shared checkpoint folder.  Later steps start from the saved table, so plans stay short,
+    sizes are known when joins are planned, and nothing stays cached in the session."""
 
     def __init__(self, spark: SparkSession, cells: DataFrame):
         self.spark = spark
         self.cells = cells
-        self._cache: dict[str, DataFrame] = {}
-
-    def _get(self, name, build):
-        if name not in self._cache:
-            self._cache[name] = build()
-        return self._cache[name]
-
-    def finish(self, result: DataFrame) -> DataFrame:
-        """Save a result in the shared folder, release what the run has cached, and return the
-        result as saved."""
-        table = scratch_path(self.spark, "consolidation-result")
-        result.write.parquet(table)
-        for frame in self._cache.values():
-            frame.unpersist()
-        self._cache.clear()
-        return self.spark.read.parquet(table)
-
-    @property
+        self.folder = scratch_path(spark, "consolidation-steps")
+
+    def _saved(self, name: str, step: DataFrame) -> DataFrame:
+        step.write.parquet(f"{self.folder}/{name}")
+        return self.spark.read.parquet(f"{self.folder}/{name}")
+
+    @cached_property
     def families(self) -> DataFrame:
-        return self._get("families", lambda: cons.file_families(self.cells).persist(StorageLevel.MEMORY_AND_DISK))
+        return self._saved("families", cons.file_families(self.cells))
 
-    @property
+    @cached_property
     def signatures(self) -> DataFrame:
-        return self._get("signatures", lambda: cons.layout_signatures(self.cells, self.families).persist(
-            StorageLevel.MEMORY_AND_DISK))
+        return self._saved("signatures", cons.layout_signatures(self.cells, self.families))
 
-    @property
-    def layouts(self) -> DataFrame:
-        return self._get("layouts", lambda: cons.family_signatures(self.families, self.signatures).persist(
-            StorageLevel.MEMORY_AND_DISK))
-
-    @property
+    @cached_property
     def edges(self) -> DataFrame:
-        return self._get("edges", lambda: cons.similarity_edges(self.layouts).persist(StorageLevel.MEMORY_AND_DISK))
+        layouts = self._saved("layouts", cons.family_signatures(self.families, self.signatures))
+        return self._saved("edges", cons.similarity_edges(layouts))
 
-    @property
+    @cached_property
     def groups(self) -> DataFrame:
-        return self._get("groups", lambda: cons.layout_groups(self.spark, self.families, self.edges).persist(
-            StorageLevel.MEMORY_AND_DISK))
+        return self._saved("groups", cons.layout_groups(self.spark, self.families, self.edges))
 
-    @property
+    @cached_property
     def manifest(self) -> DataFrame:
-        return self._get("manifest", lambda: cons.group_manifest(self.groups))
+        return self._saved("manifest", cons.group_manifest(self.groups))
 
-    @property
+    @cached_property
     def included_sheets(self) -> DataFrame:
-        return self._get("included_sheets", lambda: cons.included_sheets(self.cells, self.groups, self.manifest).persist(
-            StorageLevel.MEMORY_AND_DISK))
+        return self._saved("included_sheets", cons.included_sheets(self.cells, self.groups, self.manifest))
 
-    @property
+    @cached_property
     def included(self) -> DataFrame:
-        return self._get("included", lambda: cons.included_cells(self.cells, self.included_sheets).persist(
-            StorageLevel.MEMORY_AND_DISK))
+        return self._saved("included", cons.included_cells(self.cells, self.included_sheets))
 
-    @property
+    @cached_property
     def unified(self) -> DataFrame:
-        return self._get("unified", lambda: cons.unified_headers(self.included, self.included_sheets).persist(
-            StorageLevel.MEMORY_AND_DISK))
-
-    @property
-    def profiles(self) -> DataFrame:
-        return self._get("profiles", lambda: cons.column_profiles(self.cells))
+        return self._saved("unified", cons.unified_headers(self.included, self.included_sheets))
 
-    @property
+    @cached_property
     def split(self) -> DataFrame:
-        return self._get("split", lambda: cons.vacuous_row_split(
-            self.included, cons.column_profiles(self.included.drop("group", "sheet_key"))
-        ).persist(StorageLevel.MEMORY_AND_DISK))
+        profiles = cons.column_profiles(self.included.drop("group", "sheet_key"))
+        return self._saved("split", cons.vacuous_row_split(self.included, profiles))
 
-    @property
+    @cached_property
     def consolidated(self) -> DataFrame:
-        return self._get("consolidated", lambda: cons.consolidated_cells(self.included, self.unified, self.split).persist(
-            StorageLevel.MEMORY_AND_DISK))
+        return self._saved("consolidated", cons.consolidated_cells(self.included, self.unified, self.split))
 
 
 def _run(spark: SparkSession, data_dir: str) -> Consolidation:
@@ -113,19 +89,19 @@ def file_families(spark: SparkSession, data_dir: str) -> DataFrame:
 def layout_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Layout signature of every family: abbreviated headers of its first file's sheets."""
     run = _run(spark, data_dir)
-    return run.finish(run.signatures)
+    return run.signatures
 
 
 def layout_similarity_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of families whose layouts are equal or similar enough to merge."""
     run = _run(spark, data_dir)
-    return run.finish(run.edges)
+    return run.edges
 
 
 def layout_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consolidation group of every workbook."""
     run = _run(spark, data_dir)
-    return run.finish(run.groups.select("path", "family", "group"))
+    return run.groups.select("path", "family", "group")
 
 
 def group_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,13 +109,13 @@ def group_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     workbook to a fresh folder under the shared checkpoint folder."""
     run = _run(spark, data_dir)
     _log(write_manifest(run, scratch_path(spark, "manifest-workbook")))
-    return run.finish(run.manifest)
+    return run.manifest
 
 
 def unified_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Union of header names per group and sheet."""
     run = _run(spark, data_dir)
-    return run.finish(run.unified.select("group", "sheet", "position", "header"))
+    return run.unified.select("group", "sheet", "position", "header")
 
 
 def column_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +128,7 @@ def vacuous_row_split(spark: SparkSession, data_dir: str) -> DataFrame:
     listed in one workbook per group, in a fresh folder under the shared checkpoint folder."""
     run = _run(spark, data_dir)
     _log(write_discards(run, scratch_path(spark, "discard-workbooks")))
-    return run.finish(run.split)
+    return run.split
 
 
 def consolidated_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,7 +136,7 @@ def consolidated_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     workbook per group to a fresh folder under the shared checkpoint folder."""
     run = _run(spark, data_dir)
     _log(write_groups(run, scratch_path(spark, "group-workbooks")))
-    return run.finish(run.consolidated.drop("file_ord"))
+    return run.consolidated.drop("file_ord")
 
 
 MANIFEST_FILE = "grupos"
@@ -217,13 +193,12 @@ def write_consolidation(run: Consolidation, out_root: str) -> DataFrame:
 def consolidate_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole consolidation job: group workbooks by name and layout and write the
     manifest, the consolidated group workbooks and the discards, into a fresh folder under
-    the shared checkpoint folder.  The cells table is persisted for the many steps that
-    read it; the list of written files is returned."""
-    cells = load_cells(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    run = Consolidation(spark, cells)
-    written = run.finish(write_consolidation(run, scratch_path(spark, "consolidated")))
-    cells.unpersist()
-    return written
+    the shared checkpoint folder.  The list of written files is returned as saved, so the
+    files are written once however often it is read."""
+    run = _run(spark, data_dir)
+    out = scratch_path(spark, "consolidated")
+    write_consolidation(run, out).write.parquet(out + "/written")
+    return spark.read.parquet(out + "/written")
 
 
 # SQL statement of the family job (DuckDB dialect), used by tests.  DuckDB's ``left`` and
