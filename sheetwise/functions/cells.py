@@ -33,11 +33,17 @@ def number_text(n: Column | str) -> Column:
     n = F.col(n) if isinstance(n, str) else n
     whole = (n == F.floor(n)) & (F.abs(n) < F.lit(_WHOLE_LIMIT))
     java_text = n.cast("string")
-    # Java prints very small or large doubles with an exponent; a decimal cast keeps the
-    # same digits in plain form, and trailing zeros are then dropped.
-    plain = F.regexp_replace(
-        F.regexp_replace(n.try_cast("decimal(38,18)").cast("string"), "0+$", ""), r"\.$", ""
-    )
+    # Java prints very small or large doubles with an exponent, as in -1.25E-7; the same
+    # digits are written out with their point moved.
+    sign = F.regexp_extract(java_text, "^-?", 0)
+    digits = F.regexp_replace(F.regexp_extract(java_text, r"^-?([0-9.]+)E", 1), r"\.0$|\.", "")
+    exponent = F.regexp_extract(java_text, r"E(-?[0-9]+)$", 1).try_cast("int")
+    plain = F.when(
+        exponent < 0, F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    ).otherwise(F.concat(
+        sign, F.rpad(digits, exponent + 1, "0"),
+        F.when(F.length(digits) > exponent + 1, F.concat(F.lit("."), F.substring(digits, exponent + 2, F.length(digits)))).otherwise(F.lit("")),
+    ))
     return (
         F.when(n.isNull(), F.lit(None).cast("string"))
         .when(whole, n.cast("bigint").cast("string"))

@@ -45,14 +45,16 @@ def recode_closed(c, mapping: dict[str, str]):
 
 def report_rows(cells: DataFrame, header_names: dict[int, str]) -> DataFrame:
     """One wide row per data row of every report, columns named by their index in
-    ``header_names``, plus ``Ciclo``, ``file_ord`` and ``row_idx``."""
+    ``header_names``, plus ``Ciclo``, ``file_ord`` and ``row_idx``.
+
+    A report without a text banner has the school year ``NONE``; a text banner that names no
+    year stops the job."""
     c = sheets.non_marker(cells).withColumn("t", cellf.cell_text())
     banner = (
         c.filter((F.col("row_idx") == BANNER_ROW) & (F.col("col_idx") == 0))
-        .select("path", F.when(
-            (F.col("kind") == "string") & F.col("s").startswith(BANNER_MARKER),
-            F.expr(f"substring(s, {len(BANNER_MARKER) + 1}, 9)"),
-        ).otherwise(F.lit("NONE")).alias("Ciclo"))
+        .select("path", F.when(F.coalesce(F.col("kind") != "string", F.lit(True)) | F.col("s").isNull(), F.lit("NONE")).when(
+            F.col("s").startswith(BANNER_MARKER), F.expr(f"substring(s, {len(BANNER_MARKER) + 1}, 9)"),
+        ).otherwise(F.raise_error(F.concat(F.lit("report banner without a school year: "), "path"))).alias("Ciclo"))
     )
     data = c.filter(F.col("row_idx") > HEADER_ROW)
     wide = data.groupBy("path", "file_ord", "row_idx").agg(*[
