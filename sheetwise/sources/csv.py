@@ -1,6 +1,6 @@
 """CSV sink and source with the conventions of spreadsheet extracts.
 
-Written files have a header line and every non-null field quoted; a null is an empty,
+Written files have a header line and every non-null field is quoted; a null is an empty,
 unquoted field, so it reads back as null while an empty text reads back as empty text.
 Optionally ``"`` inside text is replaced by ``'`` so that downstream tools that do not
 understand doubled quotes still parse the file.
