@@ -11,11 +11,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetwise.llm.tokens import encoder
+from sheetwise.llm.tokens import encoder, text_blocks
 from sheetwise.sources.tables import read_table
 
-#: Texts encoded at a time, and pieces packed at a time; both bound a task's memory.
-TEXTS_AT_ONCE = 256
+#: Pieces packed at a time; it bounds a task's memory.
 PIECES_AT_ONCE = 4_000
 
 
@@ -30,9 +29,9 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: in
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = encoder(tokenizer).encode, np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            for at in range(0, len(batch), TEXTS_AT_ONCE):
-                some, rows = batch.slice(at, TEXTS_AT_ONCE), []
-                for row, ids in enumerate(encode(some.column("text").to_pylist())):
+            for some in text_blocks(batch):
+                rows = []
+                for row, ids in enumerate(encode(some.column("text"))):
                     ids += end
                     n = len(ids) // 4
                     edges = [0, *range((n - 1) % length + 1, n + 1, length)]

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sheetwise.llm.tokens import encoder
+from sheetwise.llm.tokens import encoder, text_blocks
 from sheetwise.session import scratch_path
 from sheetwise.sources.tables import read_table
 
@@ -27,9 +27,8 @@ MAGIC = b"TOKPFOR1"
 BLOCK = 4096
 #: The share of a block's ids that its width must hold.
 WIDTH_PERCENTILE = 95
-#: Blocks decoded, and texts encoded, at a time.
+#: Blocks decoded at a time.
 BLOCKS_AT_ONCE = 256
-TEXTS_AT_ONCE = 256
 HEAD = "<IHHB"
 TAIL = "<QQQ8s"
 HEAD_SIZE, TAIL_SIZE = struct.calcsize(HEAD), struct.calcsize(TAIL)
@@ -79,13 +78,12 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
         doc_ids, known, lengths, places, rest, at = [], [], [], [], b"", len(MAGIC)
         out = None
         for batch in batches:
-            for start in range(0, len(batch), TEXTS_AT_ONCE):
-                some = batch.slice(start, TEXTS_AT_ONCE)
+            for some in text_blocks(batch):
                 if out is None:
                     store.create_dir(path, recursive=True)
                     out = store.open_output_stream(f"{path}/{own}")
                     out.write(MAGIC)
-                found = encode(some.column("text").to_pylist())
+                found = encode(some.column("text"))
                 doc_ids.append(some.column("doc_id").fill_null(0).to_numpy(zero_copy_only=False))
                 known.append(some.column("doc_id").is_valid().to_numpy(zero_copy_only=False))
                 lengths.append(np.array([len(i) // 4 + 1 for i in found], np.int64))

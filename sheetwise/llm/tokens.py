@@ -3,24 +3,41 @@
 The tokenizers library spends most of its time on words it has met before.  Both supported
 kinds of tokenizer cut a text at white space, and between a letter or digit and a following
 full stop or comma, before they merge anything, so a text's ids are those of its pieces in a
-row.  ``Encoder`` cuts there, keeps the ids of pieces, and asks the library for new pieces
-only.  A text in which such a cut might not be a cut of the tokenizer is encoded whole."""
+row.  ``Encoder`` cuts many texts there at once, keeps the ids of pieces, and asks the library
+for new pieces only.  A text in which such a cut might not be a cut of the tokenizer is encoded
+whole."""
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Pieces kept at a time; beyond it the store starts anew, so memory stays bounded.
 KEPT_PIECES = 600_000
+#: Bytes of text encoded at a time, but for a longer text.
+BYTES_AT_ONCE = 8_000_000
 CUT = "\x01"
 #: Between two of these a tokenizer may not cut.
-UNSAFE = ("..", ",,", ".,", ",.", CUT, "<|")
+UNSAFE = r"[.,][.,]|\x01|<\|"
 #: Nor before a stop or comma that follows a sign, nor within white space.
 SIGN_BEFORE_STOP = re.compile(r"[\W_][.,]|\s\s")
 
 
+def text_blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in slices whose ``text`` has a bounded size."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = 0
+    while start < len(batch):
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + BYTES_AT_ONCE, side="right")))
+        yield batch.slice(start, stop - start)
+        start = stop
+
+
 class Encoder:
     """Encodes texts with the tokenizer file at ``path``, without added special tokens."""
 
@@ -30,55 +47,54 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.mark = "<|endoftext|>"
         self.mark_id = self.tokenizer.token_to_id(self.mark)
-        self._forget()
-
-    def _forget(self) -> None:
-        self.ids: dict[str, bytes | None] = {"": b""}
-        self.signed: dict[str, bytes] = {}
+        self.ids: dict[str, bytes] = {"": b""}
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
 
-    def _careful(self, text: str, cut: list[str] | None) -> bytes:
-        """A text with pieces that end in a sign: their ids hold if no cut follows the sign."""
-        if cut is None or SIGN_BEFORE_STOP.search(text):
-            return self._whole(text)
-        return b"".join([self.signed[p] if (ids := self.ids[p]) is None else ids for p in cut])
-
     def _learn(self, pieces: list[str]) -> None:
         """Encode new pieces in one call, with the end mark between them."""
         ids = np.array(self.tokenizer.encode_batch_fast([self.mark.join(pieces)], add_special_tokens=False)[0].ids, "<u4")
         ends = np.flatnonzero(ids == self.mark_id) * 4
         joined = ids.tobytes()
         for piece, start, end in zip(pieces, [0, *(ends + 4).tolist()], [*ends.tolist(), len(joined)], strict=True):
-            if piece[-1].isalnum() or piece in (".", ","):
-                self.ids[piece] = joined[start:end]
-            else:
-                self.ids[piece], self.signed[piece] = None, joined[start:end]
+            self.ids[piece] = joined[start:end]
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; null is empty."""
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
         if self.mark_id is None:
-            return [self._whole(t or "") for t in texts]
-        cut = [
-            None if any(pair in t for pair in UNSAFE) else
-            t.replace(" ", CUT + " ").replace("\n", CUT + "\n").replace(".", CUT + ".").replace(",", CUT + ",").split(CUT)
-            for t in (t or "" for t in texts)
-        ]
-        pieces: set[str] = set()
-        for c in cut:
-            pieces.update(c or ())
+            return [self._whole(t) for t in texts.to_pylist()]
+        whole = pc.match_substring_regex(texts, UNSAFE).to_numpy(zero_copy_only=False)
+        cut = pc.if_else(pa.array(whole), pa.scalar("", pa.large_string()), texts)
+        for sign in " \n.,":
+            cut = pc.replace_substring(cut, sign, CUT + sign)
+        cut = pc.split_pattern(cut, CUT)
+        coded = cut.flatten().dictionary_encode()
+        pieces, which = coded.dictionary.to_pylist(), coded.indices.to_numpy()
         if len(self.ids) > KEPT_PIECES:
-            self._forget()
+            self.ids = {"": b""}
         if new := [p for p in pieces if p not in self.ids]:
             self._learn(new)
-        found = self.ids.__getitem__
-        out = []
-        for text, c in zip(texts, cut, strict=True):
-            try:
-                out.append(b"".join(map(found, c)))
-            except TypeError:  # not cut, or a piece that ends in a sign
-                out.append(self._careful(text or "", c))
+
+        # Each text's ids: those of its pieces, gathered in a row.
+        ids = [self.ids[p] for p in pieces]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        firsts, counts = np.cumsum(sizes) - sizes, sizes[which]
+        ends, edges = np.cumsum(counts), cut.offsets.to_numpy() - cut.offsets[0].as_py()
+        places = np.repeat(firsts[which] - (ends - counts), counts)
+        places += np.arange(len(places))
+        joined = np.frombuffer(b"".join(ids), "<u4")[places].tobytes()
+        bounds = (np.append(0, ends)[edges] * 4).tolist()
+        out = [joined[a:b] for a, b in zip(bounds, bounds[1:])]
+
+        # A piece that ends in a sign holds only if no cut follows the sign.
+        signed = np.fromiter((p != "" and p not in (".", ",") and not p[-1].isalnum() for p in pieces), bool, len(pieces))
+        with_signs = np.diff(np.append(0, np.cumsum(signed[which]))[edges]) > 0
+        for i in np.flatnonzero(whole | with_signs).tolist():
+            text = texts[i].as_py()
+            if whole[i] or SIGN_BEFORE_STOP.search(text):
+                out[i] = self._whole(text)
         return out
 
 

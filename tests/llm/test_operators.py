@@ -8,6 +8,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from sheetwise.llm import (
@@ -176,7 +177,7 @@ def test_token_encoder_equals_the_library():
     samples = [None, *("".join(rng.choice(parts) for _ in range(rng.randint(0, 12))) for _ in range(3000))]
     for path in (BYTE_TOKENIZER, WORD_TOKENIZER):
         encoder = tokens.Encoder(path)
-        for text, ids in zip(samples, encoder.encode(samples)):
+        for text, ids in zip(samples, encoder.encode(pa.array(samples, pa.string()))):
             assert np.frombuffer(ids, "<u4").tolist() == encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
