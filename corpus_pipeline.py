@@ -40,15 +40,9 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut byte strings of 100 and more that stand further ahead in the corpus.  Documents of
     which nothing is left go; ``n_chars``, where there is one, follows the text."""
-    spans = repeated_spans(spark, docs).checkpoint()
-    cut = cut_spans(docs.join(spans.select("doc_id"), "doc_id", "left_semi").select("doc_id", "text"), spans, as_text=True)
-    changed = cut.dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("__id"), F.col("kept").alias("__text"))
-    joined = docs.join(changed, F.col("doc_id") == F.col("__id"), "left")
-    new = F.when(F.col("__id").isNotNull(), F.col("__text")).otherwise(F.col("text"))
-    columns = [new.alias(c) if c == "text" else
-               F.when(F.col("__id").isNotNull(), F.length(new)).otherwise(F.col(c)).cast(docs.schema[c].dataType).alias(c) if c == "n_chars" else
-               F.col(c) for c in docs.columns]
-    return joined.filter(F.col("__id").isNull() | (F.trim(new) != "")).select(*columns)
+    cut = cut_spans(docs, repeated_spans(spark, docs)).filter(~F.col("cut") | (F.trim("text") != ""))
+    n_chars = F.when(F.col("cut"), F.length("text")).otherwise(F.col("n_chars")) if "n_chars" in docs.columns else None
+    return cut.select(*(n_chars.cast(docs.schema[c].dataType).alias(c) if c == "n_chars" else F.col(c) for c in docs.columns))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

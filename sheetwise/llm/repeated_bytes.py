@@ -16,6 +16,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from sheetwise.llm.suffix_array import common_prefixes, suffix_array
 from sheetwise.llm.text import mix
@@ -185,7 +186,7 @@ def _sorted_shards(parts: DataFrame, length: int) -> DataFrame:
     return parts.repartition("key").sortWithinPartitions("key").mapInArrow(run, f"doc_id {kind}, begin long, end long")
 
 
-def repeated_spans(spark: SparkSession, docs: DataFrame, length: int = 100) -> DataFrame:
+def repeated_spans(spark: SparkSession, docs: DataFrame, length: int = 100, packed: DataFrame | None = None) -> DataFrame:
     """``(doc_id, spans)``: the stretches of each text's UTF-8 bytes that are covered by
     strings of ``length`` bytes which also start earlier: in a document with a smaller id, or
     further ahead in the same one.  ``spans`` is a sorted array of ``begin`` and ``end`` that
@@ -193,9 +194,12 @@ def repeated_spans(spark: SparkSession, docs: DataFrame, length: int = 100) -> D
 
     ``doc_id`` names a text: rows that repeat an id must repeat its text, and do not count as
     copies of each other.  Null texts are empty.  Rows with a null id are not compared.  Of
-    many copies of a text only the first is searched."""
+    many copies of a text only the first is searched.  A caller that joins the result with
+    ``packed``, the ``pack_texts`` of all documents with an id, passes it on, so that Spark
+    shuffles the texts once for both."""
     checkpoint_root(spark)
     known = docs.filter(F.col("doc_id").isNotNull()).select("doc_id", "text")
+    packed = pack_texts(known) if packed is None else packed
     digests = known.select("doc_id", F.octet_length("text").alias("size"), F.sha2(F.col("text").cast("binary"), 256).alias("digest")).filter(
         F.col("size") >= length)
     first = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter(F.col("first") != F.col("last"))
@@ -207,7 +211,7 @@ def repeated_spans(spark: SparkSession, docs: DataFrame, length: int = 100) -> D
     same, place = Window.partitionBy("key"), F.struct("tag", "at")
     shared = table.withColumn("low", F.min(place).over(same)).withColumn("high", F.max(place).over(same)).filter(F.col("low") != F.col("high"))
     marks = shared.groupBy("doc_id").agg(F.collect_set(F.struct("key", "at")).alias("marks")).join(copies, "doc_id", "left_anti")
-    parts = _surroundings(pack_texts(known).join(marks, "doc_id"), length)
+    parts = _surroundings(packed.join(marks, "doc_id"), length)
     found = _sorted_shards(parts, length).unionByName(
         copies.select("doc_id", F.lit(0).cast("long").alias("begin"), F.col("size").cast("long").alias("end")))
 
@@ -219,36 +223,54 @@ def repeated_spans(spark: SparkSession, docs: DataFrame, length: int = 100) -> D
     return islands.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("begin", "end"))).alias("spans"))
 
 
-def cut_spans(docs: DataFrame, spans: DataFrame, as_text: bool = False) -> DataFrame:
-    """``(doc_id, kept)`` for every row of ``docs(doc_id, text)``: its bytes without its spans.
-    A span may begin or end within a character; ``as_text`` drops what is left of such."""
+def without_spans(text: bytes, spans: list[dict] | None) -> bytes:
+    """The text's bytes outside its spans."""
+    edges = [0, *(e for s in spans or () for e in (s["begin"], s["end"])), len(text)]
+    return b"".join([text[a:b] for a, b in zip(edges[::2], edges[1::2])])
+
+
+def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """``docs``, all columns and rows, with the spans cut out of ``text``, and ``cut``: whether
+    there were any.  What a cut leaves of a character goes too."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, cuts = batch.column("text").to_pylist(), batch.column("__spans").to_pylist()
+            left = [without_spans((t or "").encode(), c).decode("utf-8", "ignore") if c else t for t, c in zip(texts, cuts, strict=True)]
+            batch = batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(left, pa.string()))
+            yield batch.set_column(batch.num_columns - 1, "cut", pa.array([c is not None for c in cuts], pa.bool_()))
+
+    found = spans.select(F.col("doc_id").alias("__id"), F.col("spans").alias("__spans"))
+    joined = docs.join(found, F.col("doc_id") == F.col("__id"), "left").drop("__id")
+    return joined.mapInArrow(run, StructType([*docs.schema.fields, StructField("cut", BooleanType())]))
+
+
+def _describe(joined: DataFrame) -> DataFrame:
+    """Sizes and a digest of what the spans leave of each packed text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
-            for start in range(0, len(batch), 512):
-                some, kept = batch.slice(start, 512), []
-                for packed, cuts in zip(some.column("packed"), some.column("spans").to_pylist(), strict=True):
-                    text = unpack(packed.as_py())
-                    edges = [0, *(e for c in cuts or () for e in (c["begin"], c["end"])), len(text)]
-                    left = b"".join([text[a:b] for a, b in zip(edges[::2], edges[1::2])])
-                    kept.append(left.decode("utf-8", "ignore") if as_text else left)
-                yield pa.RecordBatch.from_arrays(
-                    [some.column("doc_id"), pa.array(kept, pa.string() if as_text else pa.binary())], ["doc_id", "kept"])
+            rows = []
+            for packed, spans in zip(batch.column("packed"), batch.column("spans").to_pylist(), strict=True):
+                text = unpack(packed.as_py())
+                left = without_spans(text, spans)
+                rows.append((len(text), len(text) - len(left), len(spans or ()), hashlib.sha256(left).hexdigest()))
+            n_bytes, n_removed, n_spans, digests = zip(*rows) if rows else ((),) * 4
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), *(pa.array(c, pa.int64()) for c in (n_bytes, n_removed, n_spans)), pa.array(digests, pa.string())],
+                ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return pack_texts(docs).join(spans, "doc_id", "left").select("doc_id", "packed", "spans").mapInArrow(
-        run, f"doc_id {kind}, kept {'string' if as_text else 'binary'}")
+    kind = joined.schema["doc_id"].dataType.simpleString()
+    return joined.select("doc_id", "packed", "spans").mapInArrow(
+        run, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
 def document_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without its repeats of 100 bytes and more."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    spans = repeated_spans(spark, docs).checkpoint()
-    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["begin"])
-    counts = spans.select("doc_id", F.size("spans").cast("long").alias("n_spans"), removed.alias("n_removed"))
-    digests = cut_spans(docs, spans).select("doc_id", F.octet_length("kept").cast("long").alias("left"), F.sha2("kept", 256).alias("kept_sha256"))
-    n_removed = F.coalesce("n_removed", F.lit(0))
-    return digests.join(counts, "doc_id", "left").select(
-        "doc_id", (F.col("left") + n_removed).alias("n_bytes"), n_removed.alias("n_removed"),
-        F.coalesce("n_spans", F.lit(0)).alias("n_spans"), "kept_sha256")
+    # The same filter as Spark derives for an inner join, so both joins share one shuffle.
+    packed = pack_texts(docs.filter(F.col("doc_id").isNotNull())).filter(F.col("doc_id").isNotNull())
+    spans = repeated_spans(spark, docs, packed=packed)
+    unnamed = pack_texts(docs.filter(F.col("doc_id").isNull())).withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
+    return _describe(packed.join(spans, "doc_id", "left").unionByName(unnamed))

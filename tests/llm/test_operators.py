@@ -110,9 +110,13 @@ def test_repeated_bytes_equal_every_window(spark, docs, texts, empty):
     spans = repeated_bytes.repeated_spans(spark, docs)
     expected = plain_spans(texts, 100)
     assert {r.doc_id: [tuple(s) for s in r.spans] for r in spans.collect()} == expected
-    for row in repeated_bytes.cut_spans(docs, spans).collect():
+    rows = repeated_bytes.cut_spans(docs, spans).collect()
+    assert len(rows) == docs.count()
+    for row in rows:
         data, cut = (texts[row.doc_id] or "").encode(), expected.get(row.doc_id, [])
-        assert bytes(row.kept) == bytes(b for k, b in enumerate(data) if not any(x <= k < y for x, y in cut))
+        left = bytes(b for k, b in enumerate(data) if not any(x <= k < y for x, y in cut))
+        assert repeated_bytes.without_spans(data, [{"begin": x, "end": y} for x, y in cut]) == left
+        assert (row.text, row.cut) == (left.decode("utf-8", "ignore") if cut else texts[row.doc_id], bool(cut))
     assert repeated_bytes.repeated_spans(spark, empty).count() == 0
 
 
