@@ -40,8 +40,8 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut byte strings of 100 and more that stand further ahead in the corpus.  Documents of
     which nothing is left go; ``n_chars``, where there is one, follows the text."""
-    cut = cut_spans(docs, repeated_spans(spark, docs)).filter(~F.col("cut") | (F.trim("text") != ""))
-    n_chars = F.when(F.col("cut"), F.length("text")).otherwise(F.col("n_chars")) if "n_chars" in docs.columns else None
+    cut = cut_spans(docs, repeated_spans(spark, docs)).filter(~F.col("__cut") | (F.trim("text") != ""))
+    n_chars = F.when(F.col("__cut"), F.length("text")).otherwise(F.col("n_chars")) if "n_chars" in docs.columns else None
     return cut.select(*(n_chars.cast(docs.schema[c].dataType).alias(c) if c == "n_chars" else F.col(c) for c in docs.columns))
 
 

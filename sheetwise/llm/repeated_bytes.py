@@ -230,7 +230,7 @@ def without_spans(text: bytes, spans: list[dict] | None) -> bytes:
 
 
 def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """``docs``, all columns and rows, with the spans cut out of ``text``, and ``cut``: whether
+    """``docs``, all columns and rows, with the spans cut out of ``text``, and ``__cut``: whether
     there were any.  What a cut leaves of a character goes too."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -238,11 +238,11 @@ def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
             texts, cuts = batch.column("text").to_pylist(), batch.column("__spans").to_pylist()
             left = [without_spans((t or "").encode(), c).decode("utf-8", "ignore") if c else t for t, c in zip(texts, cuts, strict=True)]
             batch = batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(left, pa.string()))
-            yield batch.set_column(batch.num_columns - 1, "cut", pa.array([c is not None for c in cuts], pa.bool_()))
+            yield batch.set_column(batch.num_columns - 1, "__cut", pa.array([c is not None for c in cuts], pa.bool_()))
 
     found = spans.select(F.col("doc_id").alias("__id"), F.col("spans").alias("__spans"))
     joined = docs.join(found, F.col("doc_id") == F.col("__id"), "left").drop("__id")
-    return joined.mapInArrow(run, StructType([*docs.schema.fields, StructField("cut", BooleanType())]))
+    return joined.mapInArrow(run, StructType([*docs.schema.fields, StructField("__cut", BooleanType())]))
 
 
 def _describe(joined: DataFrame) -> DataFrame:

@@ -116,7 +116,7 @@ def test_repeated_bytes_equal_every_window(spark, docs, texts, empty):
         data, cut = (texts[row.doc_id] or "").encode(), expected.get(row.doc_id, [])
         left = bytes(b for k, b in enumerate(data) if not any(x <= k < y for x, y in cut))
         assert repeated_bytes.without_spans(data, [{"begin": x, "end": y} for x, y in cut]) == left
-        assert (row.text, row.cut) == (left.decode("utf-8", "ignore") if cut else texts[row.doc_id], bool(cut))
+        assert (row.text, row["__cut"]) == (left.decode("utf-8", "ignore") if cut else texts[row.doc_id], bool(cut))
     assert repeated_bytes.repeated_spans(spark, empty).count() == 0
 
 
