@@ -1,12 +1,11 @@
 """Passages that documents share, nearly or exactly, wherever they stand in the text.
 
-A copied passage is often pasted into the middle of a line, so the paragraphs compared here
-are sentences: they are cut by the text itself, and a pasted passage keeps all but its first
-and last.  A run of repeated sentences makes a repeated passage."""
+Two searches complete each other.  Runs of words that occur again exactly are found to their
+true ends, whatever the text's punctuation.  Sentences and lines that occur again with small
+changes are found by their similarity.  What both cover without a break makes a passage."""
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,39 +14,60 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sheetwise.llm.repeated_bytes import pack_texts
+from sheetwise.llm.repeated_bytes import slide, pack_texts
 from sheetwise.llm.similarity import similar_groups
 from sheetwise.llm.text import LOWER, mix, window_hashes, word_hashes
 from sheetwise.session import checkpoint_root
 from sheetwise.sources.tables import read_table
 
-WORD = re.compile(rb"[^\x20\x09-\x0D]+")
-STOPS = frozenset(b".!?")
+SPACES = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+STOPS = np.isin(np.arange(256), list(b".!?"))
 #: Single-value bands.  Unrelated sentences hardly ever share a run of five words, so one
 #: value is enough to tell them apart, and two sentences at a similarity of 0.8 miss each
 #: other in all four bands with a chance of 0.2**4, or one in 600.
 BANDS = 4
-
-
-def sentences(words: list[bytes], shingle: int) -> tuple[np.ndarray, np.ndarray]:
-    """First word, and the word after the last, of each sentence of ``shingle`` words or more."""
-    stops = np.fromiter((w[-1] in STOPS for w in words), bool, len(words))
-    ends = np.flatnonzero(stops) + 1
-    if len(words) and (not len(ends) or ends[-1] != len(words)):
-        ends = np.append(ends, len(words))
-    starts = np.append(0, ends[:-1]) if len(ends) else ends
-    long = ends - starts >= shingle
-    return starts[long], ends[long]
-
-
-def _band_keys(text: bytes | None, shingle: int) -> tuple[np.ndarray, np.ndarray]:
+#: Words that an anchor's hash covers.
+ANCHOR = 8
+
+
+def word_places(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """First byte, and the byte after the last, of each word."""
+    edges = np.flatnonzero(np.diff(SPACES[np.frombuffer(text, np.uint8)], prepend=True, append=True))
+    return edges[::2], edges[1::2]
+
+
+def _pieces(ends: np.ndarray, least: int) -> list[tuple[int, int]]:
+    """Stretches between neighbouring ``ends``; those under ``least`` words join what follows
+    them, up to the next longer one."""
+    found, begin, last = [], 0, 0
+    for end in ends.tolist():
+        if end - last >= least:
+            begin = last
+        if end - begin >= least:
+            found.append((begin, end))
+            begin = end
+        last = end
+    return found
+
+
+def sentences(text: bytes, shingle: int) -> tuple[np.ndarray, np.ndarray]:
+    """First word, and the word after the last, of each sentence, and of each line's share of
+    a sentence that goes over several lines.  None has fewer than ``shingle`` words."""
+    begins, ends = word_places(text)
+    data = np.frombuffer(text, np.uint8)
+    stops = np.append(np.flatnonzero(STOPS[data[ends - 1]]) + 1, len(ends))
+    lines = np.searchsorted(begins, np.flatnonzero(data == 10))
+    found = {*_pieces(np.unique(stops), shingle), *_pieces(np.unique(np.append(stops, lines)), shingle)}
+    return tuple(np.array(sorted(found), np.int64).reshape(-1, 2).T)
+
+
+def _band_keys(text: bytes, hashes: np.ndarray, shingle: int) -> tuple[np.ndarray, np.ndarray]:
     """Band keys of the text's sentences, and each key's sentence.  A set of fewer than five
     shingles is similar to equal ones only, so one band serves it."""
-    words = (text or b"").translate(LOWER).split()
-    starts, ends = sentences(words, shingle)
+    starts, ends = sentences(text, shingle)
     if not len(starts):
         return np.empty(0, np.uint64), starts
-    hashes = np.append(window_hashes(word_hashes(words), shingle), ~np.uint64(0))
+    hashes = np.append(window_hashes(hashes, shingle), ~np.uint64(0))
     cuts = np.column_stack([starts, ends - shingle + 1]).ravel()
     keys, owners = [], []
     for band in range(BANDS):
@@ -58,71 +78,150 @@ def _band_keys(text: bytes | None, shingle: int) -> tuple[np.ndarray, np.ndarray
     return np.concatenate(keys), np.concatenate(owners)
 
 
-def _keyed_sentences(docs: DataFrame, shingle: int) -> DataFrame:
+def _runs(hashes: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the ``size`` words from each place in ``at``."""
+    out = np.zeros(len(at), np.uint64)
+    for i in range(size):
+        out = out * np.uint64(0x9E3779B97F4A7C15) + hashes[at + i]
+    return mix(out)
+
+
+def _anchors(hashes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places of anchors, their hashes, and a hash of all words that a run of ``length`` words
+    around each can hold.  Equal runs of ``length`` words have an anchor at the same place."""
+    if len(hashes) < length:
+        return np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.uint64)
+    size = min(ANCHOR, length)
+    own, side = window_hashes(hashes, size), np.zeros(length - size, np.uint64)
+    lowest = np.concatenate([side, slide(own, length - size + 1, np.minimum), side])
+    at = np.flatnonzero(slide(lowest, length - size + 1, np.maximum) == own)
+    # Never 0, which stands for sentences.
+    return at, own[at], _runs(np.concatenate([side, hashes, side]), at, 2 * length - size) | np.uint64(1)
+
+
+def _marks(docs: DataFrame, shingle: int, length: int) -> DataFrame:
+    """``(key, around, doc_id, number)``: band keys of sentences, with 0 for ``around``, and
+    anchors with their surroundings and first word."""
+
+    def keyed(text: bytes | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        text = text or b""
+        hashes = word_hashes(text.translate(LOWER).split())
+        keys, owners = _band_keys(text, hashes, shingle)
+        at, own, around = _anchors(hashes, length)
+        return np.append(keys, own), np.append(np.zeros_like(keys), around), np.append(owners, at)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), 512):
                 some = batch.slice(start, 512)
-                found = [_band_keys(t.as_py(), shingle) for t in some.column("text")]
-                rows = np.repeat(np.arange(len(some)), [len(k) for k, _ in found])
+                found = [keyed(t.as_py()) for t in some.column("text")]
+                rows = np.repeat(np.arange(len(some)), [len(k) for k, _, _ in found])
+                keys, around, numbers = (np.concatenate(c) for c in zip(*found))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate([k for k, _ in found]).view(np.int64)), some.column("doc_id").take(pa.array(rows)),
-                     pa.array(np.concatenate([o for _, o in found]).astype(np.int32))], ["key", "doc_id", "number"])
-
-    return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(run, "key long, doc_id long, number int")
-
-
-def _sentence_texts(marked: DataFrame, shingle: int) -> DataFrame:
-    """``(doc_id, number, begin, end, n_words, text)`` of the sentences in ``numbers``."""
+                    [pa.array(keys.view(np.int64)), pa.array(around.view(np.int64)), some.column("doc_id").take(pa.array(rows)),
+                     pa.array(numbers.astype(np.int32))], ["key", "around", "doc_id", "number"])
+
+    return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(
+        run, "key long, around long, doc_id long, number int")
+
+
+def _read_marked(marked: DataFrame, shingle: int, length: int) -> DataFrame:
+    """Stretches of the marked texts, from ``word`` up to ``word_end`` and as bytes: sentences
+    have a ``text``, runs of ``length`` words still to be compared a ``run``, and known repeats
+    a ``first_doc_id``."""
+    columns = ["doc_id", "word", "word_end", "begin", "end", "text", "run", "first_doc_id"]
+    kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64()]
+
+    def stretches(text: bytes, row: dict) -> Iterator[tuple]:
+        if row["numbers"]:
+            starts, ends = sentences(text, shingle)
+            yield from ((int(starts[n]), int(ends[n]), True, None, None) for n in row["numbers"])
+        if row["anchors"]:
+            hashes, size = word_hashes(text.translate(LOWER).split()), min(ANCHOR, length)
+            at = np.unique(np.add.outer(np.array(row["anchors"]), np.arange(size - length, 1)))
+            at = at[(at >= 0) & (at + length <= len(hashes))]
+            yield from ((a, a + length, False, r, None) for a, r in zip(at.tolist(), _runs(hashes, at, length).view(np.int64).tolist()))
+        begin = end = first = None
+        for repeat in sorted(row["repeats"], key=lambda r: r["at"]):
+            if end is None or repeat["at"] - length > end:
+                if end is not None:
+                    yield begin, end, False, None, first
+                begin, first = repeat["at"], repeat["first"]
+            end = repeat["at"]
+        if end is not None:
+            yield begin, end, False, None, first
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
-            for start in range(0, len(batch), 256):
+            for start in range(0, len(batch), 64):
                 rows = []
-                for row in batch.slice(start, 256).to_pylist():
+                for row in batch.slice(start, 64).to_pylist():
                     text = unpack(row["packed"])
-                    places = [m.span() for m in WORD.finditer(text)]
-                    starts, ends = sentences([text[a:b] for a, b in places], shingle)
-                    for n in row["numbers"]:
-                        begin, end = places[starts[n]][0], places[ends[n] - 1][1]
-                        rows.append({"doc_id": row["doc_id"], "number": n, "begin": begin, "end": end,
-                                     "n_words": int(ends[n] - starts[n]), "text": text[begin:end]})
+                    begins, ends = word_places(text)
+                    size = min(ANCHOR, length)
+                    for word, word_end, is_sentence, key, first in stretches(text, row):
+                        if first is not None:  # from the first anchor's surroundings to the last one's
+                            word, word_end = max(0, word + size - length), min(len(begins), word_end + length)
+                        begin, end = int(begins[word]), int(ends[word_end - 1])
+                        rows.append((row["doc_id"], word, word_end, begin, end, text[begin:end] if is_sentence else None, key, first))
                 if rows:
-                    yield pa.RecordBatch.from_pylist(rows, pa.schema([
-                        ("doc_id", pa.int64()), ("number", pa.int32()), ("begin", pa.int64()), ("end", pa.int64()),
-                        ("n_words", pa.int64()), ("text", pa.binary())]))
+                    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], columns)
 
-    return marked.select("doc_id", "packed", "numbers").mapInArrow(
-        run, "doc_id long, number int, begin long, end long, n_words long, text binary")
+    return marked.select("packed", "doc_id", "numbers", "anchors", "repeats").mapInArrow(
+        run, "doc_id long, word int, word_end int, begin long, end long, text binary, run long, first_doc_id long")
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, shingle: int = 5, percent: int = 80, min_words: int = 25) -> DataFrame:
     """``(doc_id, begin, end, n_words, n_sentences, first_doc_id)``: passages of ``docs(doc_id,
-    text)`` to remove, as bytes from ``begin`` up to ``end``, because each sentence repeats one
-    that stands further ahead: in a document with a smaller id, or earlier in the same one.
-
-    Sentences are alike when their sets of ``shingle``-word runs, ASCII letters lower-cased,
-    have a Jaccard similarity of ``percent`` per cent, directly or over others.  Repeated
-    sentences that follow one another, shorter ones between them aside, form a passage, which
-    counts from ``min_words`` words.  ``first_doc_id`` holds the original of its first
-    sentence.  Documents without such a passage have no row; null and empty texts and rows
-    with a null id have none.  ``doc_id`` is a whole number that names a text."""
+    text)`` to remove, as bytes from ``begin`` up to ``end``, because they repeat what stands
+    further ahead: in a document with a smaller id, or earlier in the same one.
+
+    Every run of ``min_words`` words that occurs further ahead is part of a passage, wherever
+    it begins; ASCII letters are lower-cased, and white space only parts words.  So is every
+    sentence or line whose set of ``shingle``-word runs has a Jaccard similarity of ``percent``
+    per cent with one further ahead, directly or over others.  What touches or overlaps, or
+    has only a sentence of fewer than ``shingle`` words between two similar ones, forms one
+    passage, which counts from ``min_words`` words.  ``n_sentences`` counts its similar
+    sentences and lines; ``first_doc_id`` holds the original of its beginning.  Documents
+    without such a passage have no row; null and empty texts and rows with a null id have
+    none.  ``doc_id`` is a whole number that names a text."""
     checkpoint_root(spark)
     known = docs.filter(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    keyed = _keyed_sentences(known, shingle)
+    marks = _marks(known, shingle, min_words)
     place = F.struct("doc_id", "number")
-    shared = keyed.groupBy("key").agg(F.min(place).alias("low"), F.max(place).alias("high")).filter(F.col("low") != F.col("high")).select("key")
-    numbers = keyed.join(shared, "key").groupBy("doc_id").agg(F.collect_set("number").alias("numbers"))
-    found = _sentence_texts(pack_texts(known).join(numbers, "doc_id"), shingle).withColumn(
-        "id", F.format_string("%020d %010d", "doc_id", "number")).checkpoint()
-    groups = similar_groups(spark, found, shingle, percent, bands=10, rows=3)
-    repeats = found.drop("text").join(groups.filter(F.col("id") != F.col("component")).select("id", "component").distinct(), "id")
-    run = F.col("number") - F.row_number().over(Window.partitionBy("doc_id").orderBy("number"))
-    return repeats.withColumn("run", run).groupBy("doc_id", "run").agg(
-        F.min("begin").alias("begin"), F.max("end").alias("end"), F.sum("n_words").alias("n_words"), F.count("*").alias("n_sentences"),
-        F.split(F.min_by("component", "number"), " ")[0].cast("long").alias("first_doc_id"),
-    ).filter(F.col("n_words") >= min_words).drop("run")
+    # Anchors with equal surroundings repeat the first of them as a whole; only the first ones
+    # are still to be compared with each other.
+    alike = marks.groupBy("key", "around").agg(F.min(place).alias("low"), F.max(place).alias("high"))
+    shared = alike.join(alike.groupBy("key").agg(F.count("*").alias("kinds")), "key").filter(
+        (F.col("low") != F.col("high")) | (F.col("kinds") > 1) & (F.col("around") != 0))
+    again = place > F.col("low")
+    sentence = F.col("around") == 0
+    marked = marks.join(shared, ["key", "around"]).groupBy("doc_id").agg(
+        F.collect_set(F.when(sentence, F.col("number"))).alias("numbers"),
+        F.collect_set(F.when(~sentence & ~again & (F.col("kinds") > 1), F.col("number"))).alias("anchors"),
+        F.collect_set(F.when(~sentence & again, F.struct(F.col("number").alias("at"), F.col("low.doc_id").alias("first")))).alias("repeats"))
+    found = _read_marked(pack_texts(known).join(marked, "doc_id"), shingle, min_words).checkpoint()
+
+    parts = found.filter(F.col("text").isNotNull()).withColumn("id", F.format_string("%020d %010d %010d", "doc_id", "word", "word_end"))
+    groups = similar_groups(spark, parts, shingle, percent, bands=10, rows=3)
+    stretch = ["doc_id", "word", "word_end", "begin", "end"]
+    similar = parts.select("id", *stretch).join(groups.filter(F.col("id") != F.col("component")).select("id", "component").distinct(), "id").select(
+        *stretch, F.split("component", " ")[0].cast("long").alias("first_doc_id"), F.lit(1).alias("sentence")).distinct()
+    runs, at = found.filter(F.col("run").isNotNull()).select("run", *stretch), F.struct("doc_id", "word")
+    first = runs.groupBy("run").agg(F.min(at).alias("low"), F.max(at).alias("high")).filter(F.col("low") != F.col("high"))
+    exact = runs.join(first, "run").filter(at > F.col("low")).select(*stretch, F.col("low.doc_id").alias("first_doc_id")).unionByName(
+        found.filter(F.col("first_doc_id").isNotNull()).select(*stretch, "first_doc_id")).withColumn("sentence", F.lit(0))
+
+    ahead = Window.partitionBy("doc_id").orderBy("word", "word_end", "sentence")
+    before = ahead.rowsBetween(Window.unboundedPreceding, -1)
+    touches = (F.col("word") <= F.max("word_end").over(before)) | (F.col("sentence") == 1) & (
+        F.col("word") < F.max(F.when(F.col("sentence") == 1, F.col("word_end"))).over(before) + shingle)
+    return similar.unionByName(exact).withColumn("new", (~F.coalesce(touches, F.lit(False))).cast("int")).withColumn(
+        "passage", F.sum("new").over(ahead)).groupBy("doc_id", "passage").agg(
+        F.min("begin").alias("begin"), F.max("end").alias("end"), (F.max("word_end") - F.min("word")).cast("long").alias("n_words"),
+        F.sum("sentence").alias("n_sentences"), F.min_by("first_doc_id", F.struct("word", "word_end")).alias("first_doc_id"),
+    ).filter(F.col("n_words") >= min_words).drop("passage")
 
 
 def repeated_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:

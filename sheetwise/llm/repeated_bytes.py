@@ -28,7 +28,7 @@ ANCHOR = 24
 BLOCK = 1_000_000
 
 
-def _slide(values: np.ndarray, width: int, pick) -> np.ndarray:
+def slide(values: np.ndarray, width: int, pick) -> np.ndarray:
     """``pick`` (minimum or maximum) over every ``width`` neighbouring values."""
     reach = 1
     while 2 * reach <= width:
@@ -50,8 +50,8 @@ def anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
     n = len(text) - ANCHOR + 1
     hashes = mix(hashes[:n] * np.uint64(pow(base, 8, 2**64)) + eight[16:16 + n])
     width = length - ANCHOR + 1
-    lowest = np.concatenate([np.zeros(width - 1, np.uint64), _slide(hashes, width, np.minimum), np.zeros(width - 1, np.uint64)])
-    at = np.flatnonzero(_slide(lowest, width, np.maximum) == hashes)
+    lowest = np.concatenate([np.zeros(width - 1, np.uint64), slide(hashes, width, np.minimum), np.zeros(width - 1, np.uint64)])
+    at = np.flatnonzero(slide(lowest, width, np.maximum) == hashes)
     return at, hashes[at]
 
 

@@ -135,11 +135,37 @@ def test_suffix_arrays_and_common_prefixes():
 
 def test_passages_pasted_into_other_texts_are_found(spark, docs, empty):
     got = {r.doc_id: r for r in paragraphs.repeated_passages(spark, docs).collect()}
-    assert {2, 4, 11} <= got.keys() <= {2, 3, 4, 11, 2**60}
+    assert got.keys() == {2, 3, 4, 9, 11, 2**60}
     assert got[11].first_doc_id == 10 and got[11].n_words >= 50
     assert paragraphs.repeated_passages(spark, empty).count() == 0
 
 
+def test_passages_cover_every_repeated_run_of_words(spark):
+    """Runs pasted at any word, in text with few, many or no full stops, against every window."""
+    texts = {}
+    for kind, (stop, line) in enumerate([(10, 0), (0, 0), (3, 0), (0, 4), (60, 7)]):
+        def words(seed: int, n: int) -> list[str]:
+            return [w.strip(".") + "." * (stop > 0 and i % stop == stop - 1) for i, w in enumerate(prose(10_000 * kind + seed, n))]
+
+        for i, n in enumerate([25, 26, 51, 169, 24]):
+            for copy in range(2):
+                i_copy = 10 * i + copy
+                both = words(1000 + i_copy, 33 + copy) + words(700 + i, n + 7)[7:] + words(2000 + i_copy, 41)
+                texts[100 * kind + i_copy] = "".join(w + ("\n" if line and k % line == 0 else " ") for k, w in enumerate(both))
+    seen, expected, got = set(), set(), set()
+    for i, text in sorted(texts.items()):
+        split = text.split()
+        for at in range(len(split) - 24):
+            window = tuple(split[at:at + 25])
+            expected |= {(i, at + k) for k in range(25)} if window in seen else set()
+            seen.add(window)
+    for r in paragraphs.repeated_passages(spark, spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect():
+        first = len(texts[r.doc_id][:r.begin].split())
+        assert r.n_words == len(texts[r.doc_id][r.begin:r.end].split()) >= 25 and r.first_doc_id == r.doc_id - 1
+        got |= {(r.doc_id, first + k) for k in range(r.n_words)}
+    assert got == expected
+
+
 def test_leaks_are_found_and_shared_fragments_are_not(spark, docs, texts):
     item = prose(2, 70)[10:50]
     reworded = item[:]
