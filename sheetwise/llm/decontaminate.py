@@ -2,8 +2,9 @@
 
 Benchmark items become TF-IDF vectors; a randomised singular value decomposition, summed over
 tasks, gives their latent space.  Every passage of the corpus is placed there and compared
-with all items by cosine.  What comes near is then read closely: how much of the item stands
-there in order (longest common subsequence), and whether its telling words do."""
+with all items by cosine.  What comes near, or shares a run of words with an item, is then
+read closely: how much of the item stands there in order (longest common subsequence), and
+whether its telling words do."""
 
 from __future__ import annotations
 
@@ -14,15 +15,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetwise.llm.text import LOWER, word_hashes
+from sheetwise.llm.text import LOWER, window_hashes, word_hashes
 from sheetwise.sources.tables import read_table
 
 #: Items searched for in one reading of the corpus; it bounds what tasks receive.
 ITEMS_AT_ONCE = 1000
 #: Words in a corpus passage, and between the beginnings of two.
 PASSAGE, STEP = 48, 12
-#: Words in more than this share of all documents say nothing about a text's subject.
-COMMON = 0.1
+#: Words in a run that makes a passage worth reading closely, however common they are.
+RUN = 5
 #: The share of an item's length in the latent space that a passage must reach along it.
 COVERED = 0.35
 #: How many of an item's rarest words must answer for it.
@@ -96,7 +97,8 @@ def _search(docs: DataFrame, items: DataFrame, n_docs: int, rank: int, min_cosin
     known = [(r["item_id"], _words(r["text"])) for r in items.collect()]
     vocabulary = np.unique(np.concatenate([w for _, w in known] + [np.zeros(1, np.uint64)]))
     frequency = document_frequencies(docs, vocabulary)
-    weights = np.where(frequency > COMMON * n_docs, 0, np.log((1 + n_docs) / (1 + frequency)) + 1e-3).astype(np.float32)
+    # Never zero: a leak in many documents makes its own words common.
+    weights = (np.log((1 + n_docs) / (1 + frequency)) + 1).astype(np.float32)
     space = latent_space(items, vocabulary, weights, min(rank, len(vocabulary)))
     placed = weights[:, None] * space
     numbers = [_lookup(vocabulary, w)[1] for _, w in known]
@@ -104,14 +106,28 @@ def _search(docs: DataFrame, items: DataFrame, n_docs: int, rank: int, min_cosin
     lengths = np.maximum(np.linalg.norm(targets, axis=1), 1e-9)
     targets /= lengths[:, None]
     telling = [vocabulary[(u := np.unique(n))[np.argsort(-weights[u], kind="stable")][:TELLING]] for n in numbers]
-    heavy = weights > 0
+    runs = [np.unique(window_hashes(w, RUN)) if len(w) >= RUN else w[:0] for _, w in known]
+    run_items = np.repeat(np.arange(len(known)), [len(r) for r in runs])
+    by_hash = np.argsort(np.concatenate(runs), kind="stable")
+    runs, run_items = np.concatenate(runs)[by_hash], run_items[by_hash]
+
+    def shared_runs(words: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Passages that share a run of words with an item, as first word and item number."""
+        begins = at[:-RUN + 1][at[RUN - 1:] - at[:-RUN + 1] == RUN - 1]
+        if not len(begins):
+            return np.empty((0, 2), np.int64)
+        own = window_hashes(words, RUN)[begins]
+        low, high = np.searchsorted(runs, own), np.searchsorted(runs, own, "right")
+        n = high - low
+        place = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(low, n)
+        return np.column_stack([np.repeat(begins // STEP * STEP, n), run_items[place]])
 
     def candidates(words: np.ndarray) -> np.ndarray:
         """Passages and items that come near each other, as first word and item number."""
         at, number = _lookup(vocabulary, words)
-        at, number = at[heavy[number]], number[heavy[number]]
         if not len(at):
             return np.empty((0, 2), np.int64)
+        alike = shared_runs(words, at)
         starts = np.arange(0, max(1, len(words) - PASSAGE + STEP), STEP)
         low, high = np.searchsorted(at, starts), np.searchsorted(at, starts + PASSAGE)
         filled = high > low
@@ -122,7 +138,7 @@ def _search(docs: DataFrame, items: DataFrame, n_docs: int, rank: int, min_cosin
         filled = size >= COVERED * lengths.min()
         starts, passages, size = starts[filled], passages[filled], size[filled]
         found = np.argwhere(passages @ targets.T >= np.maximum(min_cosine * size[:, None], COVERED * lengths))
-        return np.column_stack([starts[found[:, 0]], found[:, 1]])
+        return np.unique(np.concatenate([alike, np.column_stack([starts[found[:, 0]], found[:, 1]])]), axis=0)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -159,12 +175,12 @@ def leaked_items(
     and each of ``items(item_id, text)`` that it gives away.
 
     A passage is a candidate from ``min_cosine`` in the latent space, if it is not much
-    shorter there than the item.  A leak holds
+    shorter there than the item, or if it shares a run of words with it.  A leak holds
     ``min_common`` of the item's words in order, and ``min_telling`` of its rarest words.  The
     benchmark is the query set: it is searched for in blocks of bounded size, each in a
     reading of the whole corpus, without a shuffle of texts.  Word counts cover all documents.
-    Null and empty texts match nothing, nor do items made of common words only; repeated rows
-    give repeated answers; an empty benchmark gives an empty result."""
+    Null and empty texts match nothing; repeated rows give repeated answers; an empty
+    benchmark gives an empty result."""
     n_docs, numbered = docs.count(), items.select("item_id", "text").filter(F.length(F.trim("text")) > 0)
     blocks = -(-numbered.count() // ITEMS_AT_ONCE)
     found = None

@@ -173,13 +173,21 @@ def test_leaks_are_found_and_shared_fragments_are_not(spark, docs, texts):
     items = spark.createDataFrame(
         [(1, " ".join(item)), (2, " ".join(reworded)), (3, " ".join(item[:6] + prose(9, 30))), (4, None), (5, ""), (6, " ".join(prose(10, 40)))],
         "item_id long, text string")
-    # Enough other documents that the item's words are rare.
     more = docs.select("doc_id", "text").unionByName(spark.createDataFrame([(100 + i, " ".join(prose(50 + i, 60))) for i in range(40)], "doc_id long, text string"))
     got = {(r.doc_id, r.item_id) for r in decontaminate.leaked_items(spark, more, items).collect()}
     assert got == {(10, 1), (10, 2), (11, 1), (11, 2)}
     assert decontaminate.leaked_items(spark, more, items.limit(0)).count() == 0
 
 
+def test_leaks_in_a_third_of_all_documents_and_in_two_documents_are_found(spark):
+    item = prose(20, 40)
+    rows = [(i, " ".join(prose(3000 + i, 50) + item * (i % 3 == 0) + prose(4000 + i, 50))) for i in range(60)]
+    items = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(prose(21, 40)))], "item_id long, text string")
+    for some in (rows, rows[:2]):
+        found = decontaminate.leaked_items(spark, spark.createDataFrame(some, "doc_id long, text string"), items).collect()
+        assert {(r.doc_id, r.item_id) for r in found} == {(i, 1) for i, _ in some if i % 3 == 0}
+
+
 def test_common_subsequence_counts_words_in_order():
     assert decontaminate.common_subsequence(np.array([1, 2, 3, 2, 5]), np.array([9, 2, 1, 3, 9, 5, 2])) == 3
 
