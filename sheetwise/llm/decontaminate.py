@@ -26,7 +26,7 @@ PASSAGE, STEP = 48, 12
 RUN = 5
 #: The share of an item's length in the latent space that a passage must reach along it.
 COVERED = 0.35
-#: How many of an item's rarest words must answer for it.
+#: How many of an item's rarest words must answer for it: a fifth, and so many at least.
 TELLING = 8
 
 
@@ -42,6 +42,12 @@ def _lookup(vocabulary: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.n
     return at, number[at]
 
 
+def _parts(words: np.ndarray) -> list[np.ndarray]:
+    """An item's words in overlapping parts no longer than a corpus passage."""
+    last = max(0, len(words) - PASSAGE)
+    return [words[at:at + PASSAGE] for at in [*range(0, last, PASSAGE // 2), last]]
+
+
 def document_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
     """In how many of the documents each word of the vocabulary occurs; each task counts
     before anything is shuffled."""
@@ -62,7 +68,7 @@ def document_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
 
 
 def latent_space(items: DataFrame, vocabulary: np.ndarray, weights: np.ndarray, rank: int, rounds: int = 2) -> np.ndarray:
-    """Main directions of the items' TF-IDF vectors, one column each, by randomised subspace
+    """Main directions of the TF-IDF vectors of the items' parts, one column each, by randomised subspace
     iteration: each task sends one sum over its items, of vocabulary times rank numbers."""
     directions = np.random.default_rng(7).standard_normal((len(vocabulary), rank)).astype(np.float32)
     for _ in range(rounds):
@@ -70,9 +76,9 @@ def latent_space(items: DataFrame, vocabulary: np.ndarray, weights: np.ndarray,
             total = np.zeros_like(directions)
             for batch in batches:
                 for text in batch.column("text").to_pylist():
-                    number = _lookup(vocabulary, _words(text))[1]
-                    pull = weights[number] @ directions[number]
-                    np.add.at(total, number, weights[number][:, None] * pull)
+                    for number in _parts(_lookup(vocabulary, _words(text))[1]):
+                        pull = weights[number] @ directions[number]
+                        np.add.at(total, number, weights[number][:, None] * pull)
             yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["total"])
 
         sums = items.select("text").coalesce(4).mapInArrow(run, "total binary").toLocalIterator()
@@ -102,10 +108,12 @@ def _search(docs: DataFrame, items: DataFrame, n_docs: int, rank: int, min_cosin
     space = latent_space(items, vocabulary, weights, min(rank, len(vocabulary)))
     placed = weights[:, None] * space
     numbers = [_lookup(vocabulary, w)[1] for _, w in known]
-    targets = np.stack([placed[n].sum(axis=0) for n in numbers])
+    parts = [_parts(n) for n in numbers]
+    owner = np.repeat(np.arange(len(known)), [len(p) for p in parts])
+    targets = np.stack([placed[n].sum(axis=0) for of in parts for n in of])
     lengths = np.maximum(np.linalg.norm(targets, axis=1), 1e-9)
     targets /= lengths[:, None]
-    telling = [vocabulary[(u := np.unique(n))[np.argsort(-weights[u], kind="stable")][:TELLING]] for n in numbers]
+    telling = [vocabulary[(u := np.unique(n))[np.argsort(-weights[u], kind="stable")][:max(TELLING, len(u) // 5)]] for n in numbers]
     runs = [np.unique(window_hashes(w, RUN)) if len(w) >= RUN else w[:0] for _, w in known]
     run_items = np.repeat(np.arange(len(known)), [len(r) for r in runs])
     by_hash = np.argsort(np.concatenate(runs), kind="stable")
@@ -138,7 +146,7 @@ def _search(docs: DataFrame, items: DataFrame, n_docs: int, rank: int, min_cosin
         filled = size >= COVERED * lengths.min()
         starts, passages, size = starts[filled], passages[filled], size[filled]
         found = np.argwhere(passages @ targets.T >= np.maximum(min_cosine * size[:, None], COVERED * lengths))
-        return np.unique(np.concatenate([alike, np.column_stack([starts[found[:, 0]], found[:, 1]])]), axis=0)
+        return np.unique(np.concatenate([alike, np.column_stack([starts[found[:, 0]], owner[found[:, 1]]])]), axis=0)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -174,8 +182,8 @@ def leaked_items(
     """``(doc_id, item_id, near_word, common_share, answer_share)``: one row for each document
     and each of ``items(item_id, text)`` that it gives away.
 
-    A passage is a candidate from ``min_cosine`` in the latent space, if it is not much
-    shorter there than the item, or if it shares a run of words with it.  A leak holds
+    A passage is a candidate from ``min_cosine`` in the latent space to a part of the item, if
+    it is not much shorter there, or if it shares a run of words with the item.  A leak holds
     ``min_common`` of the item's words in order, and ``min_telling`` of its rarest words.  The
     benchmark is the query set: it is searched for in blocks of bounded size, each in a
     reading of the whole corpus, without a shuffle of texts.  Word counts cover all documents.

@@ -188,6 +188,18 @@ def test_leaks_in_a_third_of_all_documents_and_in_two_documents_are_found(spark)
         assert {(r.doc_id, r.item_id) for r in found} == {(i, 1) for i, _ in some if i % 3 == 0}
 
 
+def test_long_items_are_found_word_for_word_and_reworded(spark):
+    item = prose(30, 300)
+    edited = ["other" if i % 25 == 0 else w for i, w in enumerate(item)]
+    reworded = ["other" if i % 4 == 0 else w for i, w in enumerate(item)]
+    texts = [item, edited, reworded, item[::4], item[::4], item[:100]]
+    rows = [(i, " ".join(prose(5000 + i, 50) + t + prose(6000 + i, 50))) for i, t in enumerate(texts)]
+    for some, leaks in ((rows, {0, 1, 2}), (rows[1:2], {1})):
+        found = decontaminate.leaked_items(spark, spark.createDataFrame(some, "doc_id long, text string"), spark.createDataFrame(
+            [(1, " ".join(item))], "item_id long, text string")).collect()
+        assert {r.doc_id for r in found} == leaks
+
+
 def test_common_subsequence_counts_words_in_order():
     assert decontaminate.common_subsequence(np.array([1, 2, 3, 2, 5]), np.array([9, 2, 1, 3, 9, 5, 2])) == 3
 
