@@ -114,6 +114,8 @@ def _search(docs: DataFrame, items: DataFrame, n_docs: int, rank: int, min_cosin
     lengths = np.maximum(np.linalg.norm(targets, axis=1), 1e-9)
     targets /= lengths[:, None]
     telling = [vocabulary[(u := np.unique(n))[np.argsort(-weights[u], kind="stable")][:max(TELLING, len(u) // 5)]] for n in numbers]
+    telling_words, item_words = [t.tolist() for t in telling], [w.tolist() for _, w in known]
+    longest = max(map(len, item_words))
     runs = [np.unique(window_hashes(w, RUN)) if len(w) >= RUN else w[:0] for _, w in known]
     run_items = np.repeat(np.arange(len(known)), [len(r) for r in runs])
     by_hash = np.argsort(np.concatenate(runs), kind="stable")
@@ -146,7 +148,8 @@ def _search(docs: DataFrame, items: DataFrame, n_docs: int, rank: int, min_cosin
         filled = size >= COVERED * lengths.min()
         starts, passages, size = starts[filled], passages[filled], size[filled]
         found = np.argwhere(passages @ targets.T >= np.maximum(min_cosine * size[:, None], COVERED * lengths))
-        return np.unique(np.concatenate([alike, np.column_stack([starts[found[:, 0]], owner[found[:, 1]]])]), axis=0)
+        both = np.concatenate([alike, np.column_stack([starts[found[:, 0]], owner[found[:, 1]]])])
+        return np.column_stack(np.divmod(np.unique(both[:, 0] * len(known) + both[:, 1]), len(known)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -154,7 +157,14 @@ def _search(docs: DataFrame, items: DataFrame, n_docs: int, rank: int, min_cosin
             for row, text in enumerate(batch.column("text")):
                 words = _words(text.as_py())
                 best: dict[int, tuple[float, float, int]] = {}
-                for start, i in candidates(words).tolist():
+                near, listed, last, around = candidates(words).tolist(), words.tolist(), None, set()
+                for start, i in near:
+                    # What does not hold enough of an item's words cannot hold them in order.
+                    if start != last:
+                        last, around = start, set(listed[max(0, start - longest):start + PASSAGE + longest])
+                    if (sum(w in around for w in telling_words[i]) < min_telling * len(telling_words[i])
+                            or sum(w in around for w in item_words[i]) < min_common * len(item_words[i])):
+                        continue
                     item = known[i][1]
                     begin = max(0, start - len(item))
                     region = words[begin:start + PASSAGE + len(item)]
