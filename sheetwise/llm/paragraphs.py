@@ -62,7 +62,7 @@ def sentences(text: bytes, shingle: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _band_keys(text: bytes, hashes: np.ndarray, shingle: int) -> tuple[np.ndarray, np.ndarray]:
-    """Band keys of the text's sentences, and each key's sentence.  A set of fewer than five
+    """Band keys of the text's sentences, and each key's sentence.  A set of fewer than four
     shingles is similar to equal ones only, so one band serves it."""
     starts, ends = sentences(text, shingle)
     if not len(starts):
@@ -71,7 +71,7 @@ def _band_keys(text: bytes, hashes: np.ndarray, shingle: int) -> tuple[np.ndarra
     cuts = np.column_stack([starts, ends - shingle + 1]).ravel()
     keys, owners = [], []
     for band in range(BANDS):
-        of = np.arange(len(starts)) if band == 0 else np.flatnonzero(ends - starts - shingle + 1 >= 5)
+        of = np.arange(len(starts)) if band == 0 else np.flatnonzero(ends - starts - shingle + 1 >= 4)
         lowest = np.minimum.reduceat(mix(hashes ^ np.uint64(band * 0x9E3779B97F4A7C15 % 2**64)), cuts)[::2]
         keys.append(mix(lowest[of] + np.uint64(band)))
         owners.append(of)

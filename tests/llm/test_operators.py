@@ -15,6 +15,7 @@ from sheetwise.llm import (
     chat_format, decontaminate, near_duplicates, packing, paragraphs, quality, repeated_bytes, sharding, suffix_array,
     token_files, tokens, url_rules,
 )
+from sheetwise.llm.text import word_hashes
 
 DOCS = "doc_id long, text string, source string, kept string"
 BYTE_TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -166,6 +167,16 @@ def test_passages_cover_every_repeated_run_of_words(spark):
     assert got == expected
 
 
+def test_short_sentences_at_the_least_similarity_share_a_band():
+    """Four runs of five words within five: a similarity of exactly 0.8."""
+    def keys(words: list[str]) -> set[int]:
+        text = " ".join(words).encode()
+        return set(paragraphs._band_keys(text, word_hashes(text.split()), 5)[0].tolist())
+
+    pairs = [[w.strip(".") for w in prose(8000 + i, 9)] for i in range(500)]
+    assert sum(bool(keys(p) & keys(p[:8])) for p in pairs) > 490
+
+
 def test_leaks_are_found_and_shared_fragments_are_not(spark, docs, texts):
     item = prose(2, 70)[10:50]
     reworded = item[:]
