@@ -13,6 +13,9 @@ Each module holds one operator that takes and returns DataFrames, and a job of
 * ``packing`` - best-fit packing of token sequences.
 * ``sharding`` - weighted rendezvous shards.
 * ``token_files`` - compressed token-id files.
+* ``vector_search`` - exact nearest vectors by inner product, over quantised cells.
+* ``filter_audit`` - what each document filter removes, in every order of the filters.
+* ``conversation_repair`` - faults of conversations and the cheapest edits that mend them.
 
 ``text`` and ``tokens`` hold the small per-row helpers they share.
 """
