@@ -23,6 +23,8 @@ QUERIES_IN_BLOCK = 8_192
 #: Queries bounded at a time, and vectors read at a time for one query.
 QUERIES_AT_ONCE = 512
 READ_AT_ONCE = 64
+#: Numbers in the grids that are sent to every task; larger grids are joined by vector length.
+BROADCAST_NUMBERS = 1_000_000
 
 
 def integer_vectors(vectors: DataFrame, scale: int) -> DataFrame:
@@ -82,7 +84,8 @@ def approximate(vectors: DataFrame, grid: DataFrame) -> DataFrame:
                      for v, a, s in zip(batch.column("exact"), batch.column("low"), batch.column("step"))]
             yield batch.append_column("cells", pa.array(cells, pa.binary()))
 
-    placed = vectors.join(grid, "dims")
+    numbers = grid.agg(F.sum("dims")).first()[0] or 0
+    placed = vectors.join(F.broadcast(grid) if numbers <= BROADCAST_NUMBERS else grid, "dims")
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in placed.schema)
     return placed.mapInArrow(run, f"{schema}, cells binary")
 
@@ -145,7 +148,7 @@ def most_similar(spark: SparkSession, vectors: DataFrame, is_query: Column, k: i
     approximation file goes to the shared checkpoint folder."""
     checkpoint_root(spark)
     whole = integer_vectors(vectors, scale).checkpoint()
-    file = approximate(whole, grids(whole, bits)).checkpoint()
+    file = approximate(whole, grids(whole, bits).checkpoint()).checkpoint()
     wanted = file.join(vectors.filter(is_query).select("vec_id").distinct(), "vec_id", "left_semi").select(
         F.col("vec_id").alias("query_id"), F.col("dims").alias("query_dims"), F.col("exact").alias("query")).distinct()
     blocks = max(1, -(-file.count() // CANDIDATES_IN_BLOCK))
