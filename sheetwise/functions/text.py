@@ -29,6 +29,8 @@ from pyspark.sql import functions as F
 WORD_SEPARATORS = " \t\n\r"
 # Unicode white space, as a Java regular-expression class.
 UNICODE_SPACE = r"\p{IsWhite_Space}"
+# Matches a text that holds anything else.
+NOT_BLANK = r"\P{IsWhite_Space}"
 
 
 def _col(c: Column | str) -> Column:

@@ -5,7 +5,8 @@ Steps, each a DataFrame operator over the long ``cells`` table:
 
 1. :func:`file_families` - family name from the file name (period and campus code dropped).
 2. :func:`layout_signatures` - per family, the abbreviated headers of its first file.
-3. :func:`similarity_edges` - families whose signatures are equal or similar enough.
+3. :func:`similar_layouts` - signatures that are similar enough, through an index of rare
+   tokens; :func:`similarity_edges` lists the families that have them.
 4. :func:`layout_groups` - connected components of that graph (label propagation).
 5. :func:`group_manifest` - which files join a group, which are single-file discards.
 6. :func:`unified_headers` - the union of header names per group and sheet.
@@ -97,28 +98,23 @@ def layout_signatures(cells: DataFrame, families: DataFrame | None = None) -> Da
     first = fam.groupBy("family").agg(F.min(F.struct("file_ord", "path")).alias("f")).select(
         "family", F.col("f.path").alias("path")
     )
-    c = sheets.non_marker(cells).join(first, "path")
-    c = c.filter(sheets.signature_sheet(F.col("sheet"), F.col("n_sheets")))
-    anchor = (
-        c.filter((F.col("col_idx") == 0) & (F.col("kind") == "string") & (text.unicode_trim(F.col("s")) != ""))
-        .groupBy(*SHEET_KEY)
-        .agg(F.min("row_idx").alias("header_row"))
+    # Names are judged once per sheet, in a table with a row for each.
+    content = (
+        cells.select(*SHEET_KEY, "sheet", "n_sheets").distinct().join(first, "path")
+        .filter(sheets.signature_sheet(F.col("sheet"), F.col("n_sheets"))).select("family", *SHEET_KEY, "sheet")
     )
-    hdr = c.join(anchor, SHEET_KEY).filter(F.col("row_idx") == F.col("header_row"))
-    toks = (
-        hdr.filter(F.col("kind") == "string")
-        .groupBy("family", *SHEET_KEY, "sheet")
-        .agg(F.array_sort(F.collect_list(F.struct("col_idx", header_token(F.col("s")).alias("t")))).alias("ts"))
-    )
-    # Sheets whose header row holds no text cells still count, with no tokens.
-    sheets_with_header = anchor.join(c.select("family", *SHEET_KEY, "sheet").distinct(), SHEET_KEY)
-    sig = sheets_with_header.join(toks.select(*SHEET_KEY, "ts"), SHEET_KEY, "left")
+    texts = sheets.non_marker(cells).filter(F.col("kind") == "string").select(*SHEET_KEY, "row_idx", "col_idx", "s").join(
+        content.select(*SHEET_KEY), SHEET_KEY, "left_semi")
+    anchor = texts.filter((F.col("col_idx") == 0) & F.col("s").rlike(text.NOT_BLANK)).groupBy(*SHEET_KEY).agg(F.min("row_idx").alias("row_idx"))
+    toks = texts.join(anchor, ROW_KEY).groupBy(*SHEET_KEY).agg(
+        F.array_sort(F.collect_list(F.struct("col_idx", header_token(F.col("s")).alias("t")))).alias("ts"))
+    sig = content.join(toks, SHEET_KEY)
     w = Window.partitionBy("family").orderBy("sheet_idx")
     return sig.select(
         "family", "path",
         (F.row_number().over(w) - 1).cast("int").alias("sheet_pos"),
         "sheet",
-        F.coalesce(F.transform("ts", lambda x: x["t"]), F.array().cast("array<string>")).alias("tokens"),
+        F.col("ts.t").alias("tokens"),
     )
 
 
@@ -152,53 +148,72 @@ def _pair_score(x: Column, y: Column) -> Column:
     return total / F.size(x).cast("double")
 
 
-def similarity_edges(family_sigs: DataFrame, threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:
-    """``(family_a, family_b, score)`` with ``family_a < family_b``: equal signatures (score
-    1), or equal sheet counts with either ordered score at or above ``threshold``.
-
-    Candidates come from an equi-join on (sheet count, position, token): a score above zero
-    needs a shared token at some position, or a position where both lists are empty, which
-    joins on a marker.  So no pair outside the candidates can be an edge, and the join never
-    forms the full cross product of families."""
-    fs = family_sigs
-    marks = fs.select(
-        "family", "n",
-        F.posexplode("sig").alias("pos", "toks"),
-    ).select(
-        "family", "n", "pos",
-        F.explode(F.when(F.size("toks") == 0, F.array(F.lit(None).cast("string"))).otherwise(F.array_distinct("toks"))).alias("tok"),
-    ).select("family", "n", "pos", F.coalesce(F.col("tok"), F.lit("")).alias("tok"),
-             (F.col("tok").isNull()).alias("empty"))
-    a, b = marks.alias("a"), marks.alias("b")
-    cand = (
-        a.join(b, (F.col("a.n") == F.col("b.n")) & (F.col("a.pos") == F.col("b.pos"))
-               & (F.col("a.tok") == F.col("b.tok")) & (F.col("a.empty") == F.col("b.empty"))
-               & (F.col("a.family") < F.col("b.family")))
-        .select(F.col("a.family").alias("family_a"), F.col("b.family").alias("family_b"))
-        .distinct()
-    )
-    # Equal signatures (including two empty ones) are edges whatever their tokens.
-    sa, sb = fs.alias("sa"), fs.alias("sb")
-    equal = (
-        sa.join(sb, (F.col("sa.sig") == F.col("sb.sig")) & (F.col("sa.family") < F.col("sb.family")))
-        .select(F.col("sa.family").alias("family_a"), F.col("sb.family").alias("family_b"))
+def distinct_layouts(family_sigs: DataFrame) -> DataFrame:
+    """``(layout, n, sig)``: every signature once, named by the first family that has it."""
+    return family_sigs.groupBy("n", "sig").agg(F.min("family").alias("layout")).select("layout", "n", "sig")
+
+
+def _layout_tokens(layouts: DataFrame) -> DataFrame:
+    """``(layout, n, pos, size, tok, copies)``: the distinct tokens of every sheet position, with
+    the length of its token list.  An empty list has one null token."""
+    lists = layouts.select("layout", "n", F.posexplode("sig").alias("pos", "toks"))
+    return lists.select(
+        "layout", "n", "pos", F.size("toks").alias("size"), "toks", F.explode_outer(F.array_distinct("toks")).alias("tok"),
+    ).select("layout", "n", "pos", "size", "tok", F.size(F.filter("toks", lambda t: t == F.col("tok"))).alias("copies"))
+
+
+def layout_candidates(layouts: DataFrame, threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:
+    """``(a, b)`` with ``a < b``: every pair of ``distinct_layouts`` that may reach the
+    threshold, found through an index of rare tokens.
+
+    Somewhere a pair must score at least its mean.  There the longer list finds all but a small
+    share of its entries in the shorter one, so among its rarest tokens, taken until they make up
+    more than that share, one is common to both.  Only these few are looked up; a header that
+    every layout has joins nothing.  Positions where both lists are empty score without a
+    token, so layouts that have such a position are also paired by it."""
+    tokens = _layout_tokens(layouts)
+    key = ["n", "pos", "tok"]
+    known = tokens.filter(F.col("tok").isNotNull())
+    counts = known.groupBy(*key).agg(F.count("*").alias("holders")).filter("holders > 1")
+    rarest = Window.partitionBy("layout", "pos").orderBy(F.coalesce("holders", F.lit(1)), "tok").rowsBetween(Window.unboundedPreceding, -1)
+    looked_up = (
+        known.join(counts, key, "left").withColumn("before", F.coalesce(F.sum("copies").over(rarest), F.lit(0)))
+        .filter((F.col("before") <= (1 - threshold) * F.col("size") + 1e-9) & F.col("holders").isNotNull())
+        .select(*key, F.col("layout").alias("x"), F.col("size").alias("longer"))
     )
-    pairs = cand.unionByName(equal).distinct()
-    x, y = fs.alias("x"), fs.alias("y")
-    scored = (
-        pairs.join(x, F.col("family_a") == F.col("x.family"))
-        .join(y, F.col("family_b") == F.col("y.family"))
-        .select(
-            "family_a", "family_b",
-            (F.col("x.sig") == F.col("y.sig")).alias("same"),
-            (F.col("x.n") == F.col("y.n")).alias("same_n"),
-            _pair_score(F.col("x.sig"), F.col("y.sig")).alias("s1"),
-            _pair_score(F.col("y.sig"), F.col("x.sig")).alias("s2"),
-        )
-    )
-    score = F.when(F.col("same"), F.lit(1.0)).otherwise(F.greatest("s1", "s2"))
-    keep = F.col("same") | (F.col("same_n") & (F.greatest("s1", "s2") >= F.lit(threshold)))
-    return scored.filter(keep).select("family_a", "family_b", score.alias("score"))
+    shared = looked_up.join(known, key).filter(F.col("longer") >= F.col("size")).select("x", F.col("layout").alias("y"))
+    empty = tokens.filter(F.col("tok").isNull())
+    blank = empty.select("n", "pos", F.col("layout").alias("x")).join(empty.select("n", "pos", F.col("layout").alias("y")), ["n", "pos"]).select("x", "y")
+    return shared.unionByName(blank).filter("x != y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+
+
+def similar_layouts(layouts: DataFrame, threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:
+    """``(a, b, score)`` with ``a < b``: different signatures with equal sheet counts whose
+    score, in either order, is at or above ``threshold``."""
+    x, y = (layouts.select(F.col("layout").alias(k), F.col("sig").alias(f"sig_{k}")) for k in "ab")
+    one, other = F.col("sig_a"), F.col("sig_b")
+    return layout_candidates(layouts, threshold).join(x, "a").join(y, "b").select(
+        "a", "b", F.greatest(_pair_score(one, other), _pair_score(other, one)).alias("score")).filter(F.col("score") >= threshold)
+
+
+def layout_links(family_sigs: DataFrame, threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:
+    """``(family_a, family_b)``: enough links to join all families of similar layouts.  Families
+    with equal signatures are linked to the first of them only, so links grow with families."""
+    layouts = distinct_layouts(family_sigs)
+    same = family_sigs.join(layouts.select("n", "sig", "layout"), ["n", "sig"]).filter(F.col("family") != F.col("layout"))
+    return same.select(F.col("layout").alias("family_a"), F.col("family").alias("family_b")).unionByName(
+        similar_layouts(layouts, threshold).select(F.col("a").alias("family_a"), F.col("b").alias("family_b")))
+
+
+def similarity_edges(family_sigs: DataFrame, threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:
+    """``(family_a, family_b, score)`` with ``family_a < family_b``, for reports: every pair
+    of families with equal signatures (score 1) or similar ones."""
+    layouts = distinct_layouts(family_sigs)
+    members = family_sigs.join(layouts, ["n", "sig"]).select("layout", "family")
+    pairs = similar_layouts(layouts, threshold).unionByName(layouts.select(F.col("layout").alias("a"), F.col("layout").alias("b"), F.lit(1.0).alias("score")))
+    x, y = (members.select(F.col("layout").alias(k), F.col("family").alias(f"family_{k}")) for k in "ab")
+    expanded = pairs.join(x, "a").join(y, "b").filter((F.col("a") != F.col("b")) | (F.col("family_a") < F.col("family_b")))
+    return expanded.select(F.least("family_a", "family_b").alias("family_a"), F.greatest("family_a", "family_b").alias("family_b"), "score")
 
 
 # -- 4. groups ------------------------------------------------------------------------------

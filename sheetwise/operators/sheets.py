@@ -77,10 +77,26 @@ def _after_header(rows: DataFrame, cells: DataFrame) -> DataFrame:
     )
 
 
+def marked_cells(cells: DataFrame) -> DataFrame:
+    """``cells`` with ``header_row`` and ``anchored`` (whether the row has a cell in column 0),
+    for sheets that have a header.  Save the result before several steps that ask for header
+    or data cells: on a marked table these are plain filters."""
+    marked = with_anchor(cells)
+    headers = header_rows(cells).select(*(F.col(k).alias(f"_{k}") for k in SHEET_KEY), "header_row")
+    return marked.join(headers, [F.col(k) == F.col(f"_{k}") for k in SHEET_KEY]).drop(*(f"_{k}" for k in SHEET_KEY))
+
+
+def _is_marked(cells: DataFrame) -> bool:
+    return {"header_row", "anchored"} <= set(cells.columns)
+
+
 def header_cells(cells: DataFrame) -> DataFrame:
     """Cells of each sheet's header row, with ``header`` as text.
 
     Columns: path, sheet_idx, sheet, file_ord, header_row, col_idx, kind, s, i, n, b, header."""
+    if _is_marked(cells):
+        return cells.filter(F.col("row_idx") == F.col("header_row")).select(
+            *SHEET_KEY, "sheet", "file_ord", "header_row", "col_idx", *cellf.VALUE_COLUMNS, cellf.cell_text().alias("header"))
     hr = header_rows(cells)
     c = non_marker(cells)
     return (
@@ -114,6 +130,8 @@ def data_cells(cells: DataFrame) -> DataFrame:
     """Cells of data rows: rows after the header row that have a cell in column 0.
 
     Adds ``header_row``."""
+    if _is_marked(cells):
+        return cells.filter(F.col("anchored") & (F.col("row_idx") > F.col("header_row"))).drop("anchored")
     return _after_header(with_anchor(cells).filter("anchored").drop("anchored"), cells)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetwise.operators import consolidate as cons
+from sheetwise.operators import sheets
 from sheetwise.plans.corpus import load_cells
 from sheetwise.session import scratch_path
 from sheetwise.sources import workbooks
@@ -42,14 +43,17 @@ class Consolidation:
     def signatures(self) -> DataFrame:
         return self._saved("signatures", cons.layout_signatures(self.cells, self.families))
 
+    @cached_property
+    def layouts(self) -> DataFrame:
+        return self._saved("layouts", cons.family_signatures(self.families, self.signatures))
+
     @cached_property
     def edges(self) -> DataFrame:
-        layouts = self._saved("layouts", cons.family_signatures(self.families, self.signatures))
-        return self._saved("edges", cons.similarity_edges(layouts))
+        return self._saved("edges", cons.similarity_edges(self.layouts))
 
     @cached_property
     def groups(self) -> DataFrame:
-        return self._saved("groups", cons.layout_groups(self.spark, self.families, self.edges))
+        return self._saved("groups", cons.layout_groups(self.spark, self.families, cons.layout_links(self.layouts)))
 
     @cached_property
     def manifest(self) -> DataFrame:
@@ -61,7 +65,7 @@ class Consolidation:
 
     @cached_property
     def included(self) -> DataFrame:
-        return self._saved("included", cons.included_cells(self.cells, self.included_sheets))
+        return self._saved("included", sheets.marked_cells(cons.included_cells(self.cells, self.included_sheets)))
 
     @cached_property
     def unified(self) -> DataFrame:
