@@ -98,9 +98,9 @@ def layout_signatures(cells: DataFrame, families: DataFrame | None = None) -> Da
     first = fam.groupBy("family").agg(F.min(F.struct("file_ord", "path")).alias("f")).select(
         "family", F.col("f.path").alias("path")
     )
-    # Names are judged once per sheet, in a table with a row for each.
+    # Names are judged once per sheet: a filter on an aggregate's result stays above it.
     content = (
-        cells.select(*SHEET_KEY, "sheet", "n_sheets").distinct().join(first, "path")
+        cells.groupBy(*SHEET_KEY, "sheet").agg(F.max("n_sheets").alias("n_sheets")).join(first, "path")
         .filter(sheets.signature_sheet(F.col("sheet"), F.col("n_sheets"))).select("family", *SHEET_KEY, "sheet")
     )
     texts = sheets.non_marker(cells).filter(F.col("kind") == "string").select(*SHEET_KEY, "row_idx", "col_idx", "s").join(

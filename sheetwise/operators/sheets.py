@@ -271,13 +271,14 @@ def serial_dates(cells: DataFrame) -> DataFrame:
     )
 
 
-def _rule_name(sheet: Column) -> Column:
-    return F.lower(text.unicode_trim(sheet))
+# Names of auxiliary sheets, in lower case, as regular expressions.
+HIDDEN_NAME = rf"^{text.UNICODE_SPACE}*desp"
+AUXILIARY_NAME = rf"(?s){HIDDEN_NAME}|glosario|siglas|diccionario|datos|cat.*logo|logo.*cat"
 
 
 def output_sheet(sheet: Column) -> Column:
     """Sheets that consolidation writes: all but names starting with ``desp``."""
-    return ~_rule_name(sheet).startswith("desp")
+    return ~F.lower(sheet).rlike(HIDDEN_NAME)
 
 
 def signature_sheet(sheet: Column, n_sheets: Column) -> Column:
@@ -286,14 +287,8 @@ def signature_sheet(sheet: Column, n_sheets: Column) -> Column:
     Auxiliary: starts with ``desp``; contains ``glosario``, ``siglas``, ``diccionario`` or
     ``datos``; contains both ``cat`` and ``logo``; or contains ``hoja`` in a workbook of
     several sheets."""
-    x = _rule_name(sheet)
-    aux = (
-        x.startswith("desp")
-        | x.contains("glosario") | x.contains("siglas") | x.contains("diccionario") | x.contains("datos")
-        | (x.contains("cat") & x.contains("logo"))
-        | (x.contains("hoja") & (n_sheets > 1))
-    )
-    return ~aux
+    name = F.lower(sheet)
+    return ~F.when(n_sheets > 1, name.rlike(f"{AUXILIARY_NAME}|hoja")).otherwise(name.rlike(AUXILIARY_NAME))
 
 
 def sheet_filter_rules(cells: DataFrame) -> DataFrame:
