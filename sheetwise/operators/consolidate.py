@@ -313,37 +313,29 @@ def column_profiles(cells: DataFrame) -> DataFrame:
     column.  Data rows are the anchored rows after the header row; a missing cell and a
     bool, datetime or error cell count as the empty text when judging single values.
 
-    The corpus is sparse, so missing cells are accounted for by comparing ``filled`` with
-    the sheet's number of data rows."""
-    hc = sheets.header_cells(cells).select("path", "sheet_idx", "col_idx")
-    dc = sheets.data_cells(cells)
-    n_rows = dc.filter(F.col("col_idx") == 0).groupBy(*SHEET_KEY).agg(F.count(F.lit(1)).alias("n_rows"))
-    # Distinct normal forms per column first: a hash aggregate keyed by the text itself,
-    # which collapses constant template columns map-side; then only fixed-width counts.
-    forms = (
-        dc.withColumn("norm", cellf.normal_form())
-        .groupBy("path", "sheet_idx", "col_idx", "norm")
-        .agg(F.count(F.lit(1)).alias("cnt"))
+    One pass over the cells.  A column's normal forms are not kept: it has one form if the lowest
+    and the highest of two hashes agree, which partial aggregates can merge.  The corpus is
+    sparse, so missing cells are accounted for by comparing ``filled`` with the number of data
+    rows, which is the ``filled`` of column 0."""
+    marked = sheets.marked(cells)
+    is_data = F.col("anchored") & (F.col("row_idx") > F.col("header_row"))
+    data = marked.filter(is_data | (F.col("row_idx") == F.col("header_row"))).withColumn("norm", F.when(is_data, cellf.normal_form()))
+    forms = {"h": F.xxhash64("norm"), "c": F.crc32(F.col("norm").cast("binary"))}
+    stats = data.groupBy(*SHEET_KEY, "col_idx").agg(
+        F.max(F.col("row_idx") == F.col("header_row")).alias("has_header"),
+        F.count("norm").alias("filled"),
+        F.coalesce(F.max(F.col("norm") == ""), F.lit(False)).alias("has_empty"),
+        *(side(F.when(is_data, form)).alias(f"{name}_{side.__name__}") for name, form in forms.items() for side in (F.min, F.max)),
     )
-    stats = forms.groupBy("path", "sheet_idx", "col_idx").agg(
-        F.sum("cnt").alias("filled"),
-        F.count(F.lit(1)).alias("n_forms"),
-        F.max((F.col("norm") == "").cast("int")).alias("has_empty"),
-    )
-    j = hc.join(stats, ["path", "sheet_idx", "col_idx"], "left").join(n_rows, SHEET_KEY, "left")
-    filled = F.coalesce(F.col("filled"), F.lit(0)).cast("long")
-    n = F.coalesce(F.col("n_rows"), F.lit(0))
+    one_form = (F.col("h_min") == F.col("h_max")) & (F.col("c_min") == F.col("c_max"))
+    n = F.max(F.when(F.col("col_idx") == 0, F.col("filled"))).over(Window.partitionBy(*SHEET_KEY))
     single = (
-        F.when(filled == 0, F.lit(True))
-        .when(filled < n, (F.col("n_forms") == 1) & (F.col("has_empty") == 1))
-        .otherwise(F.col("n_forms") == 1)
-    )
-    return j.select(
-        "path", "sheet_idx", "col_idx",
-        filled.alias("filled"),
-        (filled == n).alias("always_filled"),
-        single.alias("single_valued"),
+        F.when(F.col("filled") == 0, F.lit(True))
+        .when(F.col("filled") < F.col("n_rows"), one_form & F.col("has_empty"))
+        .otherwise(one_form)
     )
+    return stats.withColumn("n_rows", n).filter("has_header").select(
+        *SHEET_KEY, "col_idx", "filled", (F.col("filled") == F.col("n_rows")).alias("always_filled"), single.alias("single_valued"))
 
 
 def vacuous_row_split(inc_cells: DataFrame, profiles: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from sheetwise.functions import text
@@ -38,13 +38,18 @@ def lookup_with_default(
     out: str,
     on_miss: str,
     on_null: str | None = None,
+    observation: Observation | None = None,
 ) -> DataFrame:
     """Recode ``column`` through a ``(key, value)`` lookup into ``out``.
 
     A value the lookup lacks gives ``on_miss``; a null gives ``on_null`` (``on_miss`` when
-    not given).  The lookup is broadcast after a size check."""
+    not given).  With an ``observation``, the job that computes the result also counts its
+    ``rows`` and ``misses``, the rows whose value the lookup lacks."""
     lk = lookup.select(F.col("key").alias("_lk_key"), F.col("value").alias("_lk_value"))
     j = df.join(lk, df[column] == lk["_lk_key"], "left")
+    if observation is not None:
+        missed = F.col(column).isNotNull() & F.col("_lk_key").isNull()
+        j = j.observe(observation, F.count("*").alias("rows"), F.count_if(missed).alias("misses"))
     null_value = on_miss if on_null is None else on_null
     return j.withColumn(
         out,
@@ -60,20 +65,6 @@ def lookup_misses(df: DataFrame, column: str, lookup: DataFrame, count_alias: st
     return counts.join(keys, column, "left_anti")
 
 
-def enrich_left(
-    left: DataFrame,
-    right: DataFrame,
-    left_on: Sequence[str],
-    right_on: Sequence[str],
-) -> DataFrame:
-    """Left equi-join on keys whose names may differ; right keys are dropped, duplicates
-    fan out and null keys never match."""
-    r = right.select(*[F.col(c).alias(f"_r_{c}") if c in right_on else F.col(c) for c in right.columns])
-    cond = [left[lk] == r[f"_r_{rk}"] for lk, rk in zip(left_on, right_on)]
-    j = left.join(r, cond, "left")
-    return j.drop(*[f"_r_{rk}" for rk in right_on])
-
-
 def refine_category(column: Column, detail: Column, code: str) -> Column:
     """Where ``column == code`` and ``detail`` starts with ``code``, take ``detail``;
     otherwise keep ``column`` (nulls included)."""

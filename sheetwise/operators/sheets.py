@@ -9,6 +9,8 @@ task: a workbook holding a third of the corpus spreads over as many tasks as its
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -90,6 +92,11 @@ def _is_marked(cells: DataFrame) -> bool:
     return {"header_row", "anchored"} <= set(cells.columns)
 
 
+def marked(cells: DataFrame) -> DataFrame:
+    """``marked_cells`` of a table that may have been marked before."""
+    return cells if _is_marked(cells) else marked_cells(cells)
+
+
 def header_cells(cells: DataFrame) -> DataFrame:
     """Cells of each sheet's header row, with ``header`` as text.
 
@@ -388,7 +395,11 @@ def select_by_header(cells: DataFrame, headers: list[str]) -> DataFrame:
     """Data rows projected by exact header name, as text: one row per data row with
     ``path``, ``sheet_idx``, ``row_idx`` and one column per requested header.  Each sheet's
     own header row decides which column a name picks (the first one when a name repeats);
-    a name the sheet lacks, or a missing cell, gives ``""``."""
+    a name the sheet lacks, or a missing cell, gives ``""``.  An empty list stands for all
+    header names, in the order of their columns; only these names are collected."""
+    if not headers:
+        names = header_cells(cells).filter(F.col("header").isNotNull()).groupBy("header").agg(F.min(F.struct("col_idx", "file_ord", "path", "sheet_idx")).alias("at"))
+        headers = [r.header for r in names.orderBy("at").collect()]
     hc = (
         header_cells(cells).filter(F.col("header").isin(*headers))
         .groupBy("path", "sheet_idx", "header").agg(F.min("col_idx").alias("col_idx"))
@@ -405,6 +416,31 @@ def select_by_header(cells: DataFrame, headers: list[str]) -> DataFrame:
     return rows.join(wide, ROW_KEY, "left").select(*ROW_KEY, *[pick(h).alias(h) for h in headers])
 
 
+def requested_columns(cells: DataFrame, headers: Sequence[str] = ()) -> DataFrame:
+    """``(path, sheet_idx, sheet, position, header, col_idx)``: where each sheet has the headers
+    of a list, by exact text and the first column if several match; ``col_idx`` is null where the
+    sheet lacks one.  An empty list stands for all of a sheet's header cells in column order."""
+    found = header_cells(cells).select(*SHEET_KEY, "sheet", "col_idx", F.coalesce("header", F.lit("")).alias("header"))
+    if not headers:
+        place = F.row_number().over(Window.partitionBy(*SHEET_KEY).orderBy("col_idx")) - 1
+        return found.select(*SHEET_KEY, "sheet", place.alias("position"), "header", "col_idx")
+    listed = found.select(*SHEET_KEY, "sheet").distinct().select(
+        *SHEET_KEY, "sheet", F.posexplode(F.array(*map(F.lit, headers))).alias("position", "header"))
+    return listed.join(found.groupBy(*SHEET_KEY, "header").agg(F.min("col_idx").alias("col_idx")), [*SHEET_KEY, "header"], "left").select(
+        *SHEET_KEY, "sheet", "position", "header", "col_idx")
+
+
+def projected_values(cells: DataFrame, columns: DataFrame) -> DataFrame:
+    """Data rows under ``requested_columns``, in long form: ``(path, sheet_idx, sheet, row_idx,
+    position, header, col_idx, value)``, one row for each data row and column.  Values are stored
+    text; a missing cell or column gives ``""``."""
+    lists = columns.groupBy(*SHEET_KEY, "sheet").agg(F.collect_list(F.struct("position", "header", "col_idx")).alias("columns"))
+    rows = data_cells(cells).groupBy(*ROW_KEY).agg(F.collect_list(F.struct("col_idx", cellf.cell_text().alias("text"))).alias("cells"))
+    value = F.try_element_at(F.filter("cells", lambda c: c["col_idx"] == F.col("c.col_idx")), F.lit(1))["text"]
+    return rows.join(lists, SHEET_KEY).select(*ROW_KEY, "sheet", "cells", F.explode("columns").alias("c")).select(
+        *SHEET_KEY, "sheet", "row_idx", "c.position", "c.header", "c.col_idx", F.coalesce(value, F.lit("")).alias("value"))
+
+
 def unique_values(df: DataFrame, columns: list[str]) -> DataFrame:
     """Distinct tuples of text columns, in byte order (``"10"`` before ``"9"``)."""
     return df.select(*columns).distinct().orderBy(*columns)
@@ -458,6 +494,6 @@ def read_sheet(cells: DataFrame, path: str, sheet: str | int | None = None, name
     def value(col_idx: int, typ: str) -> Column:
         hit = F.try_element_at(F.filter("_v", lambda x: x["col_idx"] == F.lit(col_idx)), F.lit(1))
         v = hit[_SPARK_TYPES[typ]]
-        return F.date_add(F.lit("1899-12-30").cast("date"), F.floor(v).cast("int")) if typ == "date" else v
+        return F.when(v.isNotNull(), serial_to_date(v)) if typ == "date" else v
 
     return rows.orderBy("row_idx").select(*[value(c, t).alias(n) for n, c, t in columns])

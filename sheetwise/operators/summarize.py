@@ -1,5 +1,4 @@
-"""Grouped summaries: sums with a HAVING threshold, non-null counts, exact distinct counts
-with per-measure filters, and "count an entity's repeated value once" sums.
+"""Grouped summaries: sums with a HAVING threshold, non-null counts and distinct rows.
 
 All of them are hash aggregates with partial (map-side) aggregation, so a skewed group key
 costs one partial row per task before the shuffle.
@@ -7,7 +6,7 @@ costs one partial row per task before the shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,49 +38,11 @@ def dedup_with_counts(df: DataFrame, alias: str = "copies") -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(alias))
 
 
-def distinct_counts(
-    df: DataFrame,
-    keys: Sequence[str],
-    entity: str,
-    measures: Mapping[str, Column | None],
-) -> DataFrame:
-    """Several exact distinct counts of ``entity`` per group, each under its own filter.
-
-    Rather than one ``count(DISTINCT ...)`` per measure (which Spark expands into one copy of
-    every row per measure), rows are first reduced to one per (group, entity) with a
-    ``bool_or`` flag per measure, then the flags are summed.  Both steps aggregate partially
-    before their shuffle.  A filter that is null counts as false; ``None`` means no filter.
-    """
-    flags = [
-        F.max(F.coalesce(pred, F.lit(False)) if pred is not None else F.lit(True)).alias(name)
-        for name, pred in measures.items()
-    ]
-    per_entity = df.groupBy(*keys, entity).agg(*flags)
-    return per_entity.groupBy(*keys).agg(
-        *[F.sum(F.col(name).cast("long")).alias(name) for name in measures]
-    )
-
-
-def first_then_sum(
-    df: DataFrame,
-    keys: Sequence[str],
-    entity: str,
-    value: str,
-    order: Sequence[str],
-    pred: Column | None = None,
-    alias: str = "total",
-    pred_alias: str = "total_pred",
-) -> DataFrame:
-    """Count a repeated entity-level value once per group.
-
-    For each (group, entity) take the value of its first row by ``order``, and the value of
-    its first row matching ``pred``; then sum both per group."""
-    o = F.struct(*order)
-    aggs = [F.min_by(value, o).alias("_first")]
-    if pred is not None:
-        aggs.append(F.min_by(F.when(pred, F.col(value)), F.when(pred, o)).alias("_first_pred"))
-    per_entity = df.groupBy(*keys, entity).agg(*aggs)
-    out = [F.coalesce(F.sum("_first"), F.lit(0)).cast("double").alias(alias)]
-    if pred is not None:
-        out.append(F.coalesce(F.sum("_first_pred"), F.lit(0)).cast("double").alias(pred_alias))
-    return per_entity.groupBy(*keys).agg(*out)
+def dedup_in_order(df: DataFrame, order: Sequence[str | Column], columns: Sequence[str] | None = None) -> DataFrame:
+    """Distinct rows over ``columns`` (all by default), in the order of their first occurrence.
+
+    Each distinct row carries the smallest ``order`` of its copies through the aggregate, which
+    combines map-side, and the result is sorted by it in ranges, so no task sees all rows."""
+    kept = list(columns or df.columns)
+    first = df.select(*(F.col(f"`{c}`") for c in kept), F.struct(*order).alias("_at")).groupBy(*(f"`{c}`" for c in kept)).agg(F.min("_at").alias("_first"))
+    return first.orderBy("_first").drop("_first")

@@ -9,11 +9,13 @@ names every report's columns by position.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetwise.functions import cells as cellf
+from sheetwise.functions import text
 from sheetwise.operators import sheets
+from sheetwise.operators.numbering import number_rows
 from sheetwise.plans.corpus import CONFIG_WORKBOOK, INSTITUTION_SHEET, LEVEL_SHEET, load_cells
 
 REPORT_PREFIX = "Matricula"
@@ -64,20 +66,15 @@ def report_rows(cells: DataFrame, header_names: dict[int, str]) -> DataFrame:
 
 
 def first_seen_ids(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Adds ``Relacion``: the 0-based position, across files then rows, of the first row
-    with the same key values.  Rows without a first key are left out and not counted.  Positions come from per-file row counts and offsets (a
-    small table) plus ranks within each file, so no window spans the whole table."""
-    rows = rows.filter(F.coalesce(F.col(keys[0]), F.lit("")) != "")
-    per_file = rows.groupBy("file_ord", "path").agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.orderBy("file_ord", "path").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_file.withColumn("_off", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n", "file_ord")
-    ranked = rows.withColumn("_rk", F.row_number().over(Window.partitionBy("path").orderBy("row_idx")) - 1)
-    pos = ranked.join(offsets, "path").withColumn("_pos", F.col("_off") + F.col("_rk"))
-    first = pos.groupBy(*keys).agg(F.min("_pos").alias("Relacion")).select(
+    """Adds ``Relacion``: the 0-based position, across files then rows, of the first row with the
+    same key values.  Rows without a first key are left out and not counted.  Blocks of rows are
+    numbered by different tasks, so a report with most of the rows spreads like any other."""
+    numbered = number_rows(rows.filter(F.coalesce(F.col(keys[0]), F.lit("")) != ""), ["file_ord", "path", "row_idx"], out="_pos")
+    first = numbered.groupBy(*keys).agg(F.min("_pos").alias("Relacion")).select(
         *[F.col(k).alias(f"_f{i}") for i, k in enumerate(keys)], "Relacion"
     )
     cond = [F.col(k).eqNullSafe(F.col(f"_f{i}")) for i, k in enumerate(keys)]
-    return pos.join(first, cond).drop(*[f"_f{i}" for i in range(len(keys))], "_rk", "_off", "_pos")
+    return numbered.join(first, cond).drop(*[f"_f{i}" for i in range(len(keys))], "_pos")
 
 
 def enrollment_table(cells: DataFrame, aliases: DataFrame, levels: DataFrame, report_prefix: str = REPORT_PREFIX) -> DataFrame:
@@ -113,3 +110,23 @@ def enrollment_relations(spark: SparkSession, data_dir: str) -> DataFrame:
     levels = sheets.read_flag_table(sheets.select_sheet(cells, CONFIG_WORKBOOK, LEVEL_SHEET)).withColumnRenamed(
         "key", "level")
     return enrollment_table(cells, aliases, levels)
+
+
+PROGRAMME = "PROGRAMA"
+OWN_ALIAS = "UAA"
+
+
+def related_programmes_of(relations: DataFrame, alias: str = OWN_ALIAS) -> DataFrame:
+    """``(programme, relation, other_institution, other_programme)``: what other institutions
+    offer under the relation ids of one institution's programmes, from an enrolment table.
+    Offers are made distinct before they meet, so years and students repeat nothing."""
+    offers = relations.select("Relacion", F.col(INSTITUTION).alias("institution"), text.unicode_trim(PROGRAMME).alias("name")).distinct()
+    own = offers.filter(F.col("institution") == alias).select(F.col("name").alias("programme"), F.col("Relacion").alias("relation"))
+    others = offers.filter(F.col("institution") != alias)
+    return own.join(others, F.col("relation") == F.col("Relacion")).select(
+        "programme", "relation", F.col("institution").alias("other_institution"), F.col("name").alias("other_programme"))
+
+
+def related_programmes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Programmes that other institutions offer in the field and level of each own programme."""
+    return related_programmes_of(enrollment_relations(spark, data_dir))

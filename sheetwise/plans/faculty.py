@@ -9,11 +9,11 @@ academic group.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sheetwise.functions import text
-from sheetwise.operators import link, summarize
+from sheetwise.operators import link
 from sheetwise.session import scratch_path
 from sheetwise.sources.tables import read_table
 
@@ -37,17 +37,27 @@ def full_time(contract: Column) -> Column:
     return contract.isNotNull() & (contract != F.lit(HOURLY_CONTRACT))
 
 
-def conform_teaching(teaching: DataFrame, with_order: bool = False) -> DataFrame:
+def conform_teaching(teaching: DataFrame, *more: Column) -> DataFrame:
     """Teaching rows with class and course ids read as unsigned integers."""
-    cols = [
+    return teaching.select(
         "prof_id",
         text.unsigned_long("class_id").alias("class_id"),
         text.unsigned_long("course_id").alias("course_id"),
-        "prof_name", "campus", "acad_group", "hr_area", "weekly_hours", "contract_type", "last_degree",
-    ]
-    if with_order:
-        cols.append(F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index")).alias("_ord"))
-    return teaching.select(*cols)
+        "prof_name", "campus", "acad_group", "hr_area", "weekly_hours", "contract_type", "last_degree", *more,
+    )
+
+
+def with_group(teaching: DataFrame, code_lookups: DataFrame, observation: Observation | None = None) -> DataFrame:
+    """Adds the HR area's code and refines the academic group by it.  The observation counts
+    areas without a code."""
+    areas = link.lookup_table(code_lookups, "areas")
+    coded = link.lookup_with_default(teaching, "hr_area", areas, "hr_area_code", UNKNOWN_CODE, observation=observation)
+    return coded.withColumn("acad_group", link.refine_category(F.col("acad_group"), F.col("hr_area_code"), REFINED_GROUP))
+
+
+def with_place_code(degrees: DataFrame, code_lookups: DataFrame) -> DataFrame:
+    """Adds ``place_code``, the country code of a degree's place."""
+    return link.lookup_with_default(degrees, "place", link.lookup_table(code_lookups, "paises"), "place_code", UNKNOWN_CODE, on_null="")
 
 
 def teaching_ids_conformed_table(teaching: DataFrame) -> DataFrame:
@@ -65,12 +75,11 @@ def enrich_teaching(
     languages: DataFrame,
     degrees: DataFrame,
     code_lookups: DataFrame,
-    with_order: bool = False,
 ) -> DataFrame:
     """Teaching rows left-joined to class languages on (professor, class, course) and to
     degrees on professor, with the HR area and degree place recoded through the lookups and
     the refined group applied."""
-    t = conform_teaching(teaching, with_order)
+    t = conform_teaching(teaching)
     lang = languages.select(
         text.unsigned_long("prof_id").alias("l_prof"),
         text.unsigned_long("class_id").alias("l_class"),
@@ -87,47 +96,50 @@ def enrich_teaching(
         .join(deg, F.col("prof_id") == F.col("d_prof"), "left")
         .drop("l_prof", "l_class", "l_course", "d_prof")
     )
-    areas = link.lookup_table(code_lookups, "areas")
-    countries = link.lookup_table(code_lookups, "paises")
-    j = link.lookup_with_default(j, "hr_area", areas, "hr_area_code", UNKNOWN_CODE)
-    j = link.lookup_with_default(j, "place", countries, "place_code", UNKNOWN_CODE, on_null="")
-    j = j.withColumn("acad_group", link.refine_category(F.col("acad_group"), F.col("hr_area_code"), REFINED_GROUP))
-    j = j.withColumn("place", F.col("place_code")).drop("place_code")
-    extra = ["_ord"] if with_order else []
-    return j.select(*ENRICHED_COLUMNS, *extra)
-
-
-def _load(spark: SparkSession, data_dir: str, with_order: bool = False) -> DataFrame:
-    teaching = read_table(spark, data_dir, "teaching_load")
-    return enrich_teaching(
-        teaching,
-        read_table(spark, data_dir, "class_languages"),
-        read_table(spark, data_dir, "staff_degrees"),
-        read_table(spark, data_dir, "code_lookups"),
-        with_order,
-    )
+    j = with_place_code(with_group(j, code_lookups), code_lookups)
+    return j.withColumn("place", F.col("place_code")).select(*ENRICHED_COLUMNS)
 
 
 HEADCOUNT_MEASURES = ["total", "ptc", "ptc_own_area", "ptc_doctors", "doctors_eu_usa", "teach_english"]
 
 
-def headcounts(enriched: DataFrame) -> DataFrame:
-    """Distinct professors per group: total, full-time, full-time in their own area,
-    full-time doctors, doctors from Europe or USA, and professors teaching in English."""
-    ft = full_time(F.col("contract_type"))
-    return summarize.distinct_counts(
-        enriched,
-        GROUP_KEYS,
-        "prof_id",
-        {
-            "total": None,
-            "ptc": ft,
-            "ptc_own_area": ft & (F.col("acad_group") == F.col("hr_area_code")),
-            "ptc_doctors": ft & F.col("last_degree").contains(DOCTOR),
-            "doctors_eu_usa": F.col("degree").contains(DOCTOR) & F.col("place").isin(*EU_USA),
-            "teach_english": F.col("language").contains(ENGLISH),
-        },
-    )
+def professor_measures(
+    teaching: DataFrame, languages: DataFrame, degrees: DataFrame, code_lookups: DataFrame, order: Column | None = None,
+) -> DataFrame:
+    """One row per (campus, academic group, professor): a flag for every headcount, and with
+    ``order``, which says what row is first, the hours of the first row and of the first
+    full-time row, and the professor's abbreviated name keys.
+
+    Languages and degrees are reduced to one flag per class and per professor before they are
+    joined, and degrees meet professors, not their classes, so no join repeats a row."""
+    ft, place = full_time(F.col("contract_type")), F.col("place_code")
+    english = languages.filter(F.col("language").contains(ENGLISH)).select(
+        *(text.unsigned_long(c).alias(c) for c in ("prof_id", "class_id", "course_id")), F.lit(True).alias("english")).distinct()
+    abroad = with_place_code(degrees.filter(F.col("degree").contains(DOCTOR)), code_lookups).filter(place.isin(*EU_USA)).select(
+        text.unsigned_long("prof_id").alias("prof_id"), F.lit(True).alias("doctor_abroad")).distinct()
+    rows = with_group(conform_teaching(teaching, *([order.alias("_ord")] if order is not None else [])), code_lookups).join(
+        english, ["prof_id", "class_id", "course_id"], "left")
+    flags = {
+        "ptc": ft,
+        "ptc_own_area": ft & (F.col("acad_group") == F.col("hr_area_code")),
+        "ptc_doctors": ft & F.col("last_degree").contains(DOCTOR),
+        "teach_english": F.col("english"),
+        "ptc_english": ft & F.col("english"),
+    }
+    found = [F.max(F.coalesce(flag, F.lit(False))).alias(name) for name, flag in flags.items()]
+    if order is not None:
+        rows = link.with_abbreviated_key(rows, "prof_name")
+        first_ft = F.min_by(F.when(ft, F.col("weekly_hours")), F.when(ft, F.col("_ord")))
+        found += [F.min_by("weekly_hours", "_ord").alias("hours_total"), first_ft.alias("hours_ptc"),
+                  F.collect_set("name_key").alias("keys"), F.collect_set(F.when(ft, F.col("name_key"))).alias("ptc_keys")]
+    return rows.groupBy(*GROUP_KEYS, "prof_id").agg(*found).join(abroad, "prof_id", "left").withColumns(
+        {"total": F.lit(True), "doctors_eu_usa": F.coalesce("doctor_abroad", F.lit(False))}).drop("doctor_abroad")
+
+
+def headcounts(professors: DataFrame, *more: Column) -> DataFrame:
+    """Professors per group, from ``professor_measures``: total, full-time, full-time in their own
+    area, full-time doctors, doctors from Europe or USA, and professors teaching in English."""
+    return professors.groupBy(*GROUP_KEYS).agg(*(F.count_if(name).alias(name) for name in HEADCOUNT_MEASURES), *more)
 
 
 def trained_link(teaching: DataFrame, trained: DataFrame) -> DataFrame:
@@ -168,13 +180,12 @@ def trained_keys(trained: DataFrame) -> DataFrame:
     return s.filter(F.col("name_key").isNotNull()).select("name_key", "language").distinct()
 
 
-def faculty_indicators(
-    enriched: DataFrame, trained: DataFrame, order: str = "_ord", corrected: bool = False,
-) -> DataFrame:
-    """The eighteen indicators per (campus, academic group), sorted by both, nulls as 0.
+def faculty_indicators(professors: DataFrame, trained: DataFrame, corrected: bool = False) -> DataFrame:
+    """The eighteen indicators per (campus, academic group), sorted by both, nulls as 0, from
+    ``professor_measures`` with an order.
 
-    The trained-staff list is linked to teaching rows by abbreviated name key; indicator 16
-    counts the distinct non-blank languages so linked, per group.
+    The trained-staff list is linked to professors by abbreviated name key; indicator 16 counts
+    the distinct non-blank languages so linked, per group.
 
     By default three indicators keep their long-standing definitions: the English-teaching
     share repeats the full-time share, doctors from Europe or USA are counted whether or not
@@ -185,40 +196,19 @@ def faculty_indicators(
 
     Ratios are fractions; a division by zero gives null, which the final fill makes 0.
     Hours count each professor once per group: the first row's weekly hours (and the first
-    full-time row's for the full-time total), first by ``order``."""
-    ft = full_time(F.col("contract_type"))
-    counts = headcounts(enriched)
-    keyed = link.with_abbreviated_key(enriched.select(*GROUP_KEYS, "prof_id", "prof_name", "contract_type"), "prof_name")
-    linked = (
-        keyed.filter(F.col("name_key").isNotNull()).select(*GROUP_KEYS, "prof_id", "contract_type", "name_key")
-        .join(trained_keys(trained), "name_key")
-        .filter(F.length(F.trim(F.col("language"))) > 0)
-    )
+    full-time row's for the full-time total)."""
+    counts = headcounts(
+        professors, F.sum("hours_total").alias("hours_total"), F.sum("hours_ptc").alias("hours_ptc"), F.count_if("ptc_english").alias("ptc_english"),
+        F.count_if(F.col("ptc") & F.col("doctors_eu_usa")).alias("ptc_doctors_eu_usa"))
     if corrected:
-        extra = summarize.distinct_counts(enriched, GROUP_KEYS, "prof_id", {
-            "doctors_eu_usa_ft": ft & F.col("degree").contains(DOCTOR) & F.col("place").isin(*EU_USA),
-            "ptc_english": ft & F.col("language").contains(ENGLISH),
-        })
-        extra = extra.select(*[F.col(g).alias(f"_e_{g}") for g in GROUP_KEYS], "doctors_eu_usa_ft", "ptc_english")
-        counts = (
-            counts.join(extra, [F.col(g).eqNullSafe(F.col(f"_e_{g}")) for g in GROUP_KEYS])
-            .drop(*[f"_e_{g}" for g in GROUP_KEYS])
-            .withColumn("doctors_eu_usa", F.col("doctors_eu_usa_ft"))
-        )
-        langs = linked.filter(full_time(F.col("contract_type"))).groupBy(*GROUP_KEYS).agg(
-            F.count_distinct("prof_id").alias("trained_languages"))
-    else:
-        langs = linked.groupBy(*GROUP_KEYS).agg(F.count_distinct("language").alias("trained_languages"))
-    hours = summarize.first_then_sum(
-        enriched, GROUP_KEYS, "prof_id", "weekly_hours", [order],
-        pred=full_time(F.col("contract_type")), alias="hours_total", pred_alias="hours_ptc",
-    )
-    # Group keys are nullable; the joins above must match null to null.
+        counts = counts.withColumn("doctors_eu_usa", F.col("ptc_doctors_eu_usa"))
+    linked = professors.select(*GROUP_KEYS, "prof_id", F.explode("ptc_keys" if corrected else "keys").alias("name_key")).join(
+        trained_keys(trained).filter(F.length(F.trim(F.col("language"))) > 0), "name_key")
+    langs = linked.groupBy(*GROUP_KEYS).agg(F.count_distinct("prof_id" if corrected else "language").alias("trained_languages"))
+    # Group keys are nullable; the join must match null to null.
     k = (
-        counts.alias("c")
-        .join(langs.alias("l"), [F.col(f"c.{g}").eqNullSafe(F.col(f"l.{g}")) for g in GROUP_KEYS], "left")
-        .join(hours.alias("h"), [F.col(f"c.{g}").eqNullSafe(F.col(f"h.{g}")) for g in GROUP_KEYS], "left")
-        .select("c.*", "l.trained_languages", "h.hours_total", "h.hours_ptc")
+        counts.alias("c").join(langs.alias("l"), [F.col(f"c.{g}").eqNullSafe(F.col(f"l.{g}")) for g in GROUP_KEYS], "left")
+        .select("c.*", "l.trained_languages")
     )
 
     def ratio(a: str, b: str) -> Column:
@@ -253,14 +243,18 @@ def faculty_indicators(
 
 # -- jobs ---------------------------------------------------------------------------------
 
+def _tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, name) for name in ("teaching_load", "class_languages", "staff_degrees", "code_lookups")]
+
+
 def faculty_teaching_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Teaching rows joined to class languages and degrees, with lookups applied."""
-    return _load(spark, data_dir)
+    return enrich_teaching(*_tables(spark, data_dir))
 
 
 def faculty_headcounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct professor counts per campus and academic group."""
-    return headcounts(_load(spark, data_dir))
+    return headcounts(professor_measures(*_tables(spark, data_dir)))
 
 
 def trained_staff_link(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -270,8 +264,16 @@ def trained_staff_link(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def faculty_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The faculty indicator report, one row per campus and academic group."""
-    enriched = _load(spark, data_dir, with_order=True)
-    return faculty_indicators(enriched, read_table(spark, data_dir, "trained_staff"))
+    first = F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+    return faculty_indicators(professor_measures(*_tables(spark, data_dir), first), read_table(spark, data_dir, "trained_staff"))
+
+
+def save_coded_teaching(teaching: DataFrame, code_lookups: DataFrame, folder: str) -> dict[str, int]:
+    """Write teaching rows with their HR area code and refined group to a fresh folder, and return
+    how many ``rows`` there are and how many ``misses``, counted by the job that writes them."""
+    counts = Observation()
+    with_group(conform_teaching(teaching), code_lookups, counts).write.parquet(folder)
+    return counts.get
 
 
 def area_code_misses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,6 +46,27 @@ def scholarship_qualifying_counts(spark: SparkSession, data_dir: str) -> DataFra
     return counts
 
 
+def scholarship_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every student's total percentage per institution and degree, and whether it reaches the
+    threshold.  The totals, the qualifying students and the counts are also written, in a fresh
+    folder under the shared checkpoint folder; the totals are computed once."""
+    out = scratch_path(spark, "scholarship-summary")
+    totals, _, _ = scholarship_summary(read_table(spark, data_dir, "beca_awards"))
+    totals.write.parquet(f"{out}/totals")
+    saved = spark.read.parquet(f"{out}/totals")
+    qualifying = summarize.having_at_least(saved, "total", THRESHOLD)
+    qualifying.write.parquet(f"{out}/qualifying")
+    summarize.count_by(qualifying, PAIR_KEYS, "student_id", "IDs").write.parquet(f"{out}/counts")
+    return saved.select(*AWARD_KEYS, F.col("total").alias("total_pct"), (F.col("total") >= THRESHOLD).alias("qualifies"))
+
+
+def award_lines_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Award lines without repeats, in the order in which they were first entered."""
+    awards = read_table(spark, data_dir, "beca_awards")
+    return summarize.dedup_in_order(
+        awards.withColumns({"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")}), ["_file", "_row"], awards.columns)
+
+
 def distinct_award_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Award lines with exact repeats collapsed, and how many copies each had."""
     return summarize.dedup_with_counts(read_table(spark, data_dir, "beca_awards"))
@@ -87,3 +108,8 @@ FROM beca_awards GROUP BY ALL
 """
 
 AWARD_CSV_ROUND_TRIP_SQL = "SELECT * FROM beca_awards"
+
+SCHOLARSHIP_TOTALS_SQL = """
+SELECT institution, degree, student_id, coalesce(sum(award_pct), 0) AS total_pct, coalesce(sum(award_pct), 0) >= 200 AS qualifies
+FROM beca_awards GROUP BY ALL
+"""

@@ -39,11 +39,11 @@ def cell_text(r) -> str | None:
     if k in ("string", "error"):
         return r["s"]
     if k == "int":
-        return str(int(r["i"]))
+        return None if _missing(r["i"]) else str(int(r["i"]))
     if k in ("float", "datetime"):
         return num_text(r["n"])
     if k == "bool":
-        return "true" if r["b"] else "false"
+        return None if _missing(r["b"]) else "true" if r["b"] else "false"
     return None
 
 

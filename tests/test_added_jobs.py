@@ -53,23 +53,3 @@ def test_roster_document_flag(spark):
     ]
     assert rows[0]["Fin de vigencia"] == 2027
     assert rows[0]["Nombre"] == "PÉREZ LÓPEZ,JUAN"
-
-
-def test_corrected_indicators(spark, sf_small):
-    from sheetwise.plans import faculty
-    from sheetwise.sources.tables import read_table
-
-    enriched = faculty._load(spark, sf_small, with_order=True).cache()
-    trained = read_table(spark, sf_small, "trained_staff")
-    plain = {(r[0], r[1]): r for r in faculty.faculty_indicators(enriched, trained).collect()}
-    fixed = {(r[0], r[1]): r for r in faculty.faculty_indicators(enriched, trained, corrected=True).collect()}
-    assert plain.keys() == fixed.keys()
-    untouched = [2, 3, 4, 5, 6, 7, 8, 12, 14, 16, 17]
-    for k in plain:
-        p, c = plain[k], fixed[k]
-        assert [p[i] for i in untouched] == [c[i] for i in untouched]
-        # Full-time doctors abroad never exceed all doctors abroad, nor trained full-time
-        # professors the full-time count.
-        assert c[13] <= p[13]
-        assert c[15] <= c[3]
-        assert 0.0 <= c[10] <= 1.0
