@@ -42,11 +42,6 @@ def parse(formatted: Column) -> Column:
         unescape(t["role"]).alias("role"), unescape(t["text"]).alias("text")))
 
 
-def loss_texts(formatted: Column, role: str = "assistant") -> Column:
-    """The texts to train on, in order, as they were before escaping."""
-    return F.transform(F.filter(parse(formatted), lambda t: t["role"] == role), lambda t: t["text"])
-
-
 def loss_spans(formatted: Column, role: str = "assistant") -> Column:
     """Where the texts to train on stand in the formatted string: ``start`` (from 0) and
     ``length`` in characters."""
@@ -61,6 +56,12 @@ def loss_spans(formatted: Column, role: str = "assistant") -> Column:
     return F.transform(F.filter(spans, lambda s: s["role"] == role), lambda s: F.struct(s["start"].alias("start"), s["length"].alias("length")))
 
 
+def masked_text(formatted: Column) -> Column:
+    """All text to train on, cut out of the formatted string by its spans, as it was before
+    escaping."""
+    return F.array_join(F.transform(loss_spans(formatted), lambda s: unescape(F.substring(formatted, s["start"] + 1, s["length"]))), "")
+
+
 def format_conversations(rows: DataFrame) -> DataFrame:
     """``(conv_id, formatted, escaped, round_trips)`` of ``rows(conv_id, turn, role, text)``.
 
@@ -86,7 +87,7 @@ def conversation_digests(rows: DataFrame) -> DataFrame:
     turns = parse(F.col("formatted"))
     done = format_conversations(rows).select(
         "conv_id", "formatted", "escaped", "round_trips", turns.alias("turns"),
-        F.array_join(loss_texts(F.col("formatted")), "").alias("loss"))
+        masked_text(F.col("formatted")).alias("loss"))
     listed = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     return done.select(
         "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(listed.cast("binary"), 256).alias("turns_sha256"),

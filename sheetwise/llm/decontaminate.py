@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheetwise.llm.memory import frugal
 from sheetwise.llm.text import LOWER, window_hashes, word_hashes
 from sheetwise.sources.tables import read_table
 
@@ -113,7 +114,12 @@ def _search(docs: DataFrame, items: DataFrame, n_docs: int, rank: int, min_cosin
     targets = np.stack([placed[n].sum(axis=0) for of in parts for n in of])
     lengths = np.maximum(np.linalg.norm(targets, axis=1), 1e-9)
     targets /= lengths[:, None]
-    telling = [vocabulary[(u := np.unique(n))[np.argsort(-weights[u], kind="stable")][:max(TELLING, len(u) // 5)]] for n in numbers]
+    rarest = [(u := np.unique(n))[np.argsort(-weights[u], kind="stable")][:max(TELLING, len(u) // 5)] for n in numbers]
+    telling = [vocabulary[r] for r in rarest]
+    rare_words, rare_items = np.concatenate(rarest), np.repeat(np.arange(len(known)), [len(r) for r in rarest])
+    by_word = np.argsort(rare_words, kind="stable")
+    rare_words, rare_items = rare_words[by_word], rare_items[by_word]
+    enough = min_telling * np.array([len(r) for r in rarest])
     telling_words, item_words = [t.tolist() for t in telling], [w.tolist() for _, w in known]
     longest = max(map(len, item_words))
     runs = [np.unique(window_hashes(w, RUN)) if len(w) >= RUN else w[:0] for _, w in known]
@@ -149,7 +155,16 @@ def _search(docs: DataFrame, items: DataFrame, n_docs: int, rank: int, min_cosin
         starts, passages, size = starts[filled], passages[filled], size[filled]
         found = np.argwhere(passages @ targets.T >= np.maximum(min_cosine * size[:, None], COVERED * lengths))
         both = np.concatenate([alike, np.column_stack([starts[found[:, 0]], owner[found[:, 1]]])])
-        return np.column_stack(np.divmod(np.unique(both[:, 0] * len(known) + both[:, 1]), len(known)))
+        start, item = np.divmod(np.unique(both[:, 0] * len(known) + both[:, 1]), len(known))
+
+        # An item's rarest words stand near a leak.  Places of all items' rare words, by item and place:
+        low, high = np.searchsorted(rare_words, number), np.searchsorted(rare_words, number, "right")
+        n = high - low
+        place, length = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(low, n), len(words) + 1
+        rare = np.sort(rare_items[place] * length + np.repeat(at, n))
+        begin, end = np.maximum(0, start - longest), np.minimum(len(words), start + PASSAGE + longest)
+        near = np.searchsorted(rare, item * length + end) - np.searchsorted(rare, item * length + begin)
+        return np.column_stack([start, item])[near >= enough[item]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,8 +177,8 @@ def _search(docs: DataFrame, items: DataFrame, n_docs: int, rank: int, min_cosin
                     # What does not hold enough of an item's words cannot hold them in order.
                     if start != last:
                         last, around = start, set(listed[max(0, start - longest):start + PASSAGE + longest])
-                    if (sum(w in around for w in telling_words[i]) < min_telling * len(telling_words[i])
-                            or sum(w in around for w in item_words[i]) < min_common * len(item_words[i])):
+                    if (sum(map(around.__contains__, telling_words[i])) < min_telling * len(telling_words[i])
+                            or sum(map(around.__contains__, item_words[i])) < min_common * len(item_words[i])):
                         continue
                     item = known[i][1]
                     begin = max(0, start - len(item))
@@ -182,7 +197,7 @@ def _search(docs: DataFrame, items: DataFrame, n_docs: int, rank: int, min_cosin
     item_type = pa.int64() if items.schema["item_id"].dataType.simpleString() != "string" else pa.string()
     kinds = {"doc_id": docs.schema["doc_id"].dataType.simpleString(), "item_id": "string" if item_type == pa.string() else "long"}
     return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(
-        run, f"doc_id {kinds['doc_id']}, item_id {kinds['item_id']}, near_word long, common_share double, answer_share double")
+        frugal(run), f"doc_id {kinds['doc_id']}, item_id {kinds['item_id']}, near_word long, common_share double, answer_share double")
 
 
 def leaked_items(
@@ -197,13 +212,16 @@ def leaked_items(
     ``min_common`` of the item's words in order, and ``min_telling`` of its rarest words.  The
     benchmark is the query set: it is searched for in blocks of bounded size, each in a
     reading of the whole corpus, without a shuffle of texts.  Word counts cover all documents.
-    Null and empty texts match nothing; repeated rows give repeated answers; an empty
+    Null and empty texts match nothing; repeated documents give repeated answers, repeated items
+    count once; an empty
     benchmark gives an empty result."""
-    n_docs, numbered = docs.count(), items.select("item_id", "text").filter(F.length(F.trim("text")) > 0)
+    n_docs, numbered = docs.count(), items.select("item_id", "text").filter(F.length(F.trim("text")) > 0).distinct()
     blocks = -(-numbered.count() // ITEMS_AT_ONCE)
     found = None
     for block in range(blocks):
         some = numbered if blocks == 1 else numbered.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
+        if some.isEmpty():
+            continue
         rows = _search(docs, some, n_docs, rank, min_cosine, min_common, min_telling)
         found = rows if found is None else found.unionByName(rows)
     if found is None:

@@ -11,6 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheetwise.llm.memory import frugal
 from sheetwise.llm.tokens import encoder, text_blocks
 from sheetwise.sources.tables import read_table
 
@@ -42,7 +43,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: in
                      pa.array(size, pa.int64()), pa.array(ids, pa.binary())], ["doc_id", "piece", "start", "length", "ids"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(cut, f"doc_id {kind}, piece int, start long, length long, ids binary")
+    return docs.select("doc_id", "text").mapInArrow(frugal(cut), f"doc_id {kind}, piece int, start long, length long, ids binary")
 
 
 class _Bins:
@@ -122,7 +123,7 @@ def pack(
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
     return (
         kept.repartition("doc_id", "piece").sortWithinPartitions(F.xxhash64("doc_id", "piece"), "doc_id", "piece", "length")
-        .mapInArrow(fill, f"{schema}, sequence_id long, offset long")
+        .mapInArrow(frugal(fill), f"{schema}, sequence_id long, offset long")
     )
 
 

@@ -39,13 +39,13 @@ def assign_shards(rows: DataFrame, key: str, weights: list[float]) -> DataFrame:
         "__block", F.pmod(F.xxhash64(F.col(key), F.lit("block")), F.lit(blocks)))
     before = Window.partitionBy("shard").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
     starts = placed.groupBy("shard", "__block").agg(F.count("*").alias("n")).select(
-        F.col("shard").alias("s"), F.col("__block").alias("b"), F.coalesce(F.sum("n").over(before), F.lit(0)).alias("__start"))
+        F.col("shard").alias("__of"), F.col("__block").alias("__at"), F.coalesce(F.sum("n").over(before), F.lit(0)).alias("__start"))
     within = Window.partitionBy("shard", "__block").orderBy(key)
     return (
         placed.withColumn("__place", F.row_number().over(within) - 1)
-        .join(starts, (F.col("shard") == F.col("s")) & (F.col("__block") == F.col("b")))
+        .join(starts, (F.col("shard") == F.col("__of")) & (F.col("__block") == F.col("__at")))
         .withColumn("slot", F.col("__start") + F.col("__place"))
-        .drop("s", "b", "__block", "__start", "__place")
+        .drop("__of", "__at", "__block", "__start", "__place")
     )
 
 

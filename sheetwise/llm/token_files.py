@@ -19,6 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sheetwise.llm.memory import frugal
 from sheetwise.llm.tokens import encoder, text_blocks
 from sheetwise.session import scratch_path
 from sheetwise.sources.tables import read_table
@@ -29,6 +30,8 @@ BLOCK = 4096
 WIDTH_PERCENTILE = 95
 #: Blocks decoded at a time.
 BLOCKS_AT_ONCE = 256
+#: Tasks that read files, at most.
+READERS = 10_000
 HEAD = "<IHHB"
 TAIL = "<QQQ8s"
 HEAD_SIZE, TAIL_SIZE = struct.calcsize(HEAD), struct.calcsize(TAIL)
@@ -109,7 +112,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
 
     return (
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id", "text").mapInArrow(write, "part long, file string, n_docs long, n_tokens long")
+        .sortWithinPartitions("doc_id", "text").mapInArrow(frugal(write), "part long, file string, n_docs long, n_tokens long")
     )
 
 
@@ -145,7 +148,8 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
     """``(doc_id, start, ids)`` of every document in the listed files: ``start`` counts the
     ids of all documents before it, ``ids`` holds little-endian unsigned 32-bit integers.
 
-    Only the list of files, one row each, is ordered in one task."""
+    ``files`` is read more than once, so save the list of a writer first.  Only this list, one row
+    for each file, is ordered in one task; the files are read by as many tasks as there are."""
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     placed = files.withColumn("first", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)))
 
@@ -162,7 +166,8 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
                         rows, size = [], 0
                 yield _documents(rows)
 
-    return placed.select("file", "first").repartition("file").mapInArrow(read, "doc_id long, start long, ids binary")
+    # A list of files is small, so Spark would merge its partitions unless their number is given.
+    return placed.select("file", "first").repartition(min(READERS, max(1, files.count())), "first").mapInArrow(read, "doc_id long, start long, ids binary")
 
 
 def _documents(rows: list[tuple]) -> pa.RecordBatch:

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 #: Pieces kept at a time; beyond it the store starts anew, so memory stays bounded.
 KEPT_PIECES = 600_000
 #: Bytes of text encoded at a time, but for a longer text.
-BYTES_AT_ONCE = 8_000_000
+BYTES_AT_ONCE = 4_000_000
 CUT = "\x01"
 #: Between two of these a tokenizer may not cut.
 UNSAFE = r"[.,][.,]|\x01|<\|"

@@ -10,6 +10,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from sheetwise.llm import (
     chat_format, decontaminate, near_duplicates, packing, paragraphs, quality, repeated_bytes, sharding, suffix_array,
@@ -211,6 +212,22 @@ def test_long_items_are_found_word_for_word_and_reworded(spark):
         assert {r.doc_id for r in found} == leaks
 
 
+def test_repeated_items_count_once(spark, docs, texts):
+    rows = [(7, " ".join(prose(2, 70)[10:50]))] * 1200
+    items = spark.createDataFrame(rows, "item_id long, text string")
+    assert sorted(r.doc_id for r in decontaminate.leaked_items(spark, docs, items).collect()) == [10, 11]
+
+
+def test_files_are_read_by_many_tasks(spark, tmp_path):
+    many = spark.range(0, 4000, 1, 20).select(F.col("id").alias("doc_id"), F.lit("a few words").alias("text"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    files = token_files.write_token_files(many, str(tmp_path), WORD_TOKENIZER).checkpoint()
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    read = token_files.read_token_files(files, str(tmp_path))
+    assert read.select(F.spark_partition_id()).distinct().count() > 1
+    assert [r.doc_id for r in read.orderBy("start").collect()] == list(range(4000))
+
+
 def test_common_subsequence_counts_words_in_order():
     assert decontaminate.common_subsequence(np.array([1, 2, 3, 2, 5]), np.array([9, 2, 1, 3, 9, 5, 2])) == 3
 
@@ -267,6 +284,8 @@ def test_shards_are_gapless_and_a_new_one_only_takes(spark, docs, empty):
     assert abs((rows["shard"] == 2).mean() - 0.5) < 0.03 and abs((rows["grown"] == 3).mean() - 0.2) < 0.03
     assert sharding.assign_shards(docs, "doc_id", [1.0, 1.0]).count() == docs.count()
     assert sharding.assign_shards(empty, "doc_id", [1.0]).count() == 0
+    clashing = many.select("doc_id", *(F.lit(1).alias(c) for c in "sbn"))
+    assert sharding.assign_shards(clashing, "doc_id", [1.0, 1.0]).columns == ["doc_id", "s", "b", "n", "shard", "slot"]
 
 
 def test_token_files_give_back_all_ids(spark, docs, texts, empty, tmp_path):
@@ -311,7 +330,8 @@ def test_chat_texts_that_hold_marks_come_back(spark):
         assert got[c].round_trips and got[c].n_turns == len(own)
         assert got[c].turns_sha256 == hashlib.sha256(listed.encode()).hexdigest()
         assert got[c].loss_sha256 == hashlib.sha256(loss.encode()).hexdigest()
-    spans = chat_format.format_conversations(frame).select("formatted", chat_format.loss_spans("formatted").alias("spans"), chat_format.loss_texts("formatted").alias("texts"))
+    spans = chat_format.format_conversations(frame).select("formatted", chat_format.loss_spans("formatted").alias("spans"),
+        F.transform(F.filter(chat_format.parse(F.col("formatted")), lambda t: t["role"] == "assistant"), lambda t: t["text"]).alias("texts"))
     for r in spans.collect():
         assert [re.sub(rf"\\({chat_format.MARKS})", r"\1", r.formatted[s.start:s.start + s.length]) for s in r.spans] == r.texts
     assert chat_format.format_conversations(frame.limit(0)).count() == 0
@@ -322,12 +342,14 @@ def test_pipeline_stages_keep_clean_documents(spark, docs, texts, tmp_path):
 
     spark.createDataFrame([(1, " ".join(prose(2, 70)[10:50]))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     clean = spark.createDataFrame([(500 + i, " ".join(prose(500 + i, 90)), "s", "x") for i in range(40)], DOCS)
-    left = docs.unionByName(clean)
+    twice = spark.createDataFrame([(900, " ".join(prose(k, 90)), "s", "x") for k in (900, 901)], DOCS)  # one id on two texts
+    left = docs.unionByName(clean).unionByName(twice)
     for _, stage in corpus_pipeline.STAGES[:-1]:
         left = stage(spark, left, str(tmp_path))
         assert left.columns == docs.columns
         left = left.checkpoint()
-    assert {r.doc_id for r in left.collect()} == {1, 3, 11, *range(500, 540)}
+    assert {r.doc_id for r in left.collect()} == {1, 3, 11, *range(500, 540), 900}
+    assert len([r for r in left.collect() if r.doc_id == 900]) == 2
     assert {r.doc_id: r.text for r in left.collect()}[1] == texts[1]
     packed = corpus_pipeline.STAGES[-1][1](spark, left, str(tmp_path))
     assert packed.select("doc_id").distinct().count() == left.count()
