@@ -352,4 +352,4 @@ def test_pipeline_stages_keep_clean_documents(spark, docs, texts, tmp_path):
     assert len([r for r in left.collect() if r.doc_id == 900]) == 2
     assert {r.doc_id: r.text for r in left.collect()}[1] == texts[1]
     packed = corpus_pipeline.STAGES[-1][1](spark, left, str(tmp_path))
-    assert packed.select("doc_id").distinct().count() == left.count()
+    assert packed.filter("piece = 0").count() == left.count()
