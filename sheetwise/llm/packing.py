@@ -12,25 +12,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetwise.llm.memory import frugal
-from sheetwise.llm.tokens import encoder, text_blocks
+from sheetwise.llm.tokens import BYTES_AT_ONCE, encoder, text_blocks
 from sheetwise.sources.tables import read_table
 
 #: Pieces packed at a time; it bounds a task's memory.
 PIECES_AT_ONCE = 4_000
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: int = 0) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, tokenizer: str, length: int = 2048, end_id: int = 0, bytes_at_once: int = BYTES_AT_ONCE,
+) -> DataFrame:
     """``(doc_id, piece, start, length, ids)`` for ``docs(doc_id, text)``: each text's token
     ids and ``end_id``, cut into pieces of at most ``length``.
 
     Only longer documents are cut, and then all pieces but the first are full.  ``start`` is
     the number of the document's ids before the piece; ``ids`` holds little-endian unsigned
-    32-bit integers.  A null or empty text is one piece that holds the end id."""
+    32-bit integers.  A null or empty text is one piece that holds the end id.  A task encodes
+    about ``bytes_at_once`` of text at a time: fewer take less memory and more time."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = encoder(tokenizer).encode, np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            for some in text_blocks(batch):
+            for some in text_blocks(batch, bytes_at_once):
                 rows = []
                 for row, ids in enumerate(encode(some.column("text"))):
                     ids += end

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 #: Pieces kept at a time; beyond it the store starts anew, so memory stays bounded.
 KEPT_PIECES = 600_000
 #: Bytes of text encoded at a time, but for a longer text.
-BYTES_AT_ONCE = 4_000_000
+BYTES_AT_ONCE = 8_000_000
 CUT = "\x01"
 #: Between two of these a tokenizer may not cut.
 UNSAFE = r"[.,][.,]|\x01|<\|"
@@ -27,13 +27,13 @@ UNSAFE = r"[.,][.,]|\x01|<\|"
 SIGN_BEFORE_STOP = re.compile(r"[\W_][.,]|\s\s")
 
 
-def text_blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def text_blocks(batch: pa.RecordBatch, size: int = BYTES_AT_ONCE) -> Iterator[pa.RecordBatch]:
     """The batch in slices whose ``text`` has a bounded size."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
     start = 0
     while start < len(batch):
         before = ends[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, before + BYTES_AT_ONCE, side="right")))
+        stop = max(start + 1, int(np.searchsorted(ends, before + size, side="right")))
         yield batch.slice(start, stop - start)
         start = stop
 
