@@ -77,8 +77,9 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the token ids of what is left into sequences of 2,048."""
-    return pack(token_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
+    """Pack the token ids of what is left into sequences of 2,048.  Executors still hold memory of
+    the stages before, so texts are encoded in smaller blocks."""
+    return pack(token_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), bytes_at_once=4_000_000))
 
 
 STAGES = [
