@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sheetwise.session import checkpoint_root
-from sheetwise.sources.tables import read_table
 
 #: Turns in a chunk, at most; a power of two.
 TURNS_IN_CHUNK = 4_096
