@@ -9,8 +9,6 @@ one row per distinct spelling rather than one per record.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
 
 from sheetwise.plans import researchers, scholarship_extract
 from sheetwise.sources.workbooks import CELLS_SCHEMA
