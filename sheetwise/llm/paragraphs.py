@@ -28,6 +28,9 @@ STOPS = np.isin(np.arange(256), list(b".!?"))
 BANDS = 4
 #: Words that an anchor's hash covers.
 ANCHOR = 8
+#: Where a mark stands: its document, and its sentence's or first word's number there.
+PLACE = np.dtype([("doc_id", np.int64), ("number", np.int32)])
+SENTENCE, VARIANT, REPEAT = range(3)
 
 
 def word_places(text: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -100,8 +103,10 @@ def _anchors(hashes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, n
 
 
 def _marks(docs: DataFrame, shingle: int, length: int) -> DataFrame:
-    """``(key, around, doc_id, number)``: band keys of sentences, with 0 for ``around``, and
-    anchors with their surroundings and first word."""
+    """``(key, around, doc_id, number, more)``: band keys of sentences, with 0 for ``around``, and
+    anchors with their surroundings and first word.  What occurs several times among some
+    neighbouring texts has one row, with its other places in ``more``, so that a passage of many
+    documents sends few rows to the task that compares them."""
 
     def keyed(text: bytes | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         text = text or b""
@@ -113,16 +118,83 @@ def _marks(docs: DataFrame, shingle: int, length: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), 512):
-                some = batch.slice(start, 512)
+                some = batch.slice(start, 512).sort_by("doc_id")
                 found = [keyed(t.as_py()) for t in some.column("text")]
-                rows = np.repeat(np.arange(len(some)), [len(k) for k, _, _ in found])
                 keys, around, numbers = (np.concatenate(c) for c in zip(*found))
+                places = np.empty(len(keys), PLACE)
+                places["doc_id"] = np.repeat(some.column("doc_id").to_numpy(), [len(k) for k, _, _ in found])
+                places["number"] = numbers
+                order = np.lexsort((around, keys))
+                keys, around, places = keys[order], around[order], places[order]
+                new = _changes(keys, around)
+                at = np.flatnonzero(new)
+                ends = np.append(0, np.cumsum(np.diff(np.append(at, len(keys))) - 1)) * PLACE.itemsize
+                more = pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(places[~new].tobytes())])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys.view(np.int64)), pa.array(around.view(np.int64)), some.column("doc_id").take(pa.array(rows)),
-                     pa.array(numbers.astype(np.int32))], ["key", "around", "doc_id", "number"])
+                    [pa.array(keys[at].view(np.int64)), pa.array(around[at].view(np.int64)), pa.array(places["doc_id"][at]),
+                     pa.array(places["number"][at]), more], ["key", "around", "doc_id", "number", "more"])
 
     return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(
-        run, "key long, around long, doc_id long, number int")
+        run, "key long, around long, doc_id long, number int, more binary")
+
+
+def _changes(*columns: np.ndarray) -> np.ndarray:
+    """Whether each row differs from the one before it."""
+    new = np.ones(len(columns[0]), bool)
+    new[1:] = np.any([c[1:] != c[:-1] for c in columns], axis=0)
+    return new
+
+
+def _shared(marks: DataFrame) -> DataFrame:
+    """``(doc_id, number, kind, first)`` of the marks that occur elsewhere, too.
+
+    A ``SENTENCE`` shares a band key.  A ``REPEAT`` is an anchor whose surroundings all stand
+    further ahead, in document ``first``.  A ``VARIANT`` is the first anchor with its
+    surroundings, where the same anchor has others as well; these are still to be compared.
+
+    Marks are shuffled once and read in order, and only one is remembered at a time."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The first mark of the last group read, whether it is given out, and whether its key has variants.
+        kept, given, varied = None, False, False
+        for batch in batches:
+            if not len(batch):
+                continue
+            if kept is not None:
+                batch = pa.Table.from_batches([kept, batch]).combine_chunks().to_batches()[0]
+            key, around = batch.column("key").to_numpy(), batch.column("around").to_numpy()
+            places = np.empty(len(batch), PLACE)
+            places["doc_id"], places["number"] = batch.column("doc_id").to_numpy(), batch.column("number").to_numpy()
+            new = _changes(key, around)
+            at, group = np.flatnonzero(new), np.cumsum(new) - 1
+            more = batch.column("more").to_pylist()
+            others = np.concatenate([places[~new], np.frombuffer(b"".join(more), PLACE)])
+            of = np.concatenate([group[~new], np.repeat(group, [len(m) // PLACE.itemsize for m in more])])
+            first = places[at]
+            elsewhere = others != first[of]
+            others, of = others[elsewhere], of[elsewhere]
+
+            keys = np.cumsum(_changes(key[at])) - 1
+            variants = np.bincount(keys) > 1
+            variants[0] |= varied
+            sentence = around[at] == 0
+            give = np.where(sentence, np.bincount(of, minlength=len(at)) > 0, variants[keys])
+            given_before, give[0] = given, give[0] and not given
+            out = np.concatenate([first[give], others])
+            kind = np.concatenate([np.where(sentence[give], SENTENCE, VARIANT), np.where(sentence[of], SENTENCE, REPEAT)])
+            ahead = np.concatenate([first["doc_id"][give], first["doc_id"][of]])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(out["doc_id"]), pa.array(out["number"]), pa.array(kind.astype(np.int32)), pa.array(ahead)],
+                ["doc_id", "number", "kind", "first"])
+
+            last = int(at[-1])
+            kept = pa.RecordBatch.from_arrays(
+                [*(batch.column(c).slice(last, 1) for c in ("key", "around", "doc_id", "number")), pa.array([b""], pa.binary())],
+                schema=batch.schema)
+            given, varied = bool(give[-1]) or given_before and len(at) == 1, bool(variants[-1])
+
+    return marks.repartition("key").sortWithinPartitions("key", "around", "doc_id", "number").mapInArrow(
+        run, "doc_id long, number int, kind int, first long")
 
 
 def _read_marked(marked: DataFrame, shingle: int, length: int) -> DataFrame:
@@ -188,19 +260,13 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, shingle: int = 5, pe
     none.  ``doc_id`` is a whole number that names a text."""
     checkpoint_root(spark)
     known = docs.filter(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    marks = _marks(known, shingle, min_words)
-    place = F.struct("doc_id", "number")
     # Anchors with equal surroundings repeat the first of them as a whole; only the first ones
     # are still to be compared with each other.
-    alike = marks.groupBy("key", "around").agg(F.min(place).alias("low"), F.max(place).alias("high"))
-    shared = alike.join(alike.groupBy("key").agg(F.count("*").alias("kinds")), "key").filter(
-        (F.col("low") != F.col("high")) | (F.col("kinds") > 1) & (F.col("around") != 0))
-    again = place > F.col("low")
-    sentence = F.col("around") == 0
-    marked = marks.join(shared, ["key", "around"]).groupBy("doc_id").agg(
-        F.collect_set(F.when(sentence, F.col("number"))).alias("numbers"),
-        F.collect_set(F.when(~sentence & ~again & (F.col("kinds") > 1), F.col("number"))).alias("anchors"),
-        F.collect_set(F.when(~sentence & again, F.struct(F.col("number").alias("at"), F.col("low.doc_id").alias("first")))).alias("repeats"))
+    of = {kind: F.col("kind") == kind for kind in (SENTENCE, VARIANT, REPEAT)}
+    marked = _shared(_marks(known, shingle, min_words)).groupBy("doc_id").agg(
+        F.collect_set(F.when(of[SENTENCE], F.col("number"))).alias("numbers"),
+        F.collect_set(F.when(of[VARIANT], F.col("number"))).alias("anchors"),
+        F.collect_set(F.when(of[REPEAT], F.struct(F.col("number").alias("at"), "first"))).alias("repeats"))
     found = _read_marked(pack_texts(known).join(marked, "doc_id"), shingle, min_words).checkpoint()
 
     parts = found.filter(F.col("text").isNotNull()).withColumn("id", F.format_string("%020d %010d %010d", "doc_id", "word", "word_end"))
