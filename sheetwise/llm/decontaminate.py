@@ -118,7 +118,8 @@ def _search(docs: DataFrame, items: DataFrame, n_docs: int, rank: int, min_cosin
     telling = [vocabulary[r] for r in rarest]
     rare_words, rare_items = np.concatenate(rarest), np.repeat(np.arange(len(known)), [len(r) for r in rarest])
     by_word = np.argsort(rare_words, kind="stable")
-    rare_words, rare_items = rare_words[by_word], rare_items[by_word]
+    rare_items = rare_items[by_word]
+    rare_from = np.searchsorted(rare_words[by_word], np.arange(len(vocabulary) + 1))
     enough = min_telling * np.array([len(r) for r in rarest])
     telling_words, item_words = [t.tolist() for t in telling], [w.tolist() for _, w in known]
     longest = max(map(len, item_words))
@@ -141,7 +142,12 @@ def _search(docs: DataFrame, items: DataFrame, n_docs: int, rank: int, min_cosin
     def candidates(words: np.ndarray) -> np.ndarray:
         """Passages and items that come near each other, as first word and item number."""
         at, number = _lookup(vocabulary, words)
-        if not len(at):
+        # A leak holds enough of the item's rarest words, so the document does, too.
+        present = np.unique(number)
+        low, n = rare_from[present], rare_from[present + 1] - rare_from[present]
+        held = np.bincount(rare_items[np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(low, n)], minlength=len(known))
+        likely = held >= enough
+        if not likely.any():
             return np.empty((0, 2), np.int64)
         alike = shared_runs(words, at)
         starts = np.arange(0, max(1, len(words) - PASSAGE + STEP), STEP)
@@ -151,17 +157,16 @@ def _search(docs: DataFrame, items: DataFrame, n_docs: int, rank: int, min_cosin
         sums = np.concatenate([np.zeros((1, placed.shape[1]), np.float32), np.cumsum(placed[number], axis=0)])
         passages = sums[high] - sums[low]
         size = np.linalg.norm(passages, axis=1)
-        filled = size >= COVERED * lengths.min()
-        starts, passages, size = starts[filled], passages[filled], size[filled]
-        found = np.argwhere(passages @ targets.T >= np.maximum(min_cosine * size[:, None], COVERED * lengths))
-        both = np.concatenate([alike, np.column_stack([starts[found[:, 0]], owner[found[:, 1]]])])
+        some = np.flatnonzero(likely[owner])
+        found = np.argwhere(passages @ targets[some].T >= np.maximum(min_cosine * size[:, None], COVERED * lengths[some]))
+        both = np.concatenate([alike[likely[alike[:, 1]]], np.column_stack([starts[found[:, 0]], owner[some[found[:, 1]]]])])
         start, item = np.divmod(np.unique(both[:, 0] * len(known) + both[:, 1]), len(known))
 
-        # An item's rarest words stand near a leak.  Places of all items' rare words, by item and place:
-        low, high = np.searchsorted(rare_words, number), np.searchsorted(rare_words, number, "right")
-        n = high - low
+        # They stand near each other.  Places of the likely items' rare words, by item and place:
+        low, n = rare_from[number], rare_from[number + 1] - rare_from[number]
         place, length = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(low, n), len(words) + 1
-        rare = np.sort(rare_items[place] * length + np.repeat(at, n))
+        of, near = rare_items[place], np.repeat(at, n)
+        rare = np.sort((of * length + near)[likely[of]])
         begin, end = np.maximum(0, start - longest), np.minimum(len(words), start + PASSAGE + longest)
         near = np.searchsorted(rare, item * length + end) - np.searchsorted(rare, item * length + begin)
         return np.column_stack([start, item])[near >= enough[item]]
@@ -172,7 +177,8 @@ def _search(docs: DataFrame, items: DataFrame, n_docs: int, rank: int, min_cosin
             for row, text in enumerate(batch.column("text")):
                 words = _words(text.as_py())
                 best: dict[int, tuple[float, float, int]] = {}
-                near, listed, last, around = candidates(words).tolist(), words.tolist(), None, set()
+                near, last, around = candidates(words).tolist(), None, set()
+                listed = words.tolist() if near else []
                 for start, i in near:
                     # What does not hold enough of an item's words cannot hold them in order.
                     if start != last:
