@@ -10,6 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -199,10 +200,10 @@ def _shared(marks: DataFrame) -> DataFrame:
 
 def _read_marked(marked: DataFrame, shingle: int, length: int) -> DataFrame:
     """Stretches of the marked texts, from ``word`` up to ``word_end`` and as bytes: sentences
-    have a ``text``, runs of ``length`` words still to be compared a ``run``, and known repeats
+    have a ``text`` and a digest of its words, ``same``; runs of ``length`` words still to be compared a ``run``, and known repeats
     a ``first_doc_id``."""
-    columns = ["doc_id", "word", "word_end", "begin", "end", "text", "run", "first_doc_id"]
-    kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64()]
+    columns = ["doc_id", "word", "word_end", "begin", "end", "text", "same", "run", "first_doc_id"]
+    kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.int64(), pa.int64()]
 
     def stretches(text: bytes, row: dict) -> Iterator[tuple]:
         if row["numbers"]:
@@ -236,12 +237,14 @@ def _read_marked(marked: DataFrame, shingle: int, length: int) -> DataFrame:
                         if first is not None:  # from the first anchor's surroundings to the last one's
                             word, word_end = max(0, word + size - length), min(len(begins), word_end + length)
                         begin, end = int(begins[word]), int(ends[word_end - 1])
-                        rows.append((row["doc_id"], word, word_end, begin, end, text[begin:end] if is_sentence else None, key, first))
+                        own = text[begin:end] if is_sentence else None
+                        same = xxhash.xxh3_128_digest(b" ".join(own.translate(LOWER).split())) if is_sentence else None
+                        rows.append((row["doc_id"], word, word_end, begin, end, own, same, key, first))
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], columns)
 
     return marked.select("packed", "doc_id", "numbers", "anchors", "repeats").mapInArrow(
-        run, "doc_id long, word int, word_end int, begin long, end long, text binary, run long, first_doc_id long")
+        run, "doc_id long, word int, word_end int, begin long, end long, text binary, same binary, run long, first_doc_id long")
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, shingle: int = 5, percent: int = 80, min_words: int = 25) -> DataFrame:
@@ -267,12 +270,14 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, shingle: int = 5, pe
         F.collect_set(F.when(of[SENTENCE], F.col("number"))).alias("numbers"),
         F.collect_set(F.when(of[VARIANT], F.col("number"))).alias("anchors"),
         F.collect_set(F.when(of[REPEAT], F.struct(F.col("number").alias("at"), "first"))).alias("repeats"))
+    stretch = ["doc_id", "word", "word_end", "begin", "end"]
     found = _read_marked(pack_texts(known).join(marked, "doc_id"), shingle, min_words).checkpoint()
 
     parts = found.filter(F.col("text").isNotNull()).withColumn("id", F.format_string("%020d %010d %010d", "doc_id", "word", "word_end"))
-    groups = similar_groups(spark, parts, shingle, percent, bands=10, rows=3)
-    stretch = ["doc_id", "word", "word_end", "begin", "end"]
-    similar = parts.select("id", *stretch).join(groups.filter(F.col("id") != F.col("component")).select("id", "component").distinct(), "id").select(
+    # Sentences of the same words are compared once, for the first of them.
+    kinds = parts.groupBy("same").agg(F.min("id").alias("id"), F.first("text").alias("text")).checkpoint()
+    groups = kinds.select("same", "id").join(similar_groups(spark, kinds, shingle, percent, bands=10, rows=3), "id").select("same", "component")
+    similar = parts.select("id", "same", *stretch).join(groups, "same").filter(F.col("id") != F.col("component")).select(
         *stretch, F.split("component", " ")[0].cast("long").alias("first_doc_id"), F.lit(1).alias("sentence")).distinct()
     runs, at = found.filter(F.col("run").isNotNull()).select("run", *stretch), F.struct("doc_id", "word")
     first = runs.groupBy("run").agg(F.min(at).alias("low"), F.max(at).alias("high")).filter(F.col("low") != F.col("high"))

@@ -168,6 +168,18 @@ def test_passages_cover_every_repeated_run_of_words(spark):
     assert got == expected
 
 
+def test_passages_do_not_depend_on_how_rows_are_batched(spark, docs):
+    """Marks of one passage may be read in several batches."""
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    whole = sorted(paragraphs.repeated_passages(spark, docs).collect())
+    try:
+        spark.conf.set(size, "2")
+        assert sorted(paragraphs.repeated_passages(spark, docs).collect()) == whole
+    finally:
+        spark.conf.set(size, before)
+
+
 def test_short_sentences_at_the_least_similarity_share_a_band():
     """Four runs of five words within five: a similarity of exactly 0.8."""
     def keys(words: list[str]) -> set[int]:
