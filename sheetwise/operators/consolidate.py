@@ -28,6 +28,7 @@ from sheetwise.functions import text
 from sheetwise.operators import sheets
 from sheetwise.operators.components import connected_components
 from sheetwise.operators.sheets import ROW_KEY, SHEET_KEY
+from sheetwise.session import saved_side
 
 # Minimum mean header overlap for two layouts to merge.
 SIMILARITY_THRESHOLD = 0.8
@@ -348,7 +349,7 @@ def vacuous_row_split(inc_cells: DataFrame, profiles: DataFrame) -> DataFrame:
         "path", "sheet_idx", "col_idx",
         (F.col("single_valued") & F.col("always_filled") & (F.col("filled") != 1)).alias("constant"),
     )
-    j = dc.join(prof, ["path", "sheet_idx", "col_idx"])
+    j = dc.join(saved_side(prof, "column-profiles"), ["path", "sheet_idx", "col_idx"])
     vac = F.coalesce(cellf.vacuous_content(), F.lit(True)) | F.col("constant")
     return j.groupBy(*ROW_KEY).agg((~F.max(~vac)).alias("discarded"))
 
