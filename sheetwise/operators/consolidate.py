@@ -359,11 +359,12 @@ def consolidated_cells(inc_cells: DataFrame, unified: DataFrame, split: DataFram
     column's header.  Cells under a blank or missing header are dropped; kinds and values
     are copied unchanged."""
     base = inc_cells.drop("group", "sheet_key")
-    hc = sheets.header_cells(base).select(
-        "path", "sheet_idx", "col_idx", header_key(F.col("header")).alias("hkey")
-    )
-    kept = split.filter(~F.col("discarded")).select(*ROW_KEY)
-    c = inc_cells.join(kept, ROW_KEY, "left_semi").join(hc, ["path", "sheet_idx", "col_idx"])
-    u = unified.select("group", "sheet_key", "hkey", "position", "sheet")
-    out = c.drop("sheet").join(u, ["group", "sheet_key", "hkey"])
+    sheet = inc_cells.select(*SHEET_KEY, "group", "sheet_key").distinct()
+    places = sheets.header_cells(base).select(*SHEET_KEY, "col_idx", header_key(F.col("header")).alias("hkey")).join(sheet, SHEET_KEY).join(
+        unified.select("group", "sheet_key", "hkey", "position", "sheet"), ["group", "sheet_key", "hkey"]
+    ).select(*SHEET_KEY, "col_idx", "group", "sheet", "position")
+    # Data rows are kept unless listed: the discarded ones are the shorter list.
+    discarded = saved_side(split.filter("discarded").select(*ROW_KEY), "discarded-rows")
+    out = sheets.data_cells(inc_cells).join(discarded, ROW_KEY, "left_anti").drop("group", "sheet").join(
+        saved_side(places, "column-places"), [*SHEET_KEY, "col_idx"])
     return out.select("group", "sheet", "path", "row_idx", "position", "kind", "s", "i", "n", "b", "file_ord")
