@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
@@ -88,10 +89,10 @@ class WorkbookReader(ds.DataSourceReader):
         store, root = open_folder(self.folder)
         places = dict(partition.files)
 
-        def contents() -> Iterator[tuple[str, bytes]]:
+        def contents() -> Iterator[tuple[str, BinaryIO]]:
             for path in places:
-                with store.open_input_stream(f"{root}/{path}") as file:
-                    yield path, file.read()
+                with store.open_input_file(f"{root}/{path}") as file:
+                    yield path, file
 
         for batch in decoded_cells(contents(), lambda name, place: self._accepts(sheet=name, sheet_idx=place)):
             numbers = pa.array([places[p] for p in batch.column("path").to_pylist()], pa.int32())
