@@ -21,6 +21,8 @@ from sheetwise.plans.corpus import CONFIG_WORKBOOK, INSTITUTION_SHEET, LEVEL_SHE
 REPORT_PREFIX = "Matricula"
 BANNER_ROW, HEADER_ROW = 1, 3
 BANNER_MARKER = "Ciclo escolar "
+# Report cells that one task sorts into rows at a time.
+CELLS_IN_TASK = 2_000_000
 INSTITUTION = "NOMBRE INSTITUCIÓN"
 FIELDS = ["CAMPO AMPLIO DE FORMACIÓN", "CAMPO ESPECÍFICO DE FORMACIÓN", "CAMPO DETALLADO DE FORMACIÓN"]
 LEVEL = "NIVEL DE ESTUDIOS"
@@ -47,7 +49,8 @@ def recode_closed(c, mapping: dict[str, str]):
 
 def report_rows(cells: DataFrame, header_names: dict[int, str]) -> DataFrame:
     """One wide row per data row of every report, columns named by their index in
-    ``header_names``, plus ``Ciclo``, ``file_ord`` and ``row_idx``.
+    ``header_names``, plus ``Ciclo``, ``file_ord`` and ``row_idx``.  The cells are dealt to as
+    many tasks as their number asks for before they are sorted into rows.
 
     A report without a text banner has the school year ``NONE``; a text banner that names no
     year stops the job."""
@@ -59,7 +62,9 @@ def report_rows(cells: DataFrame, header_names: dict[int, str]) -> DataFrame:
         ).otherwise(F.raise_error(F.concat(F.lit("report banner without a school year: "), "path"))).alias("Ciclo"))
     )
     data = c.filter(F.col("row_idx") > HEADER_ROW)
-    wide = data.groupBy("path", "file_ord", "row_idx").agg(*[
+    row = ["path", "file_ord", "row_idx"]
+    tasks = max(int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-data.count() // CELLS_IN_TASK))
+    wide = data.select(*row, "col_idx", "t").repartition(tasks, *row).groupBy(*row).agg(*[
         F.max(F.when(F.col("col_idx") == k, F.col("t"))).alias(name) for k, name in header_names.items()
     ])
     return wide.join(banner, "path", "left").withColumn("Ciclo", F.coalesce("Ciclo", F.lit("NONE")))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sheetwise.plans import enrollment
+from sheetwise.sources.workbooks import CELLS_SCHEMA
 
 
 def test_first_seen_ids_across_files(spark):
@@ -24,3 +25,17 @@ def test_level_recode(spark):
     bad = spark.createDataFrame([("BACHILLERATO",)], "l string")
     with pytest.raises(Exception, match="BACHILLERATO"):
         bad.select(enrollment.recode_closed(F.col("l"), enrollment.LEVEL_RECODE)).collect()
+
+
+@pytest.fixture
+def report(spark):
+    # A made-up banner report.
+    values = [(1, 0, "Ciclo escolar 2021-2022"), *((r, c, f"{r} {c}") for r in range(4, 104) for c in range(2))]
+    return spark.createDataFrame([("r.xlsx", 0, "s", 0, 1, r, c, "string", v, None, None, None) for r, c, v in values], CELLS_SCHEMA)
+
+
+def test_report_rows_are_dealt_to_tasks_by_their_number(spark, report, monkeypatch):
+    monkeypatch.setattr(enrollment, "CELLS_IN_TASK", 5)
+    rows = enrollment.report_rows(report, {0: "A", 1: "B"})
+    assert rows.rdd.getNumPartitions() == 40
+    assert sorted((r.row_idx, r.A, r.B, r.Ciclo) for r in rows.collect()) == [(r, f"{r} 0", f"{r} 1", "2021-2022") for r in range(4, 104)]
