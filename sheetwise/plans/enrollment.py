@@ -17,6 +17,7 @@ from sheetwise.functions import text
 from sheetwise.operators import sheets
 from sheetwise.operators.numbering import number_rows
 from sheetwise.plans.corpus import CONFIG_WORKBOOK, INSTITUTION_SHEET, LEVEL_SHEET, load_cells
+from sheetwise.session import saved_side
 
 REPORT_PREFIX = "Matricula"
 BANNER_ROW, HEADER_ROW = 1, 3
@@ -67,7 +68,7 @@ def report_rows(cells: DataFrame, header_names: dict[int, str]) -> DataFrame:
     wide = data.select(*row, "col_idx", "t").repartition(tasks, *row).groupBy(*row).agg(*[
         F.max(F.when(F.col("col_idx") == k, F.col("t"))).alias(name) for k, name in header_names.items()
     ])
-    return wide.join(banner, "path", "left").withColumn("Ciclo", F.coalesce("Ciclo", F.lit("NONE")))
+    return wide.join(saved_side(banner, "report-banners"), "path", "left").withColumn("Ciclo", F.coalesce("Ciclo", F.lit("NONE")))
 
 
 def first_seen_ids(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -85,7 +86,9 @@ def first_seen_ids(rows: DataFrame, keys: list[str]) -> DataFrame:
 def enrollment_table(cells: DataFrame, aliases: DataFrame, levels: DataFrame, report_prefix: str = REPORT_PREFIX) -> DataFrame:
     """The stacked, filtered enrolment table with its relation ids."""
     name = F.regexp_extract("path", r"[^/]*$", 0)
-    reports = cells.filter(name.startswith(report_prefix) & (F.col("sheet_idx") == 0))
+    # Names are judged once per file.
+    paths = saved_side(cells.select("path").distinct().filter(name.startswith(report_prefix)), "report-paths")
+    reports = cells.filter(F.col("sheet_idx") == 0).join(paths, "path", "left_semi")
     first = reports.groupBy().agg(F.min(F.struct("file_ord", "path")).alias("f"))
     header = (
         reports.filter(F.col("row_idx") == HEADER_ROW)

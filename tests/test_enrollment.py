@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -39,3 +41,8 @@ def test_report_rows_are_dealt_to_tasks_by_their_number(spark, report, monkeypat
     rows = enrollment.report_rows(report, {0: "A", 1: "B"})
     assert rows.rdd.getNumPartitions() == 40
     assert sorted((r.row_idx, r.A, r.B, r.Ciclo) for r in rows.collect()) == [(r, f"{r} 0", f"{r} 1", "2021-2022") for r in range(4, 104)]
+
+
+def test_report_rows_are_not_gathered_by_report(report):
+    plan = enrollment.report_rows(report, {0: "A", 1: "B"})._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(path#\d+, \d+\)", plan)
