@@ -114,8 +114,10 @@ def edit_distance_pairs(left: DataFrame, right: DataFrame, block: str, key: str,
     and an equi-join on (block, L, segment number, segment text) yields candidates that
     ``levenshtein(a, b, k)`` then verifies.  Right keys shorter than k + 1 have an empty
     segment; they are few per block and are joined on (block, length window) instead."""
-    a = left.select(block, F.col(key).alias("a")).distinct().withColumn("la", F.length("a"))
-    b = right.select(block, F.col(key).alias("b")).distinct().withColumn("lb", F.length("b"))
+    # Keys are short but each becomes scores of substrings, so they are dealt to all cores, not by size.
+    tasks = 4 * left.sparkSession.sparkContext.defaultParallelism
+    a = left.select(block, F.col(key).alias("a")).distinct().repartition(tasks, "a").withColumn("la", F.length("a"))
+    b = right.select(block, F.col(key).alias("b")).distinct().repartition(tasks, "b").withColumn("lb", F.length("b"))
 
     # Right side: one row per segment.
     segs = _segments(F.col("lb"), k)

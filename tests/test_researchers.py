@@ -151,3 +151,9 @@ def test_trained_staff_link_keys(spark):
     )
     got = sorted(tuple(r) for r in faculty.trained_link(teaching, trained).collect())
     assert got == [(1, "ju pé ló", "Inglés"), (2, "jo sm", "Francés")]
+
+
+def test_keys_are_compared_by_all_cores(spark):
+    keys = spark.createDataFrame([("garcia", f"garcia {i:05}") for i in range(50)], "block string, key string")
+    plan = researchers.edit_distance_pairs(keys, keys, "block", "key")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_NUM") >= 2
