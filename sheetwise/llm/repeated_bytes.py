@@ -4,7 +4,11 @@ Equal strings must meet in one task.  Every text is marked at anchors: places wh
 run of bytes has the smallest hash among its neighbours.  Any two equal strings of the wanted
 length have an anchor at the same place within them, so the surroundings of equal anchors,
 brought together by the anchor's hash, hold all repeats.  Anchors that occur once drop out
-before any text moves.  Each shard of surroundings is then sorted by a suffix array."""
+before any text moves.  Each shard of surroundings is then sorted by a suffix array.
+
+The strings around an anchor are told apart by where the anchor lies in them.  All strings of
+one such step share a core of bytes, so surroundings that have no core in common are not
+sorted, and an anchor that very many texts hold is dealt out by its cores."""
 
 from __future__ import annotations
 
@@ -26,6 +30,11 @@ from sheetwise.sources.tables import read_table
 #: Bytes that an anchor's hash covers, and bytes sorted at a time.
 ANCHOR = 24
 BLOCK = 1_000_000
+#: Texts from which on an anchor's surroundings are dealt out by core, and cores for an anchor.
+MANY = 10_000
+CORES = 4
+#: Surroundings that a task remembers, to tell equal ones before they are shuffled.
+REMEMBERED = 50_000
 
 
 def slide(values: np.ndarray, width: int, pick) -> np.ndarray:
@@ -56,7 +65,9 @@ def anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _anchor_table(texts: DataFrame, length: int) -> DataFrame:
-    """``(key, doc_id, at, tag)``: an anchor's hash and place, and a tag of its whole text."""
+    """``(key, doc_id, at, tag)``: an anchor's hash and place, and a tag of its whole text.
+
+    Of equal anchors in a text only the first has a row, with ``at`` as its complement ``~at``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -64,9 +75,14 @@ def _anchor_table(texts: DataFrame, length: int) -> DataFrame:
                 some = batch.slice(start, 512)
                 found = [anchors(t.as_py() or b"", length) for t in some.column("text")]
                 rows = np.repeat(np.arange(len(some)), [len(at) for at, _ in found])
+                keys, places = np.concatenate([k for _, k in found]).view(np.int64), np.concatenate([at for at, _ in found]).astype(np.int32)
+                order = np.lexsort((places, keys, rows))
+                rows, keys, places = rows[order], keys[order], places[order]
+                heads = np.flatnonzero(np.append(True, (rows[1:] != rows[:-1]) | (keys[1:] != keys[:-1]))[:len(rows)])
+                alone = np.diff(heads, append=len(rows)) == 1
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate([k for _, k in found]).view(np.int64)), some.column("doc_id").take(pa.array(rows)),
-                     pa.array(np.concatenate([at for at, _ in found]).astype(np.int32)), some.column("tag").take(pa.array(rows))],
+                    [pa.array(keys[heads]), some.column("doc_id").take(pa.array(rows[heads])),
+                     pa.array(np.where(alone, places[heads], ~places[heads])), some.column("tag").take(pa.array(rows[heads]))],
                     ["key", "doc_id", "at", "tag"])
 
     kind = texts.schema["doc_id"].dataType.simpleString()
@@ -86,53 +102,132 @@ def pack_texts(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(run, f"doc_id {kind}, packed binary")
 
 
+def core_sizes(length: int) -> tuple[int, int]:
+    """How far apart the cores of an anchor begin, and their bytes.
+
+    Core ``j`` begins ``j`` steps before the anchor.  It lies in each string of ``length`` bytes
+    that begins there or less than a step before."""
+    step = -(-(length - ANCHOR + 1) // CORES)
+    return step, length - step + 1
+
+
+def _pieces(text: bytes, key: int, at: int, many: bool, length: int) -> Iterator[tuple[int, int, int]]:
+    """``(key, begin, end)`` of an anchor's surroundings: all in one, or those of each core under
+    a key of its own."""
+    if not many:
+        yield key, max(0, at + ANCHOR - length), min(len(text), at + length)
+        return
+    step, size = core_sizes(length)
+    for j in range(CORES):
+        core = at - j * step
+        if core >= 0 and core + size <= len(text):
+            digest = hashlib.blake2b(text[core:core + size], digest_size=8, salt=bytes([j])).digest()
+            yield int.from_bytes(digest, "little", signed=True), max(0, core - step + 1), min(len(text), core + length)
+
+
+def _places(text: bytes, at: int) -> Iterator[int]:
+    """Places of a marked anchor: one, or for a complement all from the first on."""
+    if at >= 0:
+        yield at
+        return
+    at = ~at
+    anchor = text[at:at + ANCHOR]
+    while at >= 0:
+        yield at
+        at = text.find(anchor, at + 1)
+
+
 def _surroundings(marked: DataFrame, length: int) -> DataFrame:
-    """``(key, doc_id, start, part)``: for each marked anchor, all bytes that a string of
-    ``length`` around it can hold."""
+    """``(key, doc_id, start, lead, part)``: for each marked anchor, all bytes that a string of
+    ``length`` around it can hold, and the anchor's place in them.
+
+    Surroundings that the task has met at an earlier place are repeats.  Such a stretch has an
+    empty ``part``, and its size as ``lead``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor().decompress
+        met: dict[tuple[int, int, bytes], tuple] = {}
         for batch in batches:
             for start in range(0, len(batch), 256):
                 some = batch.slice(start, 256)
-                rows, keys, starts, parts = [], [], [], []
-                for row, (packed, marks) in enumerate(zip(some.column("packed"), some.column("marks").to_pylist(), strict=True)):
+                found = []
+                for row, (doc, packed, marks) in enumerate(zip(
+                        some.column("doc_id").to_pylist(), some.column("packed"), some.column("marks").to_pylist(), strict=True)):
                     text = unpack(packed.as_py())
-                    for mark in marks:
-                        begin = max(0, mark["at"] + ANCHOR - length)
-                        rows.append(row)
-                        keys.append(mark["key"])
-                        starts.append(begin)
-                        parts.append(text[begin:mark["at"] + length])
+                    again: list[list[int]] = []
+                    for at, key, many in sorted((at, m["key"], m["many"]) for m in marks for at in _places(text, m["at"])):
+                        for name, begin, end in _pieces(text, key, at, many, length):
+                            part = text[begin:end]
+                            place, same = (doc, begin), (name, at - begin, part)
+                            if met.get(same, place) < place:
+                                if again and again[-1][0] <= begin <= again[-1][1]:
+                                    again[-1][1] = max(again[-1][1], end)
+                                else:
+                                    again.append([begin, end, key])
+                            else:
+                                met[same] = place
+                                found.append((name, row, begin, at - begin, part))
+                    # Any key will do for a known repeat; its place spreads them.
+                    found += [((key ^ begin * 0x9E3779B97F4A7C1) % 2**63, row, begin, end - begin, b"") for begin, end, key in again]
+                    if len(met) > REMEMBERED:
+                        met.clear()
+                keys, rows, starts, leads, parts = zip(*found, strict=True) if found else ((),) * 5
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(keys, pa.int64()), some.column("doc_id").take(pa.array(rows, pa.int64())), pa.array(starts, pa.int64()),
-                     pa.array(parts, pa.binary())], ["key", "doc_id", "start", "part"])
+                     pa.array(leads, pa.int32()), pa.array(parts, pa.binary())], ["key", "doc_id", "start", "lead", "part"])
 
     kind = marked.schema["doc_id"].dataType.simpleString()
-    return marked.select("doc_id", "packed", "marks").mapInArrow(run, f"key long, doc_id {kind}, start long, part binary")
+    return marked.select("doc_id", "packed", "marks").mapInArrow(run, f"key long, doc_id {kind}, start long, lead int, part binary")
+
+
+def shared_stretches(parts: list[bytes], keys: np.ndarray, leads: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Begin and end, within each part, of the strings whose core another part of the same key
+    has too; an end of 0 if there are none."""
+    step, size = core_sizes(length)
+    sizes = np.array([len(p) for p in parts])
+    offsets = np.cumsum(sizes) - sizes
+    hashes, reach, base = np.frombuffer(b"".join(parts), np.uint8).astype(np.uint64) + np.uint64(1), 1, 0x9E3779B97F4A7C15
+    while 2 * reach <= size:
+        hashes = hashes[:-reach] * np.uint64(pow(base, reach, 2**64)) + hashes[reach:]
+        reach *= 2
+    begin, end = sizes.copy(), np.zeros(len(parts), np.int64)
+    for j in range(CORES):
+        core = leads - j * step
+        inside = np.flatnonzero((core >= 0) & (core + size <= sizes))
+        at = offsets[inside] + core[inside]
+        names = mix(mix(hashes[at]) + hashes[at + size - reach]) ^ keys[inside].view(np.uint64)
+        _, which, counts = np.unique(names, return_inverse=True, return_counts=True)
+        inside = inside[counts[which] > 1]
+        begin[inside] = np.minimum(begin[inside], np.maximum(core[inside] - step + 1, 0))
+        end[inside] = np.maximum(end[inside], np.minimum(core[inside] + length, sizes[inside]))
+    return begin, end
 
 
 def repeated_windows(
-    parts: list[bytes], keys: np.ndarray, docs: np.ndarray, starts: np.ndarray, length: int,
+    parts: list[bytes], keys: np.ndarray, docs: np.ndarray, starts: np.ndarray, leads: np.ndarray, length: int,
 ) -> list[tuple[int, int, int]]:
     """``(part, begin, end)``: stretches of each part that are covered by strings of ``length``
-    bytes with an earlier occurrence.  ``keys`` are the parts' anchors; ``docs`` and ``starts``
-    give the order of places.
+    bytes with an earlier occurrence.  ``keys`` are the parts' anchors and ``leads`` the anchors'
+    places in them; ``docs`` and ``starts`` give the order of places.  An empty part stands for
+    a known repeat of ``leads`` bytes.
 
     Equal parts are sorted once: all but the first are repeats as a whole."""
-    first: dict[bytes, int] = {}
+    first: dict[tuple[int, int, bytes], int] = {}
+    names = list(zip(keys.tolist(), leads.tolist(), parts, strict=True))
     for i in np.lexsort((starts, docs)).tolist():
-        first.setdefault(parts[i], i)
-    stretches = [(i, 0, len(p)) for i, p in enumerate(parts)
-                 if first[p] != i and (docs[i], starts[i]) != (docs[first[p]], starts[first[p]])]
-    # An anchor whose surroundings are all equal has no other repeats.
-    chosen = np.array(list(first.values()))
-    _, which, counts = np.unique(keys[chosen], return_inverse=True, return_counts=True)
-    chosen = chosen[counts[which] > 1]
+        if parts[i]:
+            first.setdefault(names[i], i)
+    stretches = [(i, 0, len(p) or int(leads[i])) for i, p in enumerate(parts)
+                 if not p or (docs[i], starts[i]) != (docs[first[names[i]]], starts[first[names[i]]])]
+    chosen = np.array(list(first.values()), np.int64)
+    if not len(chosen):
+        return stretches
+    cut, stop = shared_stretches([parts[i] for i in chosen.tolist()], keys[chosen], leads[chosen], length)
+    chosen, cut, stop = chosen[stop > 0], cut[stop > 0], stop[stop > 0]
     if not len(chosen):
         return stretches
-    text = np.frombuffer(b"".join([parts[i] for i in chosen.tolist()]), np.uint8)
-    sizes = np.array([len(parts[i]) for i in chosen.tolist()])
+    text = np.frombuffer(b"".join([parts[i][a:b] for i, a, b in zip(chosen.tolist(), cut.tolist(), stop.tolist(), strict=True)]), np.uint8)
+    sizes = stop - cut
     owner = np.repeat(np.arange(len(chosen)), sizes)
     within = np.arange(len(text)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     order = suffix_array(text, length)
@@ -141,7 +236,7 @@ def repeated_windows(
     # A start too near its part's end names no string; what sorts around it still may be equal.
     group = np.cumsum(shared < length)[whole]
     order = order[whole]
-    doc, place = docs[chosen][owner[order]], starts[chosen][owner[order]] + within[order]
+    doc, place = docs[chosen][owner[order]], (starts[chosen] + cut)[owner[order]] + within[order]
     by = np.lexsort((place, doc, group))
     head = np.append(True, group[by][1:] != group[by][:-1])
     lead = by[np.maximum.accumulate(np.where(head, np.arange(len(by)), 0))]
@@ -149,7 +244,8 @@ def repeated_windows(
     if len(again):
         breaks = np.flatnonzero((np.diff(again) > 1) | (np.diff(owner[again]) > 0))
         for a, b in zip(again[np.append(0, breaks + 1)].tolist(), again[np.append(breaks, len(again) - 1)].tolist(), strict=True):
-            stretches.append((int(chosen[owner[a]]), int(within[a]), int(within[b]) + length))
+            ahead = int(cut[owner[a]])
+            stretches.append((int(chosen[owner[a]]), ahead + int(within[a]), ahead + int(within[b]) + length))
     return stretches
 
 
@@ -160,7 +256,8 @@ def _sorted_shards(parts: DataFrame, length: int) -> DataFrame:
         def search(table: pa.Table) -> pa.RecordBatch:
             ranks = np.unique(table.column("doc_id").to_numpy(), return_inverse=True)[1]
             starts = table.column("start").to_numpy()
-            found = repeated_windows(table.column("part").to_pylist(), table.column("key").to_numpy(), ranks, starts, length)
+            found = repeated_windows(
+                table.column("part").to_pylist(), table.column("key").to_numpy(), ranks, starts, table.column("lead").to_numpy(), length)
             rows, begin, end = np.array(found, np.int64).reshape(-1, 3).T
             return pa.RecordBatch.from_arrays(
                 [table.column("doc_id").take(pa.array(rows)).combine_chunks(), pa.array(starts[rows] + begin), pa.array(starts[rows] + end)],
@@ -172,7 +269,7 @@ def _sorted_shards(parts: DataFrame, length: int) -> DataFrame:
                 some = batch.slice(start, 2048)
                 waiting.append(some)
                 size += some.column("part").nbytes
-                if size > BLOCK:
+                if size > BLOCK and waiting[0].column("key")[0] != some.column("key")[-1]:
                     table = pa.Table.from_batches(waiting)
                     keys = table.column("key").to_numpy()
                     cut = int(np.searchsorted(keys, keys[-1]))  # the last key may go on
@@ -209,8 +306,10 @@ def repeated_spans(spark: SparkSession, docs: DataFrame, length: int = 100, pack
     tag = F.shiftrightunsigned(F.xxhash64("text"), 16)
     table = _anchor_table(known.select("doc_id", F.col("text").cast("binary").alias("text"), tag.alias("tag")), length)
     same, place = Window.partitionBy("key"), F.struct("tag", "at")
-    shared = table.withColumn("low", F.min(place).over(same)).withColumn("high", F.max(place).over(same)).filter(F.col("low") != F.col("high"))
-    marks = shared.groupBy("doc_id").agg(F.collect_set(F.struct("key", "at")).alias("marks")).join(copies, "doc_id", "left_anti")
+    shared = table.select(
+        "*", F.min(place).over(same).alias("low"), F.max(place).over(same).alias("high"), F.min("at").over(same).alias("least"),
+        (F.count("at").over(same) > MANY).alias("many")).filter((F.col("low") != F.col("high")) | (F.col("least") < 0))
+    marks = shared.groupBy("doc_id").agg(F.collect_set(F.struct("key", "at", "many")).alias("marks")).join(copies, "doc_id", "left_anti")
     parts = _surroundings(packed.join(marks, "doc_id"), length)
     found = _sorted_shards(parts, length).unionByName(
         copies.select("doc_id", F.lit(0).cast("long").alias("begin"), F.col("size").cast("long").alias("end")))

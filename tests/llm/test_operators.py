@@ -122,6 +122,30 @@ def test_repeated_bytes_equal_every_window(spark, docs, texts, empty):
     assert repeated_bytes.repeated_spans(spark, empty).count() == 0
 
 
+def test_an_anchor_of_very_many_texts_is_dealt_out_by_core(spark, monkeypatch):
+    """A phrase in unlike texts, half of which share a longer passage around it."""
+    monkeypatch.setattr(repeated_bytes, "MANY", 5)
+    phrase, passage = " ".join(prose(20, 9)), " ".join(prose(21, 6))
+    texts = {i: " ".join([*prose(30 + i, 30), passage if i % 2 else "", phrase, *prose(90 + i, 30)]) for i in range(40)}
+    table = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r.doc_id: [tuple(s) for s in r.spans] for r in repeated_bytes.repeated_spans(spark, table).collect()} == plain_spans(texts, 100)
+    at = {i: t.encode().index(phrase.encode()) + 20 for i, t in texts.items()}
+    keys = [{key for key, _, _ in repeated_bytes._pieces(t.encode(), 1, at[i], True, 100)} for i, t in texts.items()]
+    assert len(set.union(*keys)) > 40
+    assert not keys[0] & keys[2]  # the phrase alone is too short to be a repeat
+
+
+def test_equal_surroundings_in_a_task_are_shuffled_once(spark):
+    """One phrase over and over: all but its first surroundings are known repeats."""
+    texts = {i: "over and over, " * 400 + " ".join(prose(40 + i, 20)) for i in range(6)}
+    table = spark.createDataFrame(list(texts.items()), "doc_id long, text string").coalesce(1)
+    marks = repeated_bytes._anchor_table(table.select("doc_id", F.encode("text", "utf-8").alias("text"), F.col("doc_id").alias("tag")), 100)
+    marked = repeated_bytes.pack_texts(table).join(marks.groupBy("doc_id").agg(
+        F.collect_list(F.struct("key", "at", F.lit(False).alias("many"))).alias("marks")), "doc_id").coalesce(1)
+    assert repeated_bytes._surroundings(marked, 100).count() < 200
+    assert {r.doc_id: [tuple(s) for s in r.spans] for r in repeated_bytes.repeated_spans(spark, table).collect()} == plain_spans(texts, 100)
+
+
 def test_suffix_arrays_and_common_prefixes():
     rng = random.Random(3)
     for _ in range(300):
