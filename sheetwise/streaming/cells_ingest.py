@@ -6,9 +6,12 @@ Each micro-batch is
 1. appended to the corpus table under a folder named after its batch id, written in
    overwrite mode: a batch replayed after a failure rewrites the same folder, so every row
    lands exactly once;
-2. folded into the header catalog: only the sheets the batch touched are recomputed from
-   the corpus table (a header row that arrives after data rows replaces the earlier
-   guess), and the new catalog is written as a version named after the batch id.
+2. folded into the header catalog, whose new version is named after the batch id.
+
+A sheet's header row only ever moves up: it is the first row with a cell in column 0.  So cells
+below the first such row seen so far never count again, and each version keeps the few others.
+A header row that arrives late, or in pieces over several batches, is then whole without reading
+the corpus again, and a batch costs as much as its own cells.
 
 Progress lives in the stream's checkpoint folder, so a restarted query resumes with the
 first batch it had not committed.
@@ -19,10 +22,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheetwise.functions import cells as cellf
 from sheetwise.operators import sheets
+from sheetwise.session import saved_side
 from sheetwise.sources.workbooks import CELLS_SCHEMA
 
-CATALOG_COLUMNS = ["path", "sheet_idx", "sheet", "header_row", "col_idx", "header"]
+#: What a catalog version keeps of a cell that is, or may become, part of a header.
+CANDIDATE_COLUMNS = [*sheets.CELL_KEY, "sheet", "header"]
 
 
 def _list_versions(spark: SparkSession, folder: str) -> list[int]:
@@ -45,38 +51,26 @@ def current_catalog(spark: SparkSession, catalog_dir: str) -> DataFrame:
     versions = _list_versions(spark, catalog_dir)
     if not versions:
         return sheets.header_catalog(spark.createDataFrame([], CELLS_SCHEMA))
-    return spark.read.parquet(f"{catalog_dir}/v={versions[-1]}")
-
-
-# Number of path buckets the corpus table is partitioned by.
-PATH_BUCKETS = 64
-
-
-def path_bucket(path: F.Column, buckets: int = PATH_BUCKETS) -> F.Column:
-    return F.pmod(F.xxhash64(path), F.lit(buckets)).cast("int")
+    return spark.read.parquet(f"{catalog_dir}/v={versions[-1]}").filter(F.col("row_idx") == F.col("header_row")).select(
+        "path", "sheet_idx", "sheet", "header_row", "col_idx", "header")
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, corpus_dir: str, catalog_dir: str) -> None:
-    """Append one micro-batch to the corpus and write the next catalog version.
-
-    The corpus is partitioned by batch and by a bucket of the path.  Recomputing the
-    touched sheets joins the corpus with them on the bucket too, so dynamic partition
-    pruning reads only the buckets this batch touched, not the whole corpus."""
-    (batch.withColumn("bucket", path_bucket(F.col("path")))
-     .write.mode("overwrite").partitionBy("bucket").parquet(f"{corpus_dir}/batch={batch_id}"))
-    touched = (
-        spark.read.parquet(f"{corpus_dir}/batch={batch_id}")
-        .select("bucket", *sheets.SHEET_KEY).distinct()
-    )
-    corpus = spark.read.parquet(corpus_dir)
-    affected = corpus.join(touched, ["bucket", *sheets.SHEET_KEY], "left_semi").drop("batch", "bucket")
-    fresh = sheets.header_catalog(affected)
+    """Append one micro-batch to the corpus and write the next catalog version, from the last
+    version and the batch alone.
+
+    A version holds all cells down to their sheet's header row (``header_row``); of a sheet
+    without one so far, all cells."""
+    batch.write.mode("overwrite").parquet(f"{corpus_dir}/batch={batch_id}")
+    arrived = spark.read.schema(CELLS_SCHEMA).parquet(f"{corpus_dir}/batch={batch_id}")
+    candidates = sheets.non_marker(arrived).withColumn("header", cellf.cell_text()).select(*CANDIDATE_COLUMNS)
     previous = [v for v in _list_versions(spark, catalog_dir) if v < batch_id]
     if previous:
-        old = spark.read.parquet(f"{catalog_dir}/v={previous[-1]}").join(
-            touched.select(*sheets.SHEET_KEY), sheets.SHEET_KEY, "left_anti")
-        fresh = old.unionByName(fresh.select(*CATALOG_COLUMNS))
-    fresh.select(*CATALOG_COLUMNS).write.mode("overwrite").parquet(f"{catalog_dir}/v={batch_id}")
+        candidates = candidates.unionByName(spark.read.parquet(f"{catalog_dir}/v={previous[-1]}").select(*CANDIDATE_COLUMNS))
+    first = saved_side(sheets.header_rows(candidates), "header-rows")
+    candidates.join(first, sheets.SHEET_KEY, "left").filter(
+        F.col("header_row").isNull() | (F.col("row_idx") <= F.col("header_row"))
+    ).write.mode("overwrite").parquet(f"{catalog_dir}/v={batch_id}")
 
 
 def start_ingest(
@@ -90,7 +84,7 @@ def start_ingest(
 ):
     """Start the ingest query; returns the ``StreamingQuery``.
 
-    ``available_now`` processes what has arrived and stops (scheduled runs); otherwise the
+    A batch takes up to ``files_per_batch`` files, which its tasks share.  ``available_now`` processes what has arrived and stops (scheduled runs); otherwise the
     query keeps polling the landing folder."""
     stream = (
         spark.readStream.schema(CELLS_SCHEMA)
