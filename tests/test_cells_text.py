@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from decimal import Decimal
 
 from sheetwise.functions import cells
@@ -12,3 +13,11 @@ def test_numbers_keep_all_their_digits(spark):
     df = spark.createDataFrame([(v,) for v in values], "n double")
     got = [r.t for r in df.select(cells.number_text("n").alias("t")).collect()]
     assert got == [format(Decimal(repr(v)), "f").removesuffix(".0") for v in values]
+
+
+def test_code_for_cell_text_is_short_enough_to_be_compiled(spark, capsys):
+    """The JVM interprets methods of more than 8,000 bytes, which is several times slower."""
+    cells_like = spark.range(9).selectExpr("rand() AS n", "string(id) AS s", "id AS i", "'float' AS kind")
+    cells_like.select(cells.normal_form()).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
