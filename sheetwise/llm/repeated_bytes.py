@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
+from sheetwise.llm.memory import frugal
 from sheetwise.llm.suffix_array import common_prefixes, suffix_array
 from sheetwise.llm.text import mix
 from sheetwise.session import checkpoint_root
@@ -29,7 +30,7 @@ from sheetwise.sources.tables import read_table
 
 #: Bytes that an anchor's hash covers, and bytes sorted at a time.
 ANCHOR = 24
-BLOCK = 1_000_000
+BLOCK = 500_000
 #: Texts from which on an anchor's surroundings are dealt out by core, and cores for an anchor.
 MANY = 10_000
 CORES = 4
@@ -86,7 +87,7 @@ def _anchor_table(texts: DataFrame, length: int) -> DataFrame:
                     ["key", "doc_id", "at", "tag"])
 
     kind = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(run, f"key long, doc_id {kind}, at int, tag long")
+    return texts.mapInArrow(frugal(run), f"key long, doc_id {kind}, at int, tag long")
 
 
 def pack_texts(docs: DataFrame) -> DataFrame:
@@ -99,7 +100,7 @@ def pack_texts(docs: DataFrame) -> DataFrame:
                 [batch.column("doc_id"), pa.array([compress(t.as_py() or b"") for t in batch.column("text")], pa.binary())], ["doc_id", "packed"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(run, f"doc_id {kind}, packed binary")
+    return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(frugal(run), f"doc_id {kind}, packed binary")
 
 
 def core_sizes(length: int) -> tuple[int, int]:
@@ -177,7 +178,7 @@ def _surroundings(marked: DataFrame, length: int) -> DataFrame:
                      pa.array(leads, pa.int32()), pa.array(parts, pa.binary())], ["key", "doc_id", "start", "lead", "part"])
 
     kind = marked.schema["doc_id"].dataType.simpleString()
-    return marked.select("doc_id", "packed", "marks").mapInArrow(run, f"key long, doc_id {kind}, start long, lead int, part binary")
+    return marked.select("doc_id", "packed", "marks").mapInArrow(frugal(run), f"key long, doc_id {kind}, start long, lead int, part binary")
 
 
 def shared_stretches(parts: list[bytes], keys: np.ndarray, leads: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -280,7 +281,7 @@ def _sorted_shards(parts: DataFrame, length: int) -> DataFrame:
             yield search(pa.Table.from_batches(waiting))
 
     kind = parts.schema["doc_id"].dataType.simpleString()
-    return parts.repartition("key").sortWithinPartitions("key").mapInArrow(run, f"doc_id {kind}, begin long, end long")
+    return parts.repartition("key").sortWithinPartitions("key").mapInArrow(frugal(run), f"doc_id {kind}, begin long, end long")
 
 
 def repeated_spans(spark: SparkSession, docs: DataFrame, length: int = 100, packed: DataFrame | None = None) -> DataFrame:
@@ -341,7 +342,7 @@ def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
 
     found = spans.select(F.col("doc_id").alias("__id"), F.col("spans").alias("__spans"))
     joined = docs.join(found, F.col("doc_id") == F.col("__id"), "left").drop("__id")
-    return joined.mapInArrow(run, StructType([*docs.schema.fields, StructField("__cut", BooleanType())]))
+    return joined.mapInArrow(frugal(run), StructType([*docs.schema.fields, StructField("__cut", BooleanType())]))
 
 
 def _describe(joined: DataFrame) -> DataFrame:
@@ -362,7 +363,7 @@ def _describe(joined: DataFrame) -> DataFrame:
 
     kind = joined.schema["doc_id"].dataType.simpleString()
     return joined.select("doc_id", "packed", "spans").mapInArrow(
-        run, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+        frugal(run), f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
 def document_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sheetwise.llm import (
-    chat_format, decontaminate, near_duplicates, packing, paragraphs, quality, repeated_bytes, sharding, suffix_array,
+    chat_format, decontaminate, memory, near_duplicates, packing, paragraphs, quality, repeated_bytes, sharding, suffix_array,
     token_files, tokens, url_rules,
 )
 from sheetwise.llm.text import word_hashes
@@ -146,6 +146,16 @@ def test_equal_surroundings_in_a_task_are_shuffled_once(spark):
     assert {r.doc_id: [tuple(s) for s in r.spans] for r in repeated_bytes.repeated_spans(spark, table).collect()} == plain_spans(texts, 100)
 
 
+def test_searches_for_repeated_bytes_give_memory_back(spark, docs, monkeypatch):
+    tasks, given, plain = [], [], type(docs).mapInArrow
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda self, run, *a, **b: tasks.append(run) or plain(self, run, *a, **b))
+    repeated_bytes.cut_spans(docs, repeated_bytes.repeated_spans(spark, docs))
+    monkeypatch.setattr(memory, "give_back", lambda: given.append(True))
+    for run in tasks:
+        list(run(iter([])))
+    assert len(tasks) == len(given) == 5
+
+
 def test_suffix_arrays_and_common_prefixes():
     rng = random.Random(3)
     for _ in range(300):
