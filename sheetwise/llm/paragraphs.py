@@ -15,10 +15,11 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sheetwise.llm.memory import frugal
 from sheetwise.llm.repeated_bytes import slide, pack_texts
 from sheetwise.llm.similarity import similar_groups
 from sheetwise.llm.text import LOWER, mix, window_hashes, word_hashes
-from sheetwise.session import checkpoint_root
+from sheetwise.session import checkpoint_root, saved
 from sheetwise.sources.tables import read_table
 
 SPACES = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
@@ -61,7 +62,8 @@ def sentences(text: bytes, shingle: int) -> tuple[np.ndarray, np.ndarray]:
     data = np.frombuffer(text, np.uint8)
     stops = np.append(np.flatnonzero(STOPS[data[ends - 1]]) + 1, len(ends))
     lines = np.searchsorted(begins, np.flatnonzero(data == 10))
-    found = {*_pieces(np.unique(stops), shingle), *_pieces(np.unique(np.append(stops, lines)), shingle)}
+    stops, both = np.unique(stops), np.unique(np.append(stops, lines))
+    found = {*_pieces(both, shingle), *(_pieces(stops, shingle) if len(both) > len(stops) else ())}
     return tuple(np.array(sorted(found), np.int64).reshape(-1, 2).T)
 
 
@@ -73,21 +75,19 @@ def _band_keys(text: bytes, hashes: np.ndarray, shingle: int) -> tuple[np.ndarra
         return np.empty(0, np.uint64), starts
     hashes = np.append(window_hashes(hashes, shingle), ~np.uint64(0))
     cuts = np.column_stack([starts, ends - shingle + 1]).ravel()
-    keys, owners = [], []
-    for band in range(BANDS):
-        of = np.arange(len(starts)) if band == 0 else np.flatnonzero(ends - starts - shingle + 1 >= 4)
-        lowest = np.minimum.reduceat(mix(hashes ^ np.uint64(band * 0x9E3779B97F4A7C15 % 2**64)), cuts)[::2]
-        keys.append(mix(lowest[of] + np.uint64(band)))
-        owners.append(of)
-    return np.concatenate(keys), np.concatenate(owners)
+    bands = np.arange(BANDS, dtype=np.uint64)[:, None]
+    lowest = np.minimum.reduceat(mix(hashes ^ bands * np.uint64(0x9E3779B97F4A7C15)), cuts, axis=1)[:, ::2]
+    used = (bands == 0) | (ends - starts - shingle + 1 >= 4)
+    return mix(lowest + bands)[used], np.nonzero(used)[1]
 
 
 def _runs(hashes: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
     """A hash of the ``size`` words from each place in ``at``."""
-    out = np.zeros(len(at), np.uint64)
-    for i in range(size):
-        out = out * np.uint64(0x9E3779B97F4A7C15) + hashes[at + i]
-    return mix(out)
+    reach = 1
+    while 2 * reach <= size:
+        hashes = hashes[:-reach] * np.uint64(pow(0x9E3779B97F4A7C15, reach, 2**64)) + hashes[reach:]
+        reach *= 2
+    return mix(mix(hashes[at]) + hashes[at + size - reach])
 
 
 def _anchors(hashes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -136,7 +136,7 @@ def _marks(docs: DataFrame, shingle: int, length: int) -> DataFrame:
                      pa.array(places["number"][at]), more], ["key", "around", "doc_id", "number", "more"])
 
     return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(
-        run, "key long, around long, doc_id long, number int, more binary")
+        frugal(run), "key long, around long, doc_id long, number int, more binary")
 
 
 def _changes(*columns: np.ndarray) -> np.ndarray:
@@ -195,7 +195,7 @@ def _shared(marks: DataFrame) -> DataFrame:
             given, varied = bool(give[-1]) or given_before and len(at) == 1, bool(variants[-1])
 
     return marks.repartition("key").sortWithinPartitions("key", "around", "doc_id", "number").mapInArrow(
-        run, "doc_id long, number int, kind int, first long")
+        frugal(run), "doc_id long, number int, kind int, first long")
 
 
 def _read_marked(marked: DataFrame, shingle: int, length: int) -> DataFrame:
@@ -244,7 +244,7 @@ def _read_marked(marked: DataFrame, shingle: int, length: int) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], columns)
 
     return marked.select("packed", "doc_id", "numbers", "anchors", "repeats").mapInArrow(
-        run, "doc_id long, word int, word_end int, begin long, end long, text binary, same binary, run long, first_doc_id long")
+        frugal(run), "doc_id long, word int, word_end int, begin long, end long, text binary, same binary, run long, first_doc_id long")
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, shingle: int = 5, percent: int = 80, min_words: int = 25) -> DataFrame:
@@ -271,11 +271,11 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, shingle: int = 5, pe
         F.collect_set(F.when(of[VARIANT], F.col("number"))).alias("anchors"),
         F.collect_set(F.when(of[REPEAT], F.struct(F.col("number").alias("at"), "first"))).alias("repeats"))
     stretch = ["doc_id", "word", "word_end", "begin", "end"]
-    found = _read_marked(pack_texts(known).join(marked, "doc_id"), shingle, min_words).checkpoint()
+    found = saved(_read_marked(pack_texts(known).join(marked, "doc_id"), shingle, min_words), "stretches")
 
     parts = found.filter(F.col("text").isNotNull()).withColumn("id", F.format_string("%020d %010d %010d", "doc_id", "word", "word_end"))
     # Sentences of the same words are compared once, for the first of them.
-    kinds = parts.groupBy("same").agg(F.min("id").alias("id"), F.first("text").alias("text")).checkpoint()
+    kinds = saved(parts.groupBy("same").agg(F.min("id").alias("id"), F.first("text").alias("text")), "sentences")
     groups = kinds.select("same", "id").join(similar_groups(spark, kinds, shingle, percent, bands=10, rows=3), "id").select("same", "component")
     similar = parts.select("id", "same", *stretch).join(groups, "same").filter(F.col("id") != F.col("component")).select(
         *stretch, F.split("component", " ")[0].cast("long").alias("first_doc_id"), F.lit(1).alias("sentence")).distinct()

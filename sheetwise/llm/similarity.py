@@ -26,23 +26,44 @@ CLASSES_IN_BLOCK = 256
 COLUMNS_AT_ONCE = 8_192
 
 
-def min_max_bands(hashes: np.ndarray, bands: int, rows: int) -> np.ndarray:
-    """Keys of ``bands`` bands of ``rows`` values each; bands is even.
+def min_max_bands(hashes: np.ndarray, starts: np.ndarray, bands: int, rows: int) -> np.ndarray:
+    """Keys of ``bands`` bands of ``rows`` values each, a row for each set; bands is even.
 
-    Each permutation gives two values, its smallest and its largest hash, so half as many
-    permutations are needed.  Both match between two sets with their Jaccard similarity."""
+    The sets follow each other in ``hashes``, from ``starts`` on; several together have at most
+    ``SHINGLES_AT_ONCE``.  Each permutation gives two values, its smallest and its largest hash,
+    so half as many permutations are needed.  Both match between two sets with their Jaccard
+    similarity."""
     n = bands * rows // 2
     seeds = mix(np.arange(1, 2 * n + 1, dtype=np.uint64))
     scale, shift = seeds[:n, None] | np.uint64(1), seeds[n:, None]
-    low, high = np.full(n, ~np.uint64(0)), np.zeros(n, np.uint64)
+    low, high = np.full((n, len(starts)), ~np.uint64(0)), np.zeros((n, len(starts)), np.uint64)
     for at in range(0, len(hashes), SHINGLES_AT_ONCE):
         permuted = hashes[None, at:at + SHINGLES_AT_ONCE] * scale + shift
-        np.minimum(low, permuted.min(axis=1), out=low)
-        np.maximum(high, permuted.max(axis=1), out=high)
-    keys = np.arange(bands, dtype=np.uint64)
-    for column in np.concatenate([low, high]).reshape(bands, rows).T:
+        np.minimum(low, np.minimum.reduceat(permuted, starts, axis=1), out=low)
+        np.maximum(high, np.maximum.reduceat(permuted, starts, axis=1), out=high)
+    keys = np.arange(bands, dtype=np.uint64)[:, None]
+    for column in np.concatenate([low, high]).reshape(bands, rows, -1).swapaxes(0, 1):
         keys = mix(keys ^ column) + column
-    return keys.view(np.int64)
+    return keys.T.view(np.int64)
+
+
+def all_bands(sets: Iterator[np.ndarray], bands: int, rows: int) -> Iterator[np.ndarray | None]:
+    """Each set's band keys, None for an empty one.  Small sets are hashed together."""
+
+    def keys() -> Iterator[np.ndarray | None]:
+        full = [s for s in waiting if len(s)]
+        starts = np.cumsum([0, *map(len, full[:-1])])
+        found = iter(min_max_bands(np.concatenate(full), starts, bands, rows) if full else ())
+        return (next(found) if len(s) else None for s in waiting)
+
+    waiting, size = [], 0
+    for one in sets:
+        if waiting and size + len(one) > SHINGLES_AT_ONCE:
+            yield from keys()
+            waiting, size = [], 0
+        waiting.append(one)
+        size += len(one)
+    yield from keys()
 
 
 def sketch(texts: DataFrame, shingle: int, bands: int, rows: int) -> DataFrame:
@@ -51,12 +72,16 @@ def sketch(texts: DataFrame, shingle: int, bands: int, rows: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, same, keys = [], [], []
-            for text in batch.column("text"):
-                found = shingles(text.as_py(), shingle)
-                sizes.append(len(found))
-                same.append(xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None)
-                keys.append(min_max_bands(found, bands, rows) if len(found) else None)
+            sizes, same = [], []
+
+            def sets() -> Iterator[np.ndarray]:
+                for text in batch.column("text"):
+                    found = shingles(text.as_py(), shingle)
+                    sizes.append(len(found))
+                    same.append(xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None)
+                    yield found
+
+            keys = list(all_bands(sets(), bands, rows))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(same, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
                 ["id", "n_shingles", "same", "bands"])

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -13,10 +14,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from sheetwise.llm import (
-    chat_format, decontaminate, memory, near_duplicates, packing, paragraphs, quality, repeated_bytes, sharding, suffix_array,
-    token_files, tokens, url_rules,
+    chat_format, decontaminate, memory, near_duplicates, packing, paragraphs, quality, repeated_bytes, sharding, similarity,
+    suffix_array, token_files, tokens, url_rules,
 )
 from sheetwise.llm.text import word_hashes
+from sheetwise.session import SHUFFLE_CLEANUP, saved
 
 DOCS = "doc_id long, text string, source string, kept string"
 BYTE_TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -214,6 +216,28 @@ def test_passages_do_not_depend_on_how_rows_are_batched(spark, docs):
         spark.conf.set(size, before)
 
 
+def test_saved_steps_leave_no_shuffle_files(spark):
+    def shuffled() -> set[str]:
+        disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        return {b for b in disk.getAllBlocks().mkString(" ").split() if b.startswith("shuffle_")}
+
+    before = shuffled()
+    table = saved(spark.range(1000).repartition(4, "id"), "ids")
+    until = time.monotonic() + 20
+    while shuffled() - before and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert table.count() == 1000 and spark.conf.get(SHUFFLE_CLEANUP) == "false"
+
+
+def test_sets_hashed_together_get_the_keys_they_get_alone():
+    sizes = [0, 3, 1, similarity.SHINGLES_AT_ONCE + 5, 0, similarity.SHINGLES_AT_ONCE, 7, 2]
+    sets = [np.random.default_rng(i).integers(0, 2**63, n).astype(np.uint64) for i, n in enumerate(sizes)]
+    alone = [next(similarity.all_bands(iter([s]), 10, 3)) for s in sets]
+    for one, keys in zip(alone, similarity.all_bands(iter(sets), 10, 3), strict=True):
+        assert (one is None and keys is None) or one.tolist() == keys.tolist()
+
+
 def test_short_sentences_at_the_least_similarity_share_a_band():
     """Four runs of five words within five: a similarity of exactly 0.8."""
     def keys(words: list[str]) -> set[int]:
